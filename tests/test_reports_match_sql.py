@@ -1,0 +1,26 @@
+"""Every churn report equals its SQL statement on stored tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from churnlens.plans.churn.reports import REPORTS
+from churnlens.sources import read_subscribers, table_path
+from tests.conftest import data_folder
+from tests.oracle import assert_same
+
+# Reports with a defined order, and the keys that order fixes.
+ORDERED = {
+    "top_churn_cities": ("city",),
+    "top_churn_reasons": ("churn_reason", "churn_category"),
+    "city_revenue_loss": ("city",),
+    "customer_risk_scores": ("churn_risk_score", "customer_id"),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_report_matches_sql(spark, scale, name):
+    folder = data_folder(scale)
+    subscribers = read_subscribers(spark, table_path(folder, "subscribers"))
+    assert_same(REPORTS[name](subscribers), folder, name, order_keys=ORDERED.get(name, ()))
