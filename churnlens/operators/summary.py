@@ -3,7 +3,7 @@
 All figures come from one scan: rows are first aggregated per
 (group, churned?, churn category), which leaves a handful of rows per group,
 and totals, cohort figures and the commonest churn category are then derived
-from that small table.
+from that small table with windows, so NULL group values stay groups.
 """
 
 from __future__ import annotations
@@ -42,29 +42,27 @@ def kpi_summary(df: DataFrame, by: Sequence[str] = (), *, lost: Column | None =
         F.sum(charge).alias("__charge"),
         F.count(charge).alias("__charges"),
     )
-    totals = cells.groupBy(*by).agg(
-        F.sum("__rows").alias("__all_rows"),
-        F.sum("__value").alias("__all_value"),
-        F.sum("__charge").alias("__all_charge"),
-        F.sum("__charges").alias("__all_charges"),
-    )
-    lost_cells = cells.where(F.col("__lost"))
-    cohort = lost_cells.groupBy(*by).agg(
-        F.sum("__rows").alias("__lost_rows"),
-        F.sum("__value").alias("__lost_value"),
-        F.sum("__charge").alias("__lost_charge"),
-        F.sum("__charges").alias("__lost_charges"),
+    # A handful of cells per group: totals, cohort figures and the commonest
+    # driver all come from windows over them, with NULL group values kept.
+    group = Window.partitionBy(*by)
+
+    def lost_only(c: str) -> Column:
+        return F.when(F.col("__lost"), F.col(c))
+
+    ranked = cells.select(
+        *by, "__lost", "__driver",
+        F.sum("__rows").over(group).alias("__all_rows"),
+        F.sum("__value").over(group).alias("__all_value"),
+        F.sum("__charge").over(group).alias("__all_charge"),
+        F.sum("__charges").over(group).alias("__all_charges"),
+        F.sum(lost_only("__rows")).over(group).alias("__lost_rows"),
+        F.sum(lost_only("__value")).over(group).alias("__lost_value"),
+        F.sum(lost_only("__charge")).over(group).alias("__lost_charge"),
+        F.sum(lost_only("__charges")).over(group).alias("__lost_charges"),
+        F.row_number().over(group.orderBy(F.col("__lost").desc(), F.col("__rows").desc(),
+                                          F.col("__driver").asc_nulls_first())).alias("__rank"),
     )
-    if by:
-        ranked = lost_cells.withColumn("__rank", F.row_number().over(
-            Window.partitionBy(*by).orderBy(F.col("__rows").desc(),
-                                            F.col("__driver").asc_nulls_first())))
-        top = ranked.where(F.col("__rank") == 1).select(*by, "__driver")
-        joined = (totals.join(cohort, list(by), "inner").join(top, list(by), "inner"))
-    else:
-        top = lost_cells.orderBy(F.col("__rows").desc(),
-                                 F.col("__driver").asc_nulls_first()).limit(1).select("__driver")
-        joined = totals.crossJoin(F.broadcast(cohort)).crossJoin(F.broadcast(top))
+    joined = ranked.where((F.col("__rank") == 1) & F.col("__lost"))
     columns = [
         *[F.col(b) for b in by],
         F.col("__all_rows").alias("total_customers"),

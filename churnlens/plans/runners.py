@@ -13,7 +13,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlens.plans.audit import checks
 from churnlens.plans.churn import reports
+from churnlens.plans.insight import reports as insight
 from churnlens.sources import read_changes, read_reasons, read_subscribers, table_path
 
 _READERS = {
@@ -68,3 +70,24 @@ contract_value = on_folder(reports.contract_value)
 customer_risk_scores = on_folder(reports.customer_risk_scores)
 risk_level_summary = on_folder(reports.risk_level_summary)
 executive_summary = on_folder(reports.executive_summary)
+
+# -- further reports ---------------------------------------------------------------
+churn_breakdowns_all_dimensions = on_folder(insight.churn_breakdowns_all_dimensions)
+city_churn_ranking = on_folder(insight.city_churn_ranking)
+churn_rate_by_contract_and_internet_type = on_folder(insight.churn_rate_by_contract_and_internet_type)
+demographic_churn_matrix = on_folder(insight.demographic_churn_matrix)
+risk_score_backtest = on_folder(insight.risk_score_backtest)
+revenue_at_risk_by_city = on_folder(insight.revenue_at_risk_by_city)
+top_reasons_per_city = on_folder(insight.top_reasons_per_city)
+churn_survival_curve = on_folder(insight.churn_survival_curve)
+city_executive_summary = on_folder(insight.city_executive_summary)
+high_value_churners = on_folder(insight.high_value_churners)
+churn_rate_by_referral_count = on_folder(insight.churn_rate_by_referral_count)
+
+# -- audits ----------------------------------------------------------------------
+conflicting_customer_records = on_folder(checks.conflicting_customer_records)
+value_range_audit = on_folder(checks.value_range_audit)
+city_spelling_variants = on_folder(checks.city_spelling_variants)
+subscriber_quality_gate = on_folder(checks.subscriber_quality_gate)
+reason_dictionary_check = on_folder(checks.reason_dictionary_check, "subscribers", "churn_reasons")
+churner_reason_codes = on_folder(checks.churner_reason_codes, "subscribers", "churn_reasons")
