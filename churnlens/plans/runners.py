@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.plans.audit import checks
 from churnlens.plans.churn import reports
+from churnlens.plans.feed import reports as feed
 from churnlens.plans.insight import reports as insight
 from churnlens.sources import read_changes, read_reasons, read_subscribers, table_path
 
@@ -91,3 +92,14 @@ city_spelling_variants = on_folder(checks.city_spelling_variants)
 subscriber_quality_gate = on_folder(checks.subscriber_quality_gate)
 reason_dictionary_check = on_folder(checks.reason_dictionary_check, "subscribers", "churn_reasons")
 churner_reason_codes = on_folder(checks.churner_reason_codes, "subscribers", "churn_reasons")
+
+# -- change feed reports ---------------------------------------------------------
+feed_quarantine_summary = on_folder(feed.feed_quarantine_summary, "subscriber_changes")
+redelivery_by_source = on_folder(feed.redelivery_by_source, "subscriber_changes")
+change_arrival_lag = on_folder(feed.change_arrival_lag, "subscriber_changes")
+busiest_customers = on_folder(feed.busiest_customers, "subscriber_changes")
+status_transition_counts = on_folder(feed.status_transition_counts, "subscriber_changes")
+weekly_churn_events = on_folder(feed.weekly_churn_events, "subscriber_changes")
+quarter_churn_by_category = on_folder(feed.quarter_churn_by_category, "subscriber_changes")
+churn_by_source_system = on_folder(feed.churn_by_source_system, "subscriber_changes")
+win_back_customers = on_folder(feed.win_back_customers, "subscriber_changes")

@@ -16,9 +16,13 @@ ORDERED = {
     "city_revenue_loss": ("city",),
     "customer_risk_scores": ("churn_risk_score", "customer_id"),
     "high_value_churners": ("total_revenue", "customer_id"),
+    "busiest_customers": ("changes", "customer_id"),
 }
 
-NAMES = sorted(statement_files())
+# Jobs that write tables: compared through their own runner in other tests.
+WRITERS = {"subscriber_history"}
+
+NAMES = sorted(n for n in statement_files() if n not in WRITERS)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
