@@ -133,6 +133,20 @@ def win_backs(upserts_with_prev: DataFrame) -> Column:
         F.coalesce(F.col("prev_customer_status") == "Churned", F.lit(False))
 
 
+def winner_rank() -> Column:
+    """Sort key whose minimum is a customer's winning delivery.
+
+    Latest ``changed_at``, then largest ``change_id``; among deliveries of
+    that change the earliest received, then the remaining columns ascending
+    with NULL first, so the pick is the same delivery ``distinct_changes``
+    keeps and never depends on task order.
+    """
+    rest = [F.col(c) for c in CHANGE_COLUMNS
+            if c not in ("change_id", "changed_at", "received_at", "customer_id")]
+    return F.struct((-micros("changed_at")).alias("k1"), (-F.col("change_id")).alias("k2"),
+                    F.col("received_at").alias("k3"), *rest)
+
+
 def latest_changes(changes: DataFrame, *, as_of: Column | None = None,
                    known_at: Column | None = None) -> DataFrame:
     """Per customer, the winning usable change: latest ``changed_at``, then largest ``change_id``.
@@ -151,8 +165,7 @@ def latest_changes(changes: DataFrame, *, as_of: Column | None = None,
         usable = usable.where(F.col("received_at") <= known_at)
     state = [c for c in SUBSCRIBER_COLUMNS if c != "customer_id"]
     payload = F.struct(*[F.col(c) for c in ["op", "changed_at", "change_id", *state]])
-    winners = usable.groupBy("customer_id").agg(
-        F.max_by(payload, F.struct(*[F.col(c) for c in ORDER])).alias("__w"))
+    winners = usable.groupBy("customer_id").agg(F.min_by(payload, winner_rank()).alias("__w"))
     return winners.select("customer_id", *[F.col(f"__w.{c}").alias(c)
                                            for c in ["op", "changed_at", "change_id", *state]])
 

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.plans.audit import checks
 from churnlens.plans.churn import reports
+from churnlens.plans.feed import jobs, merges
 from churnlens.plans.feed import reports as feed
 from churnlens.plans.insight import reports as insight
+from churnlens.session import scratch_path
 from churnlens.sources import read_changes, read_reasons, read_subscribers, table_path
 
 _READERS = {
@@ -103,3 +105,57 @@ weekly_churn_events = on_folder(feed.weekly_churn_events, "subscriber_changes")
 quarter_churn_by_category = on_folder(feed.quarter_churn_by_category, "subscriber_changes")
 churn_by_source_system = on_folder(feed.churn_by_source_system, "subscriber_changes")
 win_back_customers = on_folder(feed.win_back_customers, "subscriber_changes")
+
+# -- merges and stored tables ------------------------------------------------------
+# Restatement point used by the registered snapshot_as_of query: mid-quarter,
+# as known five days later.
+SNAPSHOT_AS_OF = "2026-05-15T00:00:00"
+SNAPSHOT_KNOWN_AT = "2026-05-20T00:00:00"
+
+snapshot_feed_status_drift = on_folder(merges.snapshot_feed_status_drift, "subscribers", "subscriber_changes")
+weekly_status_trend = on_folder(merges.weekly_status_trend, "subscribers", "subscriber_changes")
+current_executive_summary = on_folder(merges.current_executive_summary, "subscribers", "subscriber_changes")
+
+
+def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return _READERS[table](spark, table_path(folder, table))
+
+
+def subscriber_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the snapshot with its declared schema and store the conformed table."""
+    return jobs.load_subscribers(_read(spark, folder, "subscribers"),
+                                 scratch_path(spark, "subscriber-load"))
+
+
+def change_feed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed, quarantine unusable deliveries and store each change once."""
+    return jobs.load_change_feed(_read(spark, folder, "subscriber_changes"),
+                                 scratch_path(spark, "change-feed-load"))
+
+
+def subscriber_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the whole feed into the snapshot and store the current table."""
+    return jobs.store_subscriber_upsert(_read(spark, folder, "subscribers"),
+                                        _read(spark, folder, "subscriber_changes"),
+                                        scratch_path(spark, "subscriber-upsert"))
+
+
+def snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Restate the table mid-quarter as known five days later, and store it."""
+    return jobs.store_snapshot_as_of(_read(spark, folder, "subscribers"),
+                                     _read(spark, folder, "subscriber_changes"),
+                                     scratch_path(spark, "snapshot-as-of"),
+                                     SNAPSHOT_AS_OF, SNAPSHOT_KNOWN_AT)
+
+
+def subscriber_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every customer state of the feed with its validity interval."""
+    return jobs.store_subscriber_history(_read(spark, folder, "subscriber_changes"),
+                                         scratch_path(spark, "subscriber-history"))
+
+
+def incremental_feed_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed day by day of arrival into the snapshot; the table after the last day."""
+    return jobs.incremental_feed_merge(spark, _read(spark, folder, "subscribers"),
+                                       _read(spark, folder, "subscriber_changes"),
+                                       scratch_path(spark, "incremental-feed-merge"))

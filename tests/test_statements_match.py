@@ -19,8 +19,8 @@ ORDERED = {
     "busiest_customers": ("changes", "customer_id"),
 }
 
-# Jobs that write tables: compared through their own runner in other tests.
-WRITERS = {"subscriber_history"}
+# Jobs compared by their own tests instead.
+WRITERS: set[str] = set()
 
 NAMES = sorted(n for n in statement_files() if n not in WRITERS)
 
