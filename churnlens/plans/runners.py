@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.plans.audit import checks
 from churnlens.plans.churn import reports
+from churnlens.plans.estimates import reports as estimates
 from churnlens.plans.feed import jobs, merges
 from churnlens.plans.feed import reports as feed
 from churnlens.plans.insight import reports as insight
@@ -159,3 +160,10 @@ def incremental_feed_merge(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.incremental_feed_merge(spark, _read(spark, folder, "subscribers"),
                                        _read(spark, folder, "subscriber_changes"),
                                        scratch_path(spark, "incremental-feed-merge"))
+
+# -- estimates -----------------------------------------------------------------
+approx_customer_count = on_folder(estimates.approx_customer_count)
+approx_customers_per_city = on_folder(estimates.approx_customers_per_city)
+monthly_charge_quantiles_by_status = on_folder(estimates.monthly_charge_quantiles_by_status)
+city_heavy_hitters = on_folder(estimates.city_heavy_hitters)
+stratified_sample_by_status = on_folder(estimates.stratified_sample_by_status)
