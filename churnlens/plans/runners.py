@@ -9,6 +9,7 @@ table read back.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from churnlens.plans.feed import jobs, merges
 from churnlens.plans.feed import reports as feed
 from churnlens.plans.insight import reports as insight
 from churnlens.session import scratch_path
+from churnlens.streaming import jobs as streams
 from churnlens.sources import read_changes, read_reasons, read_subscribers, table_path
 
 _READERS = {
@@ -167,3 +169,39 @@ approx_customers_per_city = on_folder(estimates.approx_customers_per_city)
 monthly_charge_quantiles_by_status = on_folder(estimates.monthly_charge_quantiles_by_status)
 city_heavy_hitters = on_folder(estimates.city_heavy_hitters)
 stratified_sample_by_status = on_folder(estimates.stratified_sample_by_status)
+
+# -- streaming jobs, run to the end of the stored feed -------------------------------
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_path(spark, name)
+    return os.path.join(root, "out"), os.path.join(root, "checkpoint")
+
+
+def change_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into a clean table, each change once; the final table."""
+    out, checkpoint = _stream_folders(spark, "change-dedup-stream")
+    streams.change_dedup_stream(spark, table_path(folder, "subscriber_changes"), out, checkpoint)
+    return streams.read_deduplicated(spark, out)
+
+
+def latest_status_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into customer counts by current status; the final counts."""
+    out, checkpoint = _stream_folders(spark, "latest-status-counts-stream")
+    streams.latest_status_counts_stream(spark, table_path(folder, "subscriber_changes"), out, checkpoint)
+    return streams.read_status_counts(spark, out)
+
+
+def daily_change_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into changes and customers per event day and op; the final counts."""
+    out, checkpoint = _stream_folders(spark, "daily-change-counts-stream")
+    streams.daily_change_counts_stream(spark, table_path(folder, "subscriber_changes"), out, checkpoint)
+    return streams.read_daily_counts(spark, out)
+
+
+def subscriber_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into a maintained subscriber table; the table at the end."""
+    out, checkpoint = _stream_folders(spark, "subscriber-stream-upsert")
+    snapshot = _read(spark, folder, "subscribers")
+    streams.subscriber_stream_upsert(spark, snapshot, table_path(folder, "subscriber_changes"), out, checkpoint)
+    return streams.read_maintained_table(spark, snapshot, out)

@@ -1,0 +1,72 @@
+"""Per-customer latest change, kept in Spark's streaming state store.
+
+``advance_latest`` groups a micro-batch by customer and, for each customer,
+compares the batch's latest usable change (by event time, then change_id)
+with the one held in state.  Only when the batch brings a later change is
+the state replaced and a row emitted, carrying the new change and the
+previous one's operation and status.  Late changes older than the state and
+redeliveries of the applied change therefore emit nothing, whatever the
+arrival order.  State is checkpointed with the query, so a restart resumes
+from the last committed batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from churnlens.operators.changes import is_usable
+from churnlens.schema import SUBSCRIBER_FIELDS
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("t", T.LongType()),
+    T.StructField("change_id", T.LongType()),
+    T.StructField("op", T.StringType()),
+    T.StructField("customer_status", T.StringType()),
+])
+
+_PAYLOAD = [(n, t) for n, t in SUBSCRIBER_FIELDS if n != "customer_id"]
+UPDATE_SCHEMA = T.StructType(
+    [T.StructField("customer_id", T.StringType()),
+     T.StructField("op", T.StringType()),
+     T.StructField("t", T.LongType()),
+     T.StructField("change_id", T.LongType())]
+    + [T.StructField(n, t) for n, t in _PAYLOAD]
+    + [T.StructField("prev_op", T.StringType()),
+       T.StructField("prev_status", T.StringType())])
+_OUT = [f.name for f in UPDATE_SCHEMA.fields]
+
+
+def _advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    best = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        # Latest event time, then largest change_id; among its deliveries the earliest received.
+        top = pdf.assign(__r=-pdf["r"]).sort_values(["t", "change_id", "__r"], kind="mergesort").iloc[-1]
+        if best is None or (top["t"], top["change_id"]) > (best["t"], best["change_id"]):
+            best = top
+    if best is None:
+        return
+    held = state.get if state.exists else None
+    if held is not None and (int(held[0]), int(held[1])) >= (int(best["t"]), int(best["change_id"])):
+        return
+    state.update((int(best["t"]), int(best["change_id"]), best["op"], best["customer_status"]))
+    row = {c: best[c] for c in _OUT if c not in ("prev_op", "prev_status")}
+    row["prev_op"] = None if held is None else held[2]
+    row["prev_status"] = None if held is None else held[3]
+    yield pd.DataFrame([row], columns=_OUT)
+
+
+def advance_latest(stream: DataFrame) -> DataFrame:
+    """Streaming rows of customers whose latest usable change moved forward."""
+    usable = stream.where(is_usable()).select(
+        "customer_id", "op", F.unix_micros("changed_at").alias("t"), "change_id",
+        F.unix_micros("received_at").alias("r"), *[n for n, _ in _PAYLOAD])
+    return usable.groupBy("customer_id").applyInPandasWithState(
+        _advance, UPDATE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
