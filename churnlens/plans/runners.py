@@ -15,11 +15,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.plans.audit import checks
+from churnlens.plans.batch import report_set
 from churnlens.plans.churn import reports
 from churnlens.plans.estimates import reports as estimates
 from churnlens.plans.feed import jobs, merges
 from churnlens.plans.feed import reports as feed
 from churnlens.plans.insight import reports as insight
+from churnlens.plans.models import churn_models as models
 from churnlens.session import scratch_path
 from churnlens.streaming import jobs as streams
 from churnlens.sources import read_changes, read_reasons, read_subscribers, table_path
@@ -205,3 +207,21 @@ def subscriber_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = _read(spark, folder, "subscribers")
     streams.subscriber_stream_upsert(spark, snapshot, table_path(folder, "subscriber_changes"), out, checkpoint)
     return streams.read_maintained_table(spark, snapshot, out)
+
+# -- models and the report set --------------------------------------------------------
+
+
+def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the churn model (stored with its held-out metrics) and score active customers."""
+    return models.churn_propensity_model(_read(spark, folder, "subscribers"),
+                                         scratch_path(spark, "churn-propensity-model"))
+
+
+customer_segmentation = on_folder(models.customer_segmentation)
+risk_weight_fit = on_folder(models.risk_weight_fit)
+
+
+def churn_report_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the thirty churn reports over one stored snapshot; the index of written tables."""
+    return report_set.churn_report_batch(_read(spark, folder, "subscribers"),
+                                         scratch_path(spark, "churn-report-batch"))
