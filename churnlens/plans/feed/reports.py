@@ -117,6 +117,15 @@ def weekly_churn_events(changes: DataFrame) -> DataFrame:
                  F.sum("total_revenue").cast(T.DecimalType(22, 2)).alias("revenue_at_churn")))
 
 
+def weekly_churn_by_category(changes: DataFrame) -> DataFrame:
+    """Churn events per week of event time and churn category, with the category's share of the week."""
+    events = _churn_events(changes)
+    per_cell = events.groupBy(F.date_trunc("week", "changed_at").alias("week_start"), "churn_category").agg(
+        F.count(F.lit(1)).alias("churn_events"),
+        F.count_distinct("customer_id").alias("customers"))
+    return share_of_total(per_cell, "churn_events", "share_pct", 1, within=["week_start"])
+
+
 def quarter_churn_by_category(changes: DataFrame) -> DataFrame:
     """Churn events of the feed per churn category, with revenue at churn and share."""
     events = _churn_events(changes)

@@ -79,6 +79,11 @@ def _churn_rate(subscribers: DataFrame, by) -> DataFrame:
                         rate_name="churn_rate_pct", rate_of="churned", places=1)
 
 
+def churn_rate_by_tenure_band(subscribers: DataFrame) -> DataFrame:
+    """Churn rate within each tenure band of the churner profile (all customers of the band)."""
+    return _churn_rate(subscribers, [labels.tenure_band().alias("tenure_band")])
+
+
 def churn_rate_by_contract_and_internet_type(subscribers: DataFrame) -> DataFrame:
     """Churn rate for each (contract, internet type) pair."""
     return _churn_rate(subscribers, ["contract", "internet_type"])
@@ -201,4 +206,5 @@ REPORTS = {
     "city_executive_summary": city_executive_summary,
     "high_value_churners": high_value_churners,
     "churn_rate_by_referral_count": churn_rate_by_referral_count,
+    "churn_rate_by_tenure_band": churn_rate_by_tenure_band,
 }

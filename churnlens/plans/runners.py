@@ -91,6 +91,7 @@ churn_survival_curve = on_folder(insight.churn_survival_curve)
 city_executive_summary = on_folder(insight.city_executive_summary)
 high_value_churners = on_folder(insight.high_value_churners)
 churn_rate_by_referral_count = on_folder(insight.churn_rate_by_referral_count)
+churn_rate_by_tenure_band = on_folder(insight.churn_rate_by_tenure_band)
 
 # -- audits ----------------------------------------------------------------------
 conflicting_customer_records = on_folder(checks.conflicting_customer_records)
@@ -108,6 +109,7 @@ busiest_customers = on_folder(feed.busiest_customers, "subscriber_changes")
 status_transition_counts = on_folder(feed.status_transition_counts, "subscriber_changes")
 weekly_churn_events = on_folder(feed.weekly_churn_events, "subscriber_changes")
 quarter_churn_by_category = on_folder(feed.quarter_churn_by_category, "subscriber_changes")
+weekly_churn_by_category = on_folder(feed.weekly_churn_by_category, "subscriber_changes")
 churn_by_source_system = on_folder(feed.churn_by_source_system, "subscriber_changes")
 win_back_customers = on_folder(feed.win_back_customers, "subscriber_changes")
 
