@@ -1,5 +1,8 @@
 -- What daily_change_counts_stream holds after the whole feed, stated in DuckDB SQL over the view subscriber_changes.
-SELECT (changed_at AT TIME ZONE 'UTC')::DATE AS day, op, count(DISTINCT change_id)::BIGINT AS changes,
+WITH u AS (
+  SELECT * FROM subscriber_changes WHERE customer_id IS NOT NULL AND changed_at IS NOT NULL AND op IN ('upsert', 'delete')
+  QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY received_at, op NULLS FIRST, changed_at NULLS FIRST, source_system NULLS FIRST, customer_status NULLS FIRST, gender NULLS FIRST, age NULLS FIRST, married NULLS FIRST, number_of_dependents NULLS FIRST, city NULLS FIRST, number_of_referrals NULLS FIRST, tenure_in_months NULLS FIRST, offer NULLS FIRST, phone_service NULLS FIRST, internet_service NULLS FIRST, internet_type NULLS FIRST, premium_tech_support NULLS FIRST, contract NULLS FIRST, payment_method NULLS FIRST, monthly_charge NULLS FIRST, total_revenue NULLS FIRST, churn_category NULLS FIRST, churn_reason NULLS FIRST) = 1
+)
+SELECT (changed_at AT TIME ZONE 'UTC')::DATE AS day, op, count(*)::BIGINT AS changes,
        count(DISTINCT customer_id)::BIGINT AS customers
-FROM subscriber_changes WHERE customer_id IS NOT NULL AND changed_at IS NOT NULL AND op IN ('upsert', 'delete')
-GROUP BY ALL
+FROM u GROUP BY ALL

@@ -131,15 +131,15 @@ def daily_change_counts_stream(spark: SparkSession, feed: str, out: str, checkpo
 
     Two queries share the feed: one keeps each change_id once, the other
     each (day, op, customer) once, both with streaming deduplication whose
-    state is dropped ``late_limit`` after the event day; changes arriving up
-    to that late still count in their own day.
+    state is kept until ``late_limit`` after the event day; changes arriving
+    up to that late still count in their own day.
     """
     def deduplicated(keys: list[str]) -> DataFrame:
         stream = change_stream(spark, feed, files_per_trigger=files_per_trigger)
         usable, _ = split_feed(stream)
         return (usable.withColumn("event_day", F.date_trunc("day", "changed_at"))
                 .withWatermark("event_day", late_limit)
-                .dropDuplicates(keys + ["event_day"]))
+                .dropDuplicatesWithinWatermark(keys))
 
     def counter(name: str):
         root = os.path.join(out, name)
@@ -151,7 +151,7 @@ def daily_change_counts_stream(spark: SparkSession, feed: str, out: str, checkpo
         return write_batch
 
     queries = []
-    for name, keys in (("changes", ["change_id"]), ("customers", ["op", "customer_id"])):
+    for name, keys in (("changes", ["change_id"]), ("customers", ["event_day", "op", "customer_id"])):
         writer = deduplicated(keys).writeStream.foreachBatch(counter(name))
         queries.append(_run(writer, os.path.join(checkpoint, name), available_now))
     return queries
