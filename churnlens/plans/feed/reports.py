@@ -7,7 +7,7 @@ then change_id, so late or repeated deliveries never change a result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -190,3 +190,55 @@ def subscriber_history(changes: DataFrame) -> DataFrame:
         "change_id", F.col("changed_at").alias("valid_from"),
         F.col("next_changed_at").alias("valid_to"),
         F.col("next_changed_at").isNull().alias("is_current"), *state)
+
+
+def cohort_retention_by_join_week(changes: DataFrame) -> DataFrame:
+    """Retention of each weekly join cohort at every later week boundary.
+
+    A customer joins in the week (Monday 00:00 UTC) of their first usable
+    upsert when that upsert has status 'Joined'.  At a boundary a customer is
+    lost when their latest change before it is a delete or an upsert to
+    'Churned'; anyone else is retained, so a win-back counts again.
+
+    Each stretch of time a customer spends lost adds +1 at the first boundary
+    it covers and -1 at the first boundary after it; these deltas are summed
+    per (customer, week) before joining the cohort table, so a customer with a
+    very long history still shrinks to a few rows, and the running sum runs
+    over the small (cohort week, boundary) grid.
+    """
+    week = F.expr("INTERVAL 7 DAYS")
+    ch = distinct_changes(changes)
+    firsts = (ch.where(F.col("op") == "upsert").groupBy("customer_id")
+              .agg(F.min_by(F.struct("changed_at", "customer_status"),
+                            F.struct("changed_at", "change_id")).alias("__first")))
+    cohort = firsts.where(F.col("__first.customer_status") == "Joined").select(
+        "customer_id", F.date_trunc("week", "__first.changed_at").alias("cohort_week"))
+
+    spans = with_neighbour(ch, ["changed_at"], direction="next")
+    lost = spans.where((F.col("op") == "delete") | (F.col("customer_status") == "Churned"))
+    enter = lost.select("customer_id", (F.date_trunc("week", "changed_at") + week).alias("week_start"),
+                        F.lit(1).alias("delta"))
+    leave = lost.where(F.col("next_changed_at").isNotNull()).select(
+        "customer_id", (F.date_trunc("week", "next_changed_at") + week).alias("week_start"),
+        F.lit(-1).alias("delta"))
+    per_customer = (enter.unionByName(leave).groupBy("customer_id", "week_start")
+                    .agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0))
+    first_boundary = F.col("cohort_week") + week
+    per_cohort = (per_customer.join(cohort, "customer_id")
+                  .groupBy("cohort_week", F.greatest("week_start", first_boundary).alias("week_start"))
+                  .agg(F.sum("delta").alias("delta")))
+
+    last_boundary = ch.agg((F.date_trunc("week", F.max("changed_at")) + week).alias("__last"))
+    sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    # One row per cohort week and boundary; the one-row bound is broadcast.
+    grid = sizes.crossJoin(F.broadcast(last_boundary)).select(
+        "cohort_week", "cohort_customers",
+        F.explode(F.sequence(first_boundary, F.col("__last"), week)).alias("week_start"))
+    running = Window.partitionBy("cohort_week").orderBy("week_start")
+    filled = (grid.join(per_cohort, ["cohort_week", "week_start"], "left")
+              .withColumn("__lost", F.sum(F.coalesce("delta", F.lit(0))).over(running)))
+    retained = F.col("cohort_customers") - F.col("__lost")
+    weeks_since = F.call_function("div", F.datediff("week_start", "cohort_week"), F.lit(7))
+    return filled.select("cohort_week", "week_start", weeks_since.cast("int").alias("weeks_since_join"),
+                         "cohort_customers", retained.cast("bigint").alias("retained_customers"),
+                         round_ratio(retained, F.col("cohort_customers"), 1).alias("retention_pct"))
