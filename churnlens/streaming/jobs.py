@@ -125,46 +125,51 @@ def read_status_counts(spark: SparkSession, out: str) -> DataFrame:
 # -- changes per day of event time --------------------------------------------------
 
 def daily_change_counts_stream(spark: SparkSession, feed: str, out: str, checkpoint: str, *,
-                               late_limit: str = "21 days", files_per_trigger: int | None = 1,
-                               available_now: bool = True) -> list[StreamingQuery]:
-    """Count distinct changes and customers per (event day, op) into ``out/changes`` and ``out/customers``.
-
-    Two queries share the feed: one keeps each change_id once, the other
-    each (day, op, customer) once, both with streaming deduplication whose
-    state is kept until ``late_limit`` after the event day; changes arriving
-    up to that late still count in their own day.
+                               files_per_trigger: int | None = 1,
+                               available_now: bool = True) -> StreamingQuery:
+    """Count distinct changes and customers per (event day, op) into ``out/counts``.
+
+    A micro-batch keeps the earliest delivery of each usable change, drops
+    changes an earlier batch already kept (``out/changes``, partitioned by
+    event day, read only for the days the batch touches) and recounts just
+    those days.  A change arriving weeks late still counts in its own day,
+    however late, and each change is counted once whatever order its
+    deliveries arrive in.  Counts are committed as one version per batch.
     """
-    def deduplicated(keys: list[str]) -> DataFrame:
-        stream = change_stream(spark, feed, files_per_trigger=files_per_trigger)
-        usable, _ = split_feed(stream)
-        return (usable.withColumn("event_day", F.date_trunc("day", "changed_at"))
-                .withWatermark("event_day", late_limit)
-                .dropDuplicatesWithinWatermark(keys))
-
-    def counter(name: str):
-        root = os.path.join(out, name)
+    changes_root = os.path.join(out, "changes")
+    counts_root = os.path.join(out, "counts")
 
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            deltas = batch.groupBy(F.to_date("event_day").alias("day"), "op").agg(
-                F.count(F.lit(1)).alias(name))
-            _accumulate(spark, root, batch_id, deltas, ["day", "op"], [name])
-        return write_batch
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        usable, _ = split_feed(batch)
+        fresh = distinct_changes(usable).select(
+            "change_id", "op", "customer_id", F.to_date("changed_at").alias("changed_day"))
+        days = [r.changed_day for r in fresh.select("changed_day").distinct().collect()]
+        if not days:
+            return
+        earlier = _earlier_changes(spark, changes_root, batch_id, days)
+        if earlier is not None:
+            fresh = fresh.join(earlier, "change_id", "left_anti")
+        (fresh.write.mode("overwrite").partitionBy("changed_day")
+         .parquet(os.path.join(changes_root, f"batch_id={batch_id}")))
+        kept = (spark.read.parquet(changes_root)
+                .where((F.col("batch_id") <= batch_id) & F.col("changed_day").isin(days)))
+        counts = kept.groupBy(F.col("changed_day").alias("day"), "op").agg(
+            F.count(F.lit(1)).alias("changes"), F.count_distinct("customer_id").alias("customers"))
+        previous = versions.last_committed(spark, counts_root, before=batch_id)
+        if previous is not None:
+            untouched = versions.read_version(spark, counts_root, previous).where(~F.col("day").isin(days))
+            counts = untouched.select("day", "op", "changes", "customers").unionByName(counts)
+        versions.write_version(counts, counts_root, batch_id)
 
-    queries = []
-    for name, keys in (("changes", ["change_id"]), ("customers", ["event_day", "op", "customer_id"])):
-        writer = deduplicated(keys).writeStream.foreachBatch(counter(name))
-        queries.append(_run(writer, os.path.join(checkpoint, name), available_now))
-    return queries
+    writer = change_stream(spark, feed, files_per_trigger=files_per_trigger).writeStream.foreachBatch(write_batch)
+    return _run(writer, checkpoint, available_now)
 
 
 def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
-    changes = versions.read_latest(spark, os.path.join(out, "changes"))
-    customers = versions.read_latest(spark, os.path.join(out, "customers"))
-    if changes is None or customers is None:
+    counts = versions.read_latest(spark, os.path.join(out, "counts"))
+    if counts is None:
         return spark.createDataFrame([], "day date, op string, changes bigint, customers bigint")
-    return (changes.join(customers, ["day", "op"], "full")
-            .select("day", "op", F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes"),
-                    F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers")))
+    return counts.select("day", "op", F.col("changes").cast("bigint"), F.col("customers").cast("bigint"))
 
 
 # -- the maintained subscriber table ------------------------------------------------
