@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions import labels
-from churnlens.functions.exact import mean_money, money_ratio, round_ratio
+from churnlens.functions.exact import WIDE, mean_money, money_ratio, round_ratio
 from churnlens.operators.shares import (
     count_where,
     is_status,
@@ -89,6 +89,31 @@ def churn_rate_by_contract_and_internet_type(subscribers: DataFrame) -> DataFram
     return _churn_rate(subscribers, ["contract", "internet_type"])
 
 
+def offer_uplift_by_contract(subscribers: DataFrame) -> DataFrame:
+    """Retention rate of each offer within each contract, against the contract's no-offer rate.
+
+    ``uplift_pts`` is the offer's retention rate minus the rate of customers on
+    the same contract with offer 'None', in percentage points, computed from
+    the counts before rounding.  The comparison runs over the small
+    (contract, offer) aggregate, one window per contract.
+    """
+    cells = outcome_rate(subscribers, ["contract", "offer"],
+                         {"stayed": count_where(is_status(STAYED))},
+                         rate_name="retention_rate_pct", rate_of="stayed", places=1)
+    per_contract = Window.partitionBy("contract")
+    no_offer = F.col("offer") == "None"
+    base_n = F.max(F.when(no_offer, F.col("total_customers"))).over(per_contract)
+    base_st = F.max(F.when(no_offer, F.col("stayed"))).over(per_contract)
+    with_base = cells.withColumn("__n0", base_n).withColumn("__s0", base_st)
+    wide = [F.col(c).cast(WIDE) for c in ("stayed", "total_customers", "__s0", "__n0")]
+    stayed, total, base_stayed, base_total = wide
+    gap = stayed * base_total - base_stayed * total
+    return with_base.select(
+        "contract", "offer", "total_customers", "stayed", "retention_rate_pct",
+        round_ratio("__s0", "__n0", 1).alias("baseline_rate_pct"),
+        round_ratio(gap, total * base_total, 1).alias("uplift_pts"))
+
+
 def demographic_churn_matrix(subscribers: DataFrame) -> DataFrame:
     """Churn rate by age band and gender together."""
     return _churn_rate(subscribers, [labels.age_group().alias("age_group"), "gender"])
@@ -207,4 +232,5 @@ REPORTS = {
     "high_value_churners": high_value_churners,
     "churn_rate_by_referral_count": churn_rate_by_referral_count,
     "churn_rate_by_tenure_band": churn_rate_by_tenure_band,
+    "offer_uplift_by_contract": offer_uplift_by_contract,
 }

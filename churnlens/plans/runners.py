@@ -92,6 +92,7 @@ city_executive_summary = on_folder(insight.city_executive_summary)
 high_value_churners = on_folder(insight.high_value_churners)
 churn_rate_by_referral_count = on_folder(insight.churn_rate_by_referral_count)
 churn_rate_by_tenure_band = on_folder(insight.churn_rate_by_tenure_band)
+offer_uplift_by_contract = on_folder(insight.offer_uplift_by_contract)
 
 # -- audits ----------------------------------------------------------------------
 conflicting_customer_records = on_folder(checks.conflicting_customer_records)
