@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.exact import round_ratio
-from churnlens.operators.changes import is_usable, latest_changes, merge_changes, winner_rank
+from churnlens.operators.changes import (
+    distinct_changes,
+    is_usable,
+    latest_changes,
+    merge_changes,
+    winner_rank,
+)
 from churnlens.operators.summary import kpi_summary
 
 
@@ -60,6 +66,31 @@ def snapshot_feed_status_drift(snapshot: DataFrame, changes: DataFrame) -> DataF
             .agg(F.count(F.lit(1)).alias("customers")))
 
 
+def reason_category_drift(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Churners whose snapshot churn category differs from their last churn change in the feed.
+
+    Each usable change counts once (its earliest delivery); per customer the
+    last upsert to 'Churned' (latest ``changed_at``, then largest
+    ``change_id``) is found with a map-side combining aggregate; snapshot churners found on exactly one snapshot row
+    are compared with it.  A NULL category differs from any text.  Counted
+    per snapshot reason and the two categories.
+    """
+    single = (snapshot.where(F.col("customer_id").isNotNull())
+              .groupBy("customer_id")
+              .agg(F.count(F.lit(1)).alias("__rows"),
+                   F.max(F.struct("customer_status", "churn_reason", "churn_category")).alias("__s"))
+              .where((F.col("__rows") == 1) & (F.col("__s.customer_status") == "Churned")))
+    churn_upserts = distinct_changes(changes).where(
+        (F.col("op") == "upsert") & (F.col("customer_status") == "Churned"))
+    last_churn = churn_upserts.groupBy("customer_id").agg(
+        F.max_by(F.col("churn_category"), F.struct("changed_at", "change_id")).alias("feed_category"))
+    joined = single.join(last_churn, "customer_id")
+    drifted = joined.where(~F.col("__s.churn_category").eqNullSafe(F.col("feed_category")))
+    return (drifted.groupBy(F.col("__s.churn_reason").alias("churn_reason"),
+                            F.col("__s.churn_category").alias("snapshot_category"), "feed_category")
+            .agg(F.count(F.lit(1)).alias("customers")))
+
+
 def current_executive_summary(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """The executive headline figures over the table after the feed is merged."""
     return kpi_summary(subscriber_upsert(snapshot, changes))
