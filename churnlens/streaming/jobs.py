@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.operators.changes import apply_winners, distinct_changes, split_feed
-from churnlens.schema import CHANGE_COLUMNS, SUBSCRIBER_COLUMNS
+from churnlens.schema import CHANGE_COLUMNS, CHANGE_SCHEMA, SUBSCRIBER_COLUMNS
 from churnlens.streaming import versions
 from churnlens.streaming.source import change_stream
 from churnlens.streaming.state import advance_latest
@@ -77,6 +77,25 @@ def read_deduplicated(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "changes")).select(*CHANGE_COLUMNS)
 
 
+def clean_change_stream(spark: SparkSession, feed: str, out: str, checkpoint: str, *,
+                        files_per_trigger: int | None = 1,
+                        available_now: bool = True) -> tuple[StreamingQuery, DataFrame]:
+    """Run ``change_dedup_stream`` into ``out/clean`` and return it with its clean table as a stream.
+
+    Downstream stateful queries read each change exactly once (its earliest
+    delivery), so their result never depends on which delivery of a change
+    a micro-batch happens to see first.
+    """
+    clean_out = os.path.join(out, "clean")
+    changes_root = os.path.join(clean_out, "changes")
+    # An empty first version, so the clean table exists before any batch has run.
+    (spark.createDataFrame([], CHANGE_SCHEMA).withColumn("changed_day", F.to_date("changed_at"))
+     .write.mode("ignore").partitionBy("changed_day").parquet(os.path.join(changes_root, "batch_id=-1")))
+    query = change_dedup_stream(spark, feed, clean_out, os.path.join(checkpoint, "clean"),
+                                files_per_trigger=files_per_trigger, available_now=available_now)
+    return query, change_stream(spark, changes_root, files_per_trigger=None)
+
+
 # -- counts by current status -------------------------------------------------------
 
 def _accumulate(spark: SparkSession, root: str, batch_id: int, deltas: DataFrame,
@@ -96,14 +115,17 @@ def _accumulate(spark: SparkSession, root: str, batch_id: int, deltas: DataFrame
 
 def latest_status_counts_stream(spark: SparkSession, feed: str, out: str, checkpoint: str, *,
                                 files_per_trigger: int | None = 1,
-                                available_now: bool = True) -> StreamingQuery:
+                                available_now: bool = True) -> list[StreamingQuery]:
     """Maintain customers per current status in ``out/counts``, one committed version per batch.
 
-    The latest change per customer lives in the state store; a customer
+    Changes come once each from the clean table (``clean_change_stream``);
+    the latest change per customer lives in the state store, and a customer
     moving from one status to another retracts one count and adds another.
     """
     root = os.path.join(out, "counts")
-    updates = advance_latest(change_stream(spark, feed, files_per_trigger=files_per_trigger))
+    clean_query, clean = clean_change_stream(spark, feed, out, checkpoint, files_per_trigger=files_per_trigger,
+                                             available_now=available_now)
+    updates = advance_latest(clean)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         removed = batch.where(F.col("prev_op") == "upsert").select(
@@ -112,7 +134,9 @@ def latest_status_counts_stream(spark: SparkSession, feed: str, out: str, checkp
             "customer_status", F.lit(1).alias("customers"))
         _accumulate(spark, root, batch_id, removed.unionByName(added), ["customer_status"], ["customers"])
 
-    return _run(updates.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    counts_query = _run(updates.writeStream.foreachBatch(write_batch), os.path.join(checkpoint, "counts"),
+                        available_now)
+    return [clean_query, counts_query]
 
 
 def read_status_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -179,12 +203,15 @@ def subscriber_stream_upsert(spark: SparkSession, snapshot: DataFrame, feed: str
                              available_now: bool = True) -> list[StreamingQuery]:
     """Apply the feed to a maintained subscriber table in ``out/table``, one version per batch.
 
-    The state store holds each customer's latest applied change, so a change
-    is applied at most once and a late change never overwrites a later one.
-    A second query quarantines unusable deliveries in ``out/quarantine``.
+    A first query keeps each change once in ``out/clean`` and quarantines
+    unusable deliveries in ``out/clean/quarantine``.  The state store holds
+    each customer's latest applied change, so a change is applied at most
+    once and a late change never overwrites a later one.
     """
     table_root = os.path.join(out, "table")
-    updates = advance_latest(change_stream(spark, feed, files_per_trigger=files_per_trigger))
+    clean_query, clean = clean_change_stream(spark, feed, out, checkpoint, files_per_trigger=files_per_trigger,
+                                             available_now=available_now)
+    updates = advance_latest(clean)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         previous = versions.last_committed(spark, table_root, before=batch_id)
@@ -194,11 +221,7 @@ def subscriber_stream_upsert(spark: SparkSession, snapshot: DataFrame, feed: str
 
     table_query = _run(updates.writeStream.foreachBatch(write_batch),
                        os.path.join(checkpoint, "table"), available_now)
-    _, unusable = split_feed(change_stream(spark, feed, files_per_trigger=files_per_trigger))
-    quarantine_query = _run(unusable.writeStream.format("parquet")
-                            .option("path", os.path.join(out, "quarantine")),
-                            os.path.join(checkpoint, "quarantine"), available_now)
-    return [table_query, quarantine_query]
+    return [clean_query, table_query]
 
 
 def read_maintained_table(spark: SparkSession, snapshot: DataFrame, out: str) -> DataFrame:
