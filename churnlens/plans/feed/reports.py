@@ -207,14 +207,14 @@ def cohort_retention_by_join_week(changes: DataFrame) -> DataFrame:
     over the small (cohort week, boundary) grid.
     """
     week = F.expr("INTERVAL 7 DAYS")
-    ch = distinct_changes(changes)
-    firsts = (ch.where(F.col("op") == "upsert").groupBy("customer_id")
+    # Every branch below starts from the same plan, so its shuffles run once and are reused.
+    spans = with_neighbour(distinct_changes(changes), ["changed_at"], direction="next")
+    firsts = (spans.where(F.col("op") == "upsert").groupBy("customer_id")
               .agg(F.min_by(F.struct("changed_at", "customer_status"),
                             F.struct("changed_at", "change_id")).alias("__first")))
     cohort = firsts.where(F.col("__first.customer_status") == "Joined").select(
         "customer_id", F.date_trunc("week", "__first.changed_at").alias("cohort_week"))
 
-    spans = with_neighbour(ch, ["changed_at"], direction="next")
     lost = spans.where((F.col("op") == "delete") | (F.col("customer_status") == "Churned"))
     enter = lost.select("customer_id", (F.date_trunc("week", "changed_at") + week).alias("week_start"),
                         F.lit(1).alias("delta"))
@@ -228,7 +228,7 @@ def cohort_retention_by_join_week(changes: DataFrame) -> DataFrame:
                   .groupBy("cohort_week", F.greatest("week_start", first_boundary).alias("week_start"))
                   .agg(F.sum("delta").alias("delta")))
 
-    last_boundary = ch.agg((F.date_trunc("week", F.max("changed_at")) + week).alias("__last"))
+    last_boundary = spans.agg((F.date_trunc("week", F.max("changed_at")) + week).alias("__last"))
     sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_customers"))
     # One row per cohort week and boundary; the one-row bound is broadcast.
     grid = sizes.crossJoin(F.broadcast(last_boundary)).select(
