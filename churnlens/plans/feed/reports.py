@@ -242,3 +242,25 @@ def cohort_retention_by_join_week(changes: DataFrame) -> DataFrame:
     return filled.select("cohort_week", "week_start", weeks_since.cast("int").alias("weeks_since_join"),
                          "cohort_customers", retained.cast("bigint").alias("retained_customers"),
                          round_ratio(retained, F.col("cohort_customers"), 1).alias("retention_pct"))
+
+
+def status_dwell_time(changes: DataFrame) -> DataFrame:
+    """How long a recorded state lasted before the customer's next change, per status and contract.
+
+    Only states the feed closed (a later usable change of the same customer,
+    upsert or delete) count.  ``avg_days`` is exact from summed microseconds;
+    ``max_days`` is in whole days.
+    """
+    closed = subscriber_history(changes).where(F.col("valid_to").isNotNull())
+    span = (micros("valid_to") - micros("valid_from")).cast(T.DecimalType(38, 0))
+    per_cell = closed.groupBy("customer_status", "contract").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum(span).alias("__total"),
+        F.max(span).alias("__longest"))
+    whole_days = F.call_function("div", F.col("__longest"), F.lit(MICROS_PER_DAY))
+    return per_cell.select(
+        "customer_status", "contract", "stays", "customers",
+        round_ratio("__total", F.col("stays").cast(T.DecimalType(38, 0)) * F.lit(MICROS_PER_DAY), 2,
+                    factor=1).alias("avg_days"),
+        whole_days.cast("bigint").alias("max_days"))

@@ -112,6 +112,7 @@ weekly_churn_events = on_folder(feed.weekly_churn_events, "subscriber_changes")
 quarter_churn_by_category = on_folder(feed.quarter_churn_by_category, "subscriber_changes")
 weekly_churn_by_category = on_folder(feed.weekly_churn_by_category, "subscriber_changes")
 cohort_retention_by_join_week = on_folder(feed.cohort_retention_by_join_week, "subscriber_changes")
+status_dwell_time = on_folder(feed.status_dwell_time, "subscriber_changes")
 churn_by_source_system = on_folder(feed.churn_by_source_system, "subscriber_changes")
 win_back_customers = on_folder(feed.win_back_customers, "subscriber_changes")
 
