@@ -22,6 +22,7 @@ from churnlens.operators.changes import (
     winner_rank,
 )
 from churnlens.operators.summary import kpi_summary
+from churnlens.schema import SUBSCRIBER_COLUMNS
 
 
 def _ts(value: dt.datetime | str | Column | None) -> Column | None:
@@ -91,6 +92,31 @@ def reason_category_drift(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("customers")))
 
 
+def feed_snapshot_reconciliation(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per state column, customers whose snapshot value differs from their last feed state.
+
+    Customers found on exactly one snapshot row whose winning change
+    (``latest_changes``) is an upsert are compared; NULL equals NULL.  One
+    aggregate counts all nineteen columns at once and the single result row
+    is unpivoted, so the work is one join and one scan of its output.
+    """
+    state = [c for c in SUBSCRIBER_COLUMNS if c != "customer_id"]
+    single = (snapshot.where(F.col("customer_id").isNotNull())
+              .groupBy("customer_id")
+              .agg(F.count(F.lit(1)).alias("__rows"),
+                   F.max(F.struct(*[F.col(c) for c in state])).alias("__s"))
+              .where(F.col("__rows") == 1))
+    winners = latest_changes(changes).where(F.col("op") == "upsert").select(
+        "customer_id", F.struct(*[F.col(c) for c in state]).alias("__f"))
+    joined = single.join(winners, "customer_id")
+    counts = joined.agg(F.count(F.lit(1)).alias("__compared"), *[
+        F.count(F.when(~F.col(f"__s.{c}").eqNullSafe(F.col(f"__f.{c}")), 1)).alias(c) for c in state])
+    pairs = ", ".join(f"'{c}', `{c}`" for c in state)
+    long = counts.select("__compared", F.expr(f"stack({len(state)}, {pairs}) AS (column_name, differing)"))
+    return long.select("column_name", F.col("__compared").alias("customers_compared"), "differing",
+                       round_ratio("differing", "__compared", 2).alias("differing_pct"))
+
+
 def current_executive_summary(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """The executive headline figures over the table after the feed is merged."""
     return kpi_summary(subscriber_upsert(snapshot, changes))

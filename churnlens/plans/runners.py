@@ -123,6 +123,7 @@ SNAPSHOT_AS_OF = "2026-05-15T00:00:00"
 SNAPSHOT_KNOWN_AT = "2026-05-20T00:00:00"
 
 snapshot_feed_status_drift = on_folder(merges.snapshot_feed_status_drift, "subscribers", "subscriber_changes")
+feed_snapshot_reconciliation = on_folder(merges.feed_snapshot_reconciliation, "subscribers", "subscriber_changes")
 reason_category_drift = on_folder(merges.reason_category_drift, "subscribers", "subscriber_changes")
 weekly_status_trend = on_folder(merges.weekly_status_trend, "subscribers", "subscriber_changes")
 current_executive_summary = on_folder(merges.current_executive_summary, "subscribers", "subscriber_changes")
