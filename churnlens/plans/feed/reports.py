@@ -126,6 +126,16 @@ def weekly_churn_by_category(changes: DataFrame) -> DataFrame:
     return share_of_total(per_cell, "churn_events", "share_pct", 1, within=["week_start"])
 
 
+def revenue_at_churn_by_month(changes: DataFrame) -> DataFrame:
+    """Churn events per calendar month (UTC) of event time and contract, with lifetime revenue at churn."""
+    events = _churn_events(changes)
+    per_cell = events.groupBy(F.date_trunc("month", "changed_at").alias("month_start"), "contract").agg(
+        F.count(F.lit(1)).alias("churn_events"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("total_revenue").cast(T.DecimalType(22, 2)).alias("revenue_at_churn"))
+    return share_of_total(per_cell, "churn_events", "share_pct", 1, within=["month_start"])
+
+
 def quarter_churn_by_category(changes: DataFrame) -> DataFrame:
     """Churn events of the feed per churn category, with revenue at churn and share."""
     events = _churn_events(changes)
