@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlens.functions.exact import round_ratio
+from churnlens.functions.exact import mean_money, round_ratio
 from churnlens.operators.changes import (
     broken_rule,
     churn_events,
@@ -136,6 +136,29 @@ def revenue_at_churn_by_month(changes: DataFrame) -> DataFrame:
     return share_of_total(per_cell, "churn_events", "share_pct", 1, within=["month_start"])
 
 
+def charge_change_before_churn(changes: DataFrame) -> DataFrame:
+    """How the monthly charge moved into each churn event, per contract at churn.
+
+    Each churn event is compared with the same customer's previous upsert.
+    Events without a previous upsert, or with a NULL charge on either side,
+    count in ``churn_events`` only; ``avg_charge_change`` is the exact mean
+    of the compared changes.
+    """
+    moves = with_neighbour(usable_upserts(changes), ["customer_status", "monthly_charge"])
+    events = moves.where(churn_events(moves))
+    delta = F.col("monthly_charge") - F.col("prev_monthly_charge")
+    per_contract = events.groupBy("contract").agg(
+        F.count(F.lit(1)).alias("churn_events"),
+        F.count(delta).alias("compared"),
+        F.count(F.when(delta > 0, 1)).alias("rose"),
+        F.count(F.when(delta < 0, 1)).alias("fell"),
+        F.count(F.when(delta == 0, 1)).alias("unchanged"),
+        F.sum(delta).alias("__delta"))
+    return per_contract.select("contract", "churn_events", "compared", "rose", "fell", "unchanged",
+                               round_ratio("rose", "compared", 1).alias("rose_pct"),
+                               mean_money("__delta", "compared", 2).alias("avg_charge_change"))
+
+
 def quarter_churn_by_category(changes: DataFrame) -> DataFrame:
     """Churn events of the feed per churn category, with revenue at churn and share."""
     events = _churn_events(changes)

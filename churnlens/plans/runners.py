@@ -111,6 +111,7 @@ status_transition_counts = on_folder(feed.status_transition_counts, "subscriber_
 weekly_churn_events = on_folder(feed.weekly_churn_events, "subscriber_changes")
 quarter_churn_by_category = on_folder(feed.quarter_churn_by_category, "subscriber_changes")
 weekly_churn_by_category = on_folder(feed.weekly_churn_by_category, "subscriber_changes")
+charge_change_before_churn = on_folder(feed.charge_change_before_churn, "subscriber_changes")
 revenue_at_churn_by_month = on_folder(feed.revenue_at_churn_by_month, "subscriber_changes")
 cohort_retention_by_join_week = on_folder(feed.cohort_retention_by_join_week, "subscriber_changes")
 status_dwell_time = on_folder(feed.status_dwell_time, "subscriber_changes")
