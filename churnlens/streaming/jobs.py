@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlens.operators.changes import apply_winners, distinct_changes, split_feed
+from churnlens.operators.changes import apply_winners, distinct_changes, split_feed, winner_rank
 from churnlens.schema import CHANGE_COLUMNS, CHANGE_SCHEMA, SUBSCRIBER_COLUMNS
 from churnlens.streaming import versions
 from churnlens.streaming.source import change_stream
@@ -35,16 +35,21 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 # -- each change exactly once -------------------------------------------------------
 
 def change_dedup_stream(spark: SparkSession, feed: str, out: str, checkpoint: str, *,
-                        files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                        files_per_trigger: int | None = 1, available_now: bool = True,
+                        with_winners: bool = False) -> StreamingQuery:
     """Write each usable change once (earliest delivery) to ``out/changes``; quarantine the rest.
 
     A micro-batch keeps the earliest delivery per change_id, then drops
     change_ids already written by earlier batches.  The clean table is
     partitioned by event day and redeliveries share their event day, so that
-    check reads only the days the batch touches.
+    check reads only the days the batch touches.  With ``with_winners`` each
+    batch also writes its latest new change per customer to ``out/winners``,
+    found with a map-side combining aggregate, so a customer with a huge
+    share of the feed still adds one row per batch.
     """
     changes_root = os.path.join(out, "changes")
     quarantine_root = os.path.join(out, "quarantine")
+    winners_root = os.path.join(out, "winners")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         usable, quarantined = split_feed(batch)
@@ -54,8 +59,15 @@ def change_dedup_stream(spark: SparkSession, feed: str, out: str, checkpoint: st
         earlier = _earlier_changes(spark, changes_root, batch_id, days)
         if earlier is not None:
             fresh = fresh.join(earlier, "change_id", "left_anti")
-        (fresh.select(*CHANGE_COLUMNS, "changed_day").write.mode("overwrite")
-         .partitionBy("changed_day").parquet(os.path.join(changes_root, f"batch_id={batch_id}")))
+        written = os.path.join(changes_root, f"batch_id={batch_id}")
+        fresh.select(*CHANGE_COLUMNS, "changed_day").write.mode("overwrite").partitionBy("changed_day").parquet(written)
+        if with_winners:
+            rest = [c for c in CHANGE_COLUMNS if c != "customer_id"]
+            winners = (spark.read.parquet(written).groupBy("customer_id")
+                       .agg(F.min_by(F.struct(*rest), winner_rank()).alias("__w"))
+                       .select("customer_id", *[F.col(f"__w.{c}").alias(c) for c in rest]))
+            winners.select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(
+                os.path.join(winners_root, f"batch_id={batch_id}"))
 
     writer = change_stream(spark, feed, files_per_trigger=files_per_trigger).writeStream.foreachBatch(write_batch)
     return _run(writer, checkpoint, available_now)
@@ -80,20 +92,22 @@ def read_deduplicated(spark: SparkSession, out: str) -> DataFrame:
 def clean_change_stream(spark: SparkSession, feed: str, out: str, checkpoint: str, *,
                         files_per_trigger: int | None = 1,
                         available_now: bool = True) -> tuple[StreamingQuery, DataFrame]:
-    """Run ``change_dedup_stream`` into ``out/clean`` and return it with its clean table as a stream.
+    """Run ``change_dedup_stream`` into ``out/clean``; return it and its per-batch customer winners as a stream.
 
-    Downstream stateful queries read each change exactly once (its earliest
-    delivery), so their result never depends on which delivery of a change
-    a micro-batch happens to see first.
+    Downstream stateful queries read each change at most once (from its
+    earliest delivery), so their result never depends on which delivery of
+    a change a micro-batch happens to see first, and read at most one row
+    per customer per clean batch, so a busy customer never floods one task.
     """
     clean_out = os.path.join(out, "clean")
-    changes_root = os.path.join(clean_out, "changes")
-    # An empty first version, so the clean table exists before any batch has run.
-    (spark.createDataFrame([], CHANGE_SCHEMA).withColumn("changed_day", F.to_date("changed_at"))
-     .write.mode("ignore").partitionBy("changed_day").parquet(os.path.join(changes_root, "batch_id=-1")))
+    winners_root = os.path.join(clean_out, "winners")
+    # An empty first version, so the winners folder exists before any batch has run.
+    (spark.createDataFrame([], CHANGE_SCHEMA).write.mode("ignore")
+     .parquet(os.path.join(winners_root, "batch_id=-1")))
     query = change_dedup_stream(spark, feed, clean_out, os.path.join(checkpoint, "clean"),
-                                files_per_trigger=files_per_trigger, available_now=available_now)
-    return query, change_stream(spark, changes_root, files_per_trigger=None)
+                                files_per_trigger=files_per_trigger, available_now=available_now,
+                                with_winners=True)
+    return query, change_stream(spark, winners_root, files_per_trigger=None)
 
 
 # -- counts by current status -------------------------------------------------------
