@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import exact_dedup, mixing, packing, simhash, toxicity
+from churnlens.llm import (exact_dedup, language_id, license_scan, main_text, mixing, packing, repeated_passages,
+                           simhash, toxicity, vector_search)
 from churnlens.llm.storage import read_corpus
 
 
@@ -40,3 +41,33 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in an order that interleaves the sources in flattened weights."""
     return mixing.mixing_order(read_corpus(spark, folder, "documents"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document."""
+    return license_scan.license_notices(read_corpus(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_corpus(spark, folder, "pages")
+    found = main_text.with_main_text(pages.select("page_id", "url", "html"), main_text.fit_main_text(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector."""
+    vectors = read_corpus(spark, folder, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in passages of 400 bytes that occur again, and a digest of the rest."""
+    return repeated_passages.without_repeats(read_corpus(spark, folder, "documents"), length=400).drop("kept")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from the documents that are not held out."""
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text", "lang")
+    network = language_id.fit_language_id(docs.filter(~held_out()))
+    return language_id.with_language(docs, network).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
