@@ -24,6 +24,7 @@ from churnlens.schema import CHANGE_COLUMNS, SUBSCRIBER_COLUMNS
 
 USABLE_OPS = ("upsert", "delete")
 ORDER = ("changed_at", "change_id")
+KEY_COLUMNS = ("change_id", "op", "changed_at", "received_at", "customer_id")
 
 
 def quarantine_rules() -> list[tuple[str, Column]]:
@@ -52,34 +53,40 @@ def split_feed(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
             changes.withColumn("rule", broken_rule()).where(F.col("rule").isNotNull()))
 
 
-def distinct_changes(changes: DataFrame) -> DataFrame:
+def distinct_changes(changes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per usable change_id: its earliest-received delivery.
 
-    Deliveries are shuffled by change_id, which is nearly unique, so the
-    shuffle is even whatever the customer skew.
+    ``columns`` names what the caller needs besides the change's key, operation,
+    customer and times; nothing else is read or shuffled.  Deliveries are shuffled
+    by change_id, which is nearly unique, so the shuffle is even whatever the
+    customer skew.
     """
+    if columns is not None:
+        needed = {*KEY_COLUMNS, *columns}
+        changes = changes.select(*[c for c in CHANGE_COLUMNS if c in needed])
     usable = changes.where(is_usable())
     # Deliveries of one change agree apart from received_at; should two equally
     # early ones disagree, the remaining columns decide, so the pick is stable.
-    tie_break = [F.col(c).asc_nulls_first() for c in CHANGE_COLUMNS
+    tie_break = [F.col(c).asc_nulls_first() for c in usable.columns
                  if c not in ("change_id", "received_at")]
     first = Window.partitionBy("change_id").orderBy(F.col("received_at").asc_nulls_last(), *tie_break)
     return (usable.withColumn("__delivery", F.row_number().over(first))
             .where(F.col("__delivery") == 1).drop("__delivery"))
 
 
-def _bucket(ts: Column, unit: str) -> Column:
-    return F.date_trunc(unit, ts)
+def time_slice(ts: str | Column, seconds: int = 3_600) -> Column:
+    """The number of the time slice, an hour by default, that holds a timestamp."""
+    return F.floor(micros(ts) / (seconds * 1_000_000))
 
 
 def with_neighbour(df: DataFrame, values: Sequence[str], *, direction: str = "previous",
                    key: str = "customer_id", order: Sequence[str] = ORDER,
-                   bucket: str = "hour", prefix: str | None = None) -> DataFrame:
+                   slice_seconds: int = 3_600, prefix: str | None = None) -> DataFrame:
     """Add the previous (or next) row's ``values`` within each ``key``, in ``order``.
 
     Adds ``<prefix><value>`` columns and ``<prefix>exists``.  The first
     ordering column must be a timestamp.  Rows are ordered within
-    (key, ``bucket`` of time) slices, so a key holding a large share of all
+    (key, time slice) groups, so a key holding a large share of all
     rows is spread over many tasks; the boundary rows of each slice are then
     linked through a per-key table with one row per non-empty slice.
     """
@@ -89,7 +96,7 @@ def with_neighbour(df: DataFrame, values: Sequence[str], *, direction: str = "pr
     ts = F.col(order[0])
     ordered = [F.col(c) for c in order]
     shift = F.lag if direction == "previous" else F.lead
-    sliced = df.withColumn("__slice", _bucket(ts, bucket))
+    sliced = df.withColumn("__slice", time_slice(ts, slice_seconds))
     within = Window.partitionBy(key, "__slice").orderBy(*ordered)
     packed = F.struct(*[F.col(v).alias(v) for v in values])
     sliced = (sliced.withColumn("__inner", shift(packed).over(within))
@@ -111,14 +118,16 @@ def with_neighbour(df: DataFrame, values: Sequence[str], *, direction: str = "pr
     return out.drop("__slice", "__inner", "__pos", "__count", "__carry", "__neighbour")
 
 
-def usable_upserts(changes: DataFrame) -> DataFrame:
-    """Distinct usable upserts."""
-    return distinct_changes(changes).where(F.col("op") == "upsert")
+def usable_upserts(changes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct usable upserts, with the named ``columns`` only if given."""
+    return distinct_changes(changes, columns).where(F.col("op") == "upsert")
 
 
-def upserts_with_previous_status(changes: DataFrame, bucket: str = "hour") -> DataFrame:
+def upserts_with_previous_status(changes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct usable upserts with the previous upsert's status of the same customer."""
-    return with_neighbour(usable_upserts(changes), ["customer_status"], bucket=bucket)
+    if columns is not None:
+        columns = ["customer_status", *columns]
+    return with_neighbour(usable_upserts(changes, columns), ["customer_status"])
 
 
 def churn_events(upserts_with_prev: DataFrame) -> Column:

@@ -8,7 +8,6 @@ draws per row, reproducible for a given seed and input layout.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Relative standard deviation asked of the distinct-count sketch (1 %).
 DISTINCT_RSD = 0.01
+# Buckets of the per-group distinct-count sketch as a power of two (0.8 % standard error).
+SKETCH_LOG2_BUCKETS = 14
 # Rank accuracy of the quantile sketch: relative rank error 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -29,25 +30,15 @@ def approx_distinct(df: DataFrame, key: str, by: Sequence[str] = (), name: str =
 
 def approx_distinct_per_group(df: DataFrame, key: str, by: Sequence[str], *,
                               name: str = "approx_distinct", rows_name: str = "rows",
-                              exact_below: int = 1000, rsd: float = DISTINCT_RSD) -> DataFrame:
+                              log2_buckets: int = SKETCH_LOG2_BUCKETS) -> DataFrame:
     """Estimated distinct non-NULL ``key`` values per group, with exact row counts.
 
-    A sketch is cheap for big groups but a single hash collision is a large
-    relative error in a group of a few dozen values, so groups with fewer
-    than ``exact_below`` rows are counted exactly in a second pass over just
-    their rows.  That pass touches at most ``exact_below`` rows per small
-    group, however large the table.
+    The sketch starts as a plain list of hashes, so small groups come out exact
+    in the same single pass as large ones.
     """
-    sketched = df.groupBy(*by).agg(F.approx_count_distinct(key, rsd).alias("__approx"),
-                                   F.count(F.lit(1)).alias(rows_name))
-    small = sketched.where(F.col(rows_name) < exact_below).select(*[F.col(b).alias(f"__s_{b}") for b in by])
-    on_small = [df[b].eqNullSafe(small[f"__s_{b}"]) for b in by]
-    exact = (df.join(small, on_small, "left_semi").groupBy(*by)
-             .agg(F.count_distinct(key).alias("__exact"))
-             .select(*[F.col(b).alias(f"__e_{b}") for b in by], "__exact"))
-    on_exact = [sketched[b].eqNullSafe(exact[f"__e_{b}"]) for b in by]
-    joined = sketched.join(exact, on_exact, "left")
-    return joined.select(*by, F.coalesce(F.col("__exact"), F.col("__approx")).alias(name), rows_name)
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(key, log2_buckets))
+    return df.groupBy(*by).agg(F.coalesce(sketch, F.lit(0)).cast("bigint").alias(name),
+                               F.count(F.lit(1)).alias(rows_name))
 
 
 def approx_quantiles(df: DataFrame, value: str, probabilities: Sequence[float], by: Sequence[str] = (),
@@ -61,33 +52,21 @@ def approx_quantiles(df: DataFrame, value: str, probabilities: Sequence[float],
     return grouped.select(*by, "n", *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def sample_rows_needed(abs_error: float, sigmas: float = 4.0) -> int:
-    """Sample size whose share estimates stay within ``abs_error`` at ``sigmas`` deviations."""
-    return int(math.ceil((sigmas / abs_error) ** 2 * 0.25))
+def heavy_hitters(df: DataFrame, key: str, *, floor_share: float = 0.0075, tracked: int = 10_000,
+                  name: str = "approx_rows") -> DataFrame:
+    """Values of ``key`` that hold at least ``floor_share`` of all rows, in one pass.
 
-
-def heavy_hitters(df: DataFrame, key: str, *, report_share: float = 0.01, floor_share: float = 0.005,
-                  abs_error: float = 0.001, seed: int = 17, name: str = "approx_rows") -> DataFrame:
-    """Keys holding a large share of rows, estimated from a Bernoulli sample.
-
-    The sample is sized so that every share estimate lies within
-    ``abs_error`` of the truth with four-sigma confidence; the reporting
-    threshold sits between ``floor_share`` and ``report_share`` so that keys
-    at or above ``report_share`` appear and keys below ``floor_share`` do
-    not.  NULL keys count toward the total but are never reported.  Only
-    the total row count (taken from file metadata for Parquet) is exact.
+    A frequent-items sketch tracks ``tracked`` values, so a count is off by a few
+    rows in ``tracked`` at most; every task sends its sketch, not its rows.  NULL
+    keys count toward the total but are never reported.
     """
-    total = df.count()
-    if total == 0:
-        return df.select(F.col(key), F.lit(0).cast("bigint").alias(name),
-                         F.lit(0.0).alias("share_pct")).limit(0)
-    fraction = min(1.0, sample_rows_needed(abs_error) / total)
-    sampled = df.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1 else df
-    threshold = (report_share + floor_share) / 2
-    counts = sampled.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    estimated = counts.select(key, F.round(F.col("__n") / F.lit(fraction)).cast("bigint").alias(name))
-    return (estimated.where(F.col(name) >= F.lit(threshold * total))
-            .withColumn("share_pct", F.col(name) * 100.0 / F.lit(float(total))))
+    most = int(1 / floor_share) + 1
+    found = df.agg(F.count(F.lit(1)).alias("__total"),
+                   F.expr(f"approx_top_k(`{key}`, {most}, {tracked})").alias("__top"))
+    rows = found.select("__total", F.explode("__top").alias("__item"))
+    return (rows.select(F.col("__item.item").alias(key), F.col("__item.count").alias(name), "__total")
+            .where(F.col(key).isNotNull() & (F.col(name) >= F.col("__total") * floor_share))
+            .select(key, name, (F.col(name) * 100.0 / F.col("__total")).alias("share_pct")))
 
 
 def stratified_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:

@@ -71,8 +71,8 @@ def value_share(df: DataFrame, by: Grouping, value: str, *, key: str | None = "c
     """
     groups = df.groupBy(*[_as_col(b) for b in by]).agg(
         _key_count(key).alias(count_name), F.sum(value).alias("__sum"))
-    totals = groups.agg(F.sum("__sum").alias(_TOTAL))
-    return (groups.crossJoin(F.broadcast(totals))
+    # One row per group is left here, so the total costs no second scan.
+    return (groups.withColumn(_TOTAL, F.sum("__sum").over(Window.partitionBy()))
             .select(*[c for c in groups.columns if c != "__sum"],
                     ceil_money("__sum").alias(sum_name),
                     money_ratio("__sum", _TOTAL, places).alias(pct_name)))
@@ -96,6 +96,37 @@ def outcome_rate(df: DataFrame, by: Grouping, outcomes: dict[str, Column], *,
     return groups.withColumn(rate_name, round_ratio(F.col(rate_of), F.col(total_name), places))
 
 
+def value_lost(df: DataFrame, by: Grouping, value: str, lost: Column, *, key: str | None = "customer_id",
+               min_size: int | None = None, size_name: str = "total_customers", total_name: str = "total_revenue",
+               lost_name: str = "revenue_lost", pct_name: str = "revenue_loss_pct", places: int = 1) -> DataFrame:
+    """Per group, the summed ``value``, the part on rows where ``lost`` holds, and its share.
+
+    Both sums are ceiled for display; the share is exact.  Groups smaller than
+    ``min_size`` are dropped.
+    """
+    groups = df.groupBy(*[_as_col(b) for b in by]).agg(
+        _key_count(key).alias(size_name), F.sum(value).alias("__total"), sum_where(lost, value).alias("__lost"))
+    if min_size is not None:
+        groups = groups.where(F.col(size_name) >= min_size)
+    keys = [c for c in groups.columns if c not in ("__total", "__lost")]
+    return groups.select(*keys, ceil_money("__total").alias(total_name), ceil_money("__lost").alias(lost_name),
+                         money_ratio("__lost", "__total", places).alias(pct_name))
+
+
+def segment_profile(df: DataFrame, by: Grouping, measures: dict[str, Column], *, key: str | None = "customer_id",
+                    size_name: str = "total_customers") -> DataFrame:
+    """Size of each group and its ``measures``, aggregate expressions by output name."""
+    return df.groupBy(*[_as_col(b) for b in by]).agg(
+        _key_count(key).alias(size_name), *[measure.alias(name) for name, measure in measures.items()])
+
+
+def condition_counts(df: DataFrame, key: str, conditions: Sequence[Column], *, name: str = "num_conditions",
+                     at_least: int = 1) -> DataFrame:
+    """How many of the ``conditions`` hold on the rows of each ``key``, summed over repeated rows."""
+    met = sum((F.when(c, 1).otherwise(0) for c in conditions), F.lit(0))
+    return df.groupBy(key).agg(F.sum(met).cast("bigint").alias(name)).where(F.col(name) >= at_least)
+
+
 def is_status(status: str) -> Column:
     """Exact status test; NULL status is never a match."""
     return F.col("customer_status") == status

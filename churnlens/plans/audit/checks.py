@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from churnlens.operators.quality import (
     conflicting_records,
+    duplicate_keys,
     failed_rules,
     row_copies,
     spelling_variants,
 )
 from churnlens.schema import SUBSCRIBER_COLUMNS
+from churnlens.sources.sinks import write_table
 
 KNOWN_STATUSES = ("Stayed", "Churned", "Joined")
 
@@ -57,38 +59,49 @@ def _quality_rules(id_rows: str):
 
 
 def _rows_with_issues(subscribers: DataFrame) -> DataFrame:
-    """Distinct rows with their copies, the rows sharing their ID and broken rules."""
-    versions = row_copies(subscribers, SUBSCRIBER_COLUMNS, "row_copies")
-    ids = (versions.where(F.col("customer_id").isNotNull())
-           .groupBy("customer_id").agg(F.sum("row_copies").alias("__id_rows")))
-    keyed = versions.where(F.col("customer_id").isNotNull()).join(ids, "customer_id", "inner")
-    unkeyed = versions.where(F.col("customer_id").isNull()).withColumn(
-        "__id_rows", F.lit(None).cast("bigint"))
-    both = keyed.unionByName(unkeyed)
-    return both.withColumn("__issues", failed_rules(_quality_rules("__id_rows")))
+    """Every input row with the rules it breaks.
+
+    Only repeated IDs are joined back, and rows without an ID are set aside
+    before the join, so they never gather in one task.
+    """
+    keyed = subscribers.where(F.col("customer_id").isNotNull())
+    repeated = duplicate_keys(keyed, "customer_id", "__id_rows")
+    unkeyed = subscribers.where(F.col("customer_id").isNull()).withColumn("__id_rows", F.lit(0).cast("bigint"))
+    both = keyed.join(repeated, "customer_id", "left").unionByName(unkeyed)
+    return (both.withColumn("__id_rows", F.coalesce("__id_rows", F.lit(1)))
+            .withColumn("issues", failed_rules(_quality_rules("__id_rows"))).drop("__id_rows"))
 
 
 def split_by_quality(subscribers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(passing rows, quarantined rows with their issues), every input row in one of them."""
+    """(passing rows, quarantined rows with their ``issues``), every input row in one of them."""
     checked = _rows_with_issues(subscribers)
-    replicate = F.explode(F.array_repeat(F.lit(0), F.col("row_copies").cast("int")))
-    clean = (checked.where(F.size("__issues") == 0)
-             .select(*SUBSCRIBER_COLUMNS, replicate.alias("__copy")).drop("__copy"))
-    quarantine = (checked.where(F.size("__issues") > 0)
-                  .select(*SUBSCRIBER_COLUMNS, F.col("__issues").alias("issues"),
-                          replicate.alias("__copy")).drop("__copy"))
-    return clean, quarantine
-
-
-def subscriber_quality_gate(subscribers: DataFrame) -> DataFrame:
-    """One row per input row and failed rule, with the row's number of exact copies."""
-    checked = _rows_with_issues(subscribers).where(F.size("__issues") > 0)
-    per_issue = checked.select("customer_id", "row_copies",
-                               F.explode("__issues").alias("issue"))
-    return per_issue.select(
-        "customer_id", "issue", "row_copies",
-        F.explode(F.array_repeat(F.lit(0), F.col("row_copies").cast("int"))).alias("__copy")
-    ).drop("__copy")
+    return (checked.where(F.size("issues") == 0).select(*SUBSCRIBER_COLUMNS),
+            checked.where(F.size("issues") > 0).select(*SUBSCRIBER_COLUMNS, "issues"))
+
+
+def issues_per_row(quarantined: DataFrame) -> DataFrame:
+    """One row per quarantined row and failed rule, with the row's number of exact copies.
+
+    Identical rows break the same rules, so all copies of a quarantined row are
+    quarantined too and are counted there.
+    """
+    row = F.xxhash64(*SUBSCRIBER_COLUMNS)
+    copies = row_copies(quarantined.select(*SUBSCRIBER_COLUMNS), SUBSCRIBER_COLUMNS, "row_copies")
+    copies = copies.select(row.alias("__row"), F.struct(*SUBSCRIBER_COLUMNS).alias("__same"), "row_copies")
+    rows = quarantined.select("customer_id", "issues", row.alias("__row"), F.struct(*SUBSCRIBER_COLUMNS).alias("__is"))
+    joined = rows.join(copies, (rows["__row"] == copies["__row"]) & F.col("__is").eqNullSafe(F.col("__same")))
+    return joined.select("customer_id", F.explode("issues").alias("issue"), "row_copies")
+
+
+def subscriber_quality_gate(subscribers: DataFrame, out: str) -> DataFrame:
+    """Store passing rows in ``out/clean`` and failing ones in ``out/quarantine``; report the failures.
+
+    The report has one row per input row and failed rule.
+    """
+    clean, quarantined = split_by_quality(subscribers)
+    write_table(clean, f"{out}/clean")
+    write_table(quarantined, f"{out}/quarantine")
+    return issues_per_row(subscribers.sparkSession.read.parquet(f"{out}/quarantine"))
 
 
 def reason_dictionary_check(subscribers: DataFrame, reasons: DataFrame) -> DataFrame:
@@ -111,12 +124,8 @@ def churner_reason_codes(subscribers: DataFrame, reasons: DataFrame) -> DataFram
         F.col("churn_category").alias("__listed_category"))
     churned = subscribers.where(F.col("customer_status") == "Churned").select(
         "customer_id", "churn_category", "churn_reason")
-    with_reason = churned.where(F.col("churn_reason").isNotNull())
-    without = churned.where(F.col("churn_reason").isNull())
-    joined = with_reason.join(dictionary, "churn_reason", "left").unionByName(
-        without.select("*", F.lit(None).cast("int").alias("reason_code"),
-                       F.lit(None).cast("string").alias("category_description"),
-                       F.lit(None).cast("string").alias("__listed_category")))
+    # The dictionary has one row per reason; Spark broadcasts it after checking its size.
+    joined = churned.join(dictionary, "churn_reason", "left")
     matches = F.when(F.col("__listed_category").isNull(), F.lit(None).cast("boolean")) \
         .otherwise(F.col("__listed_category").eqNullSafe(F.col("churn_category")))
     return joined.select("customer_id", "churn_category", "churn_reason", "reason_code",

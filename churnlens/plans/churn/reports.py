@@ -28,7 +28,6 @@ from churnlens.functions.exact import (
     ceil_money,
     ceil_ratio,
     mean_money,
-    money_ratio,
     round_money,
     round_ratio,
     truncated_mean,
@@ -44,13 +43,16 @@ from churnlens.functions.rules import (
     tier,
     weighted_risk_rules,
 )
+from churnlens.operators.quality import distinct_count, duplicate_keys, null_counts
 from churnlens.operators.shares import (
+    condition_counts,
     count_share,
     count_where,
     is_status,
     outcome_rate,
-    sum_where,
+    segment_profile,
     top_k,
+    value_lost,
     value_share,
 )
 from churnlens.operators.summary import kpi_summary
@@ -73,15 +75,12 @@ def _desc_then_keys(metric: str, *keys: str):
 
 def customer_count(subscribers: DataFrame) -> DataFrame:
     """Exact number of distinct non-NULL customer IDs."""
-    return subscribers.agg(F.count_distinct("customer_id").alias("total_customers"))
+    return distinct_count(subscribers, "customer_id", "total_customers")
 
 
 def duplicate_customers(subscribers: DataFrame) -> DataFrame:
     """Customer IDs found on more than one row, with their row counts."""
-    return (subscribers.where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id")
-            .agg(F.count("customer_id").alias("duplicate_count"))
-            .where(F.col("duplicate_count") > 1))
+    return duplicate_keys(subscribers, "customer_id")
 
 
 NULL_AUDIT_COLUMNS = (
@@ -96,9 +95,7 @@ NULL_AUDIT_COLUMNS = (
 
 def null_audit(subscribers: DataFrame) -> DataFrame:
     """NULL counts of the six columns the analysis depends on, in one pass."""
-    return subscribers.agg(*[
-        F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).cast("bigint").alias(name)
-        for name, c in NULL_AUDIT_COLUMNS])
+    return null_counts(subscribers, dict(NULL_AUDIT_COLUMNS))
 
 
 # -- overview and revenue ----------------------------------------------------
@@ -272,15 +269,7 @@ def offer_retention(subscribers: DataFrame) -> DataFrame:
 
 def city_revenue_loss(subscribers: DataFrame, *, min_customers: int = 31, k: int = 10) -> DataFrame:
     """The ``k`` cities of at least ``min_customers`` customers that lost the most revenue."""
-    cities = (subscribers.groupBy("city").agg(
-        F.count("customer_id").alias("total_customers"),
-        F.sum("total_revenue").alias("__total"),
-        sum_where(is_status(CHURNED), "total_revenue").alias("__lost"))
-        .where(F.col("total_customers") >= min_customers)
-        .select("city", "total_customers",
-                ceil_money("__total").alias("total_revenue"),
-                ceil_money("__lost").alias("revenue_lost"),
-                money_ratio("__lost", "__total", 1).alias("revenue_loss_pct")))
+    cities = value_lost(subscribers, ["city"], "total_revenue", is_status(CHURNED), min_size=min_customers)
     return top_k(cities, _desc_then_keys("revenue_lost", "city"), k)
 
 
@@ -296,12 +285,14 @@ def contract_value(subscribers: DataFrame, *, truncate_int_means: bool = True) -
             return truncated_mean(F.sum(col), F.count(col))
         return round_ratio(F.sum(col), F.count(col), 1, factor=1)
 
-    return (subscribers.groupBy("contract").agg(
-        F.count("customer_id").alias("total_customers"),
-        int_mean("tenure_in_months").alias("avg_tenure_months"),
-        mean_money(F.sum("monthly_charge"), F.count("monthly_charge"), 2).alias("avg_monthly_charge"),
-        mean_money(F.sum("total_revenue"), F.count("total_revenue"), 2).alias("avg_lifetime_revenue"),
-        int_mean("number_of_referrals").alias("avg_referrals"))
+    def money_mean(col: str):
+        return mean_money(F.sum(col), F.count(col), 2)
+
+    return (segment_profile(subscribers, ["contract"], {
+        "avg_tenure_months": int_mean("tenure_in_months"),
+        "avg_monthly_charge": money_mean("monthly_charge"),
+        "avg_lifetime_revenue": money_mean("total_revenue"),
+        "avg_referrals": int_mean("number_of_referrals")})
         .orderBy(*_desc_then_keys("avg_lifetime_revenue", "contract")))
 
 
@@ -333,10 +324,8 @@ def risk_level_summary(subscribers: DataFrame) -> DataFrame:
     Conditions are summed over all of a customer's cohort rows, so repeated
     rows add up; customers meeting none are left out before shares are taken.
     """
-    per_customer = (subscribers.where(high_value_cohort())
-                    .groupBy("customer_id")
-                    .agg(F.sum(rule_score(condition_rules())).cast("bigint").alias("num_conditions"))
-                    .where(F.col("num_conditions") >= 1))
+    per_customer = condition_counts(subscribers.where(high_value_cohort()), "customer_id",
+                                    [condition for condition, _ in condition_rules()])
     tiers = per_customer.withColumn(
         "risk_level", tier("num_conditions", CONDITION_TIERS, CONDITION_OTHER))
     out = count_share(tiers, ["risk_level", "num_conditions"], count_name="num_customers",

@@ -33,9 +33,9 @@ def monthly_charge_quantiles_by_status(subscribers: DataFrame) -> DataFrame:
                                                 for c in ("p25", "p50", "p75", "p90")])
 
 
-def city_heavy_hitters(subscribers: DataFrame, *, seed: int = 17) -> DataFrame:
-    """Cities holding at least about 1 % of rows, estimated from a sample."""
-    return heavy_hitters(subscribers, "city", seed=seed).select("city", "approx_rows", "share_pct")
+def city_heavy_hitters(subscribers: DataFrame) -> DataFrame:
+    """Cities holding at least about 1 % of rows, from a frequent-items sketch."""
+    return heavy_hitters(subscribers, "city").select("city", "approx_rows", "share_pct")
 
 
 def stratified_sample_by_status(subscribers: DataFrame, *, fraction: float = 0.01,

@@ -2,7 +2,8 @@
 WITH u AS (
   SELECT * FROM subscriber_changes
   WHERE customer_id IS NOT NULL AND changed_at IS NOT NULL AND op IN ('upsert', 'delete')
-  QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY received_at, op NULLS FIRST, changed_at NULLS FIRST, source_system NULLS FIRST, customer_id NULLS FIRST, customer_status NULLS FIRST, gender NULLS FIRST, age NULLS FIRST, married NULLS FIRST, number_of_dependents NULLS FIRST, city NULLS FIRST, number_of_referrals NULLS FIRST, tenure_in_months NULLS FIRST, offer NULLS FIRST, phone_service NULLS FIRST, internet_service NULLS FIRST, internet_type NULLS FIRST, premium_tech_support NULLS FIRST, contract NULLS FIRST, payment_method NULLS FIRST, monthly_charge NULLS FIRST, total_revenue NULLS FIRST, churn_category NULLS FIRST, churn_reason NULLS FIRST) = 1
+  QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY received_at, op, changed_at, customer_id, customer_status NULLS FIRST,
+                             contract NULLS FIRST, monthly_charge NULLS FIRST) = 1
 ), up AS (
   SELECT *, lag(customer_status) OVER w AS prev_status, lag(monthly_charge) OVER w AS prev_charge,
          row_number() OVER w > 1 AS has_prev

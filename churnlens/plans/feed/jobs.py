@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from churnlens.functions.utc import utc_day
 from churnlens.operators.changes import (
     apply_winners,
     distinct_changes,
@@ -85,7 +86,7 @@ def _write_progress(spark: SparkSession, out: str, day: str) -> None:
 
 def arrival_days(changes: DataFrame) -> list[str]:
     """The UTC days of ``received_at`` present in the feed, in order (a short list)."""
-    days = (changes.select(F.to_date("received_at").alias("d"))
+    days = (changes.select(utc_day("received_at").alias("d"))
             .where(F.col("d").isNotNull()).distinct().orderBy("d").collect())
     return [r.d.isoformat() for r in days]
 
@@ -111,7 +112,7 @@ def incremental_feed_merge(spark: SparkSession, snapshot: DataFrame, changes: Da
         todo = todo[:stop_after]
     previous = done
     for day in todo:
-        batch = changes.where(F.to_date("received_at") == F.lit(day).cast("date"))
+        batch = changes.where(utc_day("received_at") == F.lit(day).cast("date"))
         usable, quarantined = split_feed(batch)
         write_table(quarantined, os.path.join(out, "quarantine", f"day={day}"))
         candidates = usable.select(*CHANGE_COLUMNS)

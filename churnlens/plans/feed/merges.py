@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.exact import round_ratio
+from churnlens.functions.utc import utc_week_start
 from churnlens.operators.changes import (
     distinct_changes,
     is_usable,
@@ -124,7 +125,7 @@ def current_executive_summary(snapshot: DataFrame, changes: DataFrame) -> DataFr
 
 def _week_after(ts: Column) -> Column:
     """The first Monday 00:00 UTC strictly after ``ts``."""
-    return F.date_trunc("week", ts) + F.expr("INTERVAL 7 DAYS")
+    return utc_week_start(ts, weeks_later=1)
 
 
 def weekly_status_trend(snapshot: DataFrame, changes: DataFrame) -> DataFrame:

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions.exact import mean_money, round_ratio
+from churnlens.functions.utc import utc_month_start, utc_week_start
 from churnlens.operators.changes import (
     broken_rule,
     churn_events,
     distinct_changes,
     micros,
+    time_slice,
     upserts_with_previous_status,
     usable_upserts,
     win_backs,
@@ -69,16 +71,19 @@ def change_arrival_lag(changes: DataFrame, *, late_after_seconds: int = 86_400)
     """
     timed = changes.where(F.col("changed_at").isNotNull()).withColumn(
         "__lag", micros("received_at") - micros("changed_at"))
+    # A change can reach the feed through several sources; the later row is the redelivery.
+    arrival = Window.partitionBy("change_id").orderBy("received_at", "source_system")
+    timed = timed.select("source_system", "__lag", F.row_number().over(arrival).alias("__delivery"))
     per_source = timed.groupBy("source_system").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count(F.when(F.col("__lag") > late_after_seconds * MICROS_PER_SECOND, 1))
         .alias("late_deliveries"),
-        F.count_distinct("change_id").alias("__changes"),
+        F.count(F.when(F.col("__delivery") > 1, 1)).alias("redeliveries"),
         F.max("__lag").alias("__max"),
         F.sum(F.col("__lag").cast(T.DecimalType(38, 0))).alias("__sum"))
     return per_source.select(
         "source_system", "deliveries", "late_deliveries",
-        (F.col("deliveries") - F.col("__changes")).alias("redeliveries"),
+        "redeliveries",
         (F.col("__max").cast("double") / F.lit(1e6)).alias("max_lag_seconds"),
         (F.col("__sum").cast("double") / F.col("deliveries").cast("double") / F.lit(1e6))
         .alias("mean_lag_seconds"))
@@ -86,7 +91,7 @@ def change_arrival_lag(changes: DataFrame, *, late_after_seconds: int = 86_400)
 
 def busiest_customers(changes: DataFrame, *, k: int = 20) -> DataFrame:
     """The ``k`` customers with the most usable changes."""
-    per_customer = distinct_changes(changes).groupBy("customer_id").agg(
+    per_customer = distinct_changes(changes, ["source_system"]).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("changes"),
         F.min("changed_at").alias("first_change"),
         F.max("changed_at").alias("last_change"),
@@ -96,22 +101,22 @@ def busiest_customers(changes: DataFrame, *, k: int = 20) -> DataFrame:
 
 def status_transition_counts(changes: DataFrame) -> DataFrame:
     """How often customers moved from one status to another over the feed."""
-    moves = upserts_with_previous_status(changes)
+    moves = upserts_with_previous_status(changes, [])
     return (moves.groupBy(F.col("prev_customer_status").alias("from_status"),
                           F.col("customer_status").alias("to_status"))
             .agg(F.count(F.lit(1)).alias("transitions"),
                  F.count_distinct("customer_id").alias("customers")))
 
 
-def _churn_events(changes: DataFrame) -> DataFrame:
-    moves = upserts_with_previous_status(changes)
+def _churn_events(changes: DataFrame, columns: list[str]) -> DataFrame:
+    moves = upserts_with_previous_status(changes, columns)
     return moves.where(churn_events(moves))
 
 
 def weekly_churn_events(changes: DataFrame) -> DataFrame:
     """Customers turning into churners per week (Monday 00:00 UTC) of event time."""
-    events = _churn_events(changes)
-    return (events.groupBy(F.date_trunc("week", "changed_at").alias("week_start"))
+    events = _churn_events(changes, ["total_revenue"])
+    return (events.groupBy(utc_week_start("changed_at").alias("week_start"))
             .agg(F.count(F.lit(1)).alias("churn_events"),
                  F.count_distinct("customer_id").alias("customers"),
                  F.sum("total_revenue").cast(T.DecimalType(22, 2)).alias("revenue_at_churn")))
@@ -119,8 +124,8 @@ def weekly_churn_events(changes: DataFrame) -> DataFrame:
 
 def weekly_churn_by_category(changes: DataFrame) -> DataFrame:
     """Churn events per week of event time and churn category, with the category's share of the week."""
-    events = _churn_events(changes)
-    per_cell = events.groupBy(F.date_trunc("week", "changed_at").alias("week_start"), "churn_category").agg(
+    events = _churn_events(changes, ["churn_category"])
+    per_cell = events.groupBy(utc_week_start("changed_at").alias("week_start"), "churn_category").agg(
         F.count(F.lit(1)).alias("churn_events"),
         F.count_distinct("customer_id").alias("customers"))
     return share_of_total(per_cell, "churn_events", "share_pct", 1, within=["week_start"])
@@ -128,8 +133,8 @@ def weekly_churn_by_category(changes: DataFrame) -> DataFrame:
 
 def revenue_at_churn_by_month(changes: DataFrame) -> DataFrame:
     """Churn events per calendar month (UTC) of event time and contract, with lifetime revenue at churn."""
-    events = _churn_events(changes)
-    per_cell = events.groupBy(F.date_trunc("month", "changed_at").alias("month_start"), "contract").agg(
+    events = _churn_events(changes, ["contract", "total_revenue"])
+    per_cell = events.groupBy(utc_month_start("changed_at").alias("month_start"), "contract").agg(
         F.count(F.lit(1)).alias("churn_events"),
         F.count_distinct("customer_id").alias("customers"),
         F.sum("total_revenue").cast(T.DecimalType(22, 2)).alias("revenue_at_churn"))
@@ -144,7 +149,8 @@ def charge_change_before_churn(changes: DataFrame) -> DataFrame:
     count in ``churn_events`` only; ``avg_charge_change`` is the exact mean
     of the compared changes.
     """
-    moves = with_neighbour(usable_upserts(changes), ["customer_status", "monthly_charge"])
+    moves = with_neighbour(usable_upserts(changes, ["customer_status", "monthly_charge", "contract"]),
+                           ["customer_status", "monthly_charge"])
     events = moves.where(churn_events(moves))
     delta = F.col("monthly_charge") - F.col("prev_monthly_charge")
     per_contract = events.groupBy("contract").agg(
@@ -161,7 +167,7 @@ def charge_change_before_churn(changes: DataFrame) -> DataFrame:
 
 def quarter_churn_by_category(changes: DataFrame) -> DataFrame:
     """Churn events of the feed per churn category, with revenue at churn and share."""
-    events = _churn_events(changes)
+    events = _churn_events(changes, ["churn_category", "total_revenue"])
     per_category = events.groupBy("churn_category").agg(
         F.count(F.lit(1)).alias("churn_events"),
         F.count_distinct("customer_id").alias("customers"),
@@ -171,7 +177,7 @@ def quarter_churn_by_category(changes: DataFrame) -> DataFrame:
 
 def churn_by_source_system(changes: DataFrame) -> DataFrame:
     """Upserts, churn events and win-backs recorded by each source system."""
-    moves = upserts_with_previous_status(changes)
+    moves = upserts_with_previous_status(changes, ["source_system"])
     per_source = moves.groupBy("source_system").agg(
         F.count(F.lit(1)).alias("upserts"),
         F.count(F.when(churn_events(moves), 1)).alias("churn_events"),
@@ -182,31 +188,37 @@ def churn_by_source_system(changes: DataFrame) -> DataFrame:
 def win_back_customers(changes: DataFrame) -> DataFrame:
     """Customers who churned during the feed and were later won back.
 
-    Per customer: the last 'Stayed' upsert bounds the churn upserts that can
-    be won back; the first of those is the churn, and the first 'Stayed'
-    upsert after it the win-back.  Every step is a per-customer aggregate.
+    If any churn is followed by a 'Stayed' upsert, the first one is.  The
+    win-back is looked up among the first 'Stayed' upserts of each later hour and,
+    within the hour of the churn, among its upserts; so a customer with very many
+    changes never meets in one task.
     """
-    ups = usable_upserts(changes).select(
+    ups = usable_upserts(changes, ["customer_status", "churn_category"]).where(
+        F.col("customer_status").isin("Stayed", "Churned")).select(
         "customer_id", "customer_status", "churn_category", "changed_at",
-        F.struct("changed_at", "change_id").alias("__pos"))
-    stayed = ups.where(F.col("customer_status") == "Stayed")
-    churned = ups.where(F.col("customer_status") == "Churned")
-    last_stayed = stayed.groupBy("customer_id").agg(F.max("__pos").alias("__last_stayed"))
-    first_churn = (churned.join(last_stayed, "customer_id")
-                   .where(F.col("__pos") < F.col("__last_stayed"))
-                   .groupBy("customer_id")
-                   .agg(F.min_by(F.struct("changed_at", "churn_category"), F.col("__pos"))
-                        .alias("__churn"), F.min("__pos").alias("__churn_pos")))
-    won = (stayed.join(first_churn, "customer_id")
-           .where(F.col("__pos") > F.col("__churn_pos"))
-           .groupBy("customer_id", "__churn")
-           .agg(F.min("__pos").alias("__won")))
+        F.struct("changed_at", "change_id").alias("__pos"), time_slice("changed_at").alias("__hour"))
+    stayed = F.col("customer_status") == "Stayed"
+    churn = (ups.groupBy("customer_id").agg(
+        F.min_by(F.when(~stayed, F.struct("changed_at", "churn_category", "__hour")),
+                 F.when(~stayed, F.col("__pos"))).alias("__churn"),
+        F.min(F.when(~stayed, F.col("__pos"))).alias("__churn_pos"),
+        F.max(F.when(stayed, F.col("__pos"))).alias("__last_stayed"))
+        .where(F.col("__churn_pos") < F.col("__last_stayed"))
+        .select("customer_id", "__churn", "__churn_pos", F.col("__churn.__hour").alias("__churn_hour")))
+    stays = ups.where(stayed).select("customer_id", "__hour", "__pos")
+    hours = stays.groupBy("customer_id", "__hour").agg(F.min("__pos").alias("__pos"))
+    later = hours.join(churn.select("customer_id", "__churn_hour"), "customer_id").where(
+        F.col("__hour") > F.col("__churn_hour")).select("customer_id", "__pos")
+    same_hour = stays.join(churn.select("customer_id", F.col("__churn_hour").alias("__hour"), "__churn_pos"),
+                           ["customer_id", "__hour"]).where(
+        F.col("__pos") > F.col("__churn_pos")).select("customer_id", "__pos")
+    won = later.unionByName(same_hour).groupBy("customer_id").agg(F.min("__pos").alias("__won"))
     churned_at = F.col("__churn.changed_at")
     won_back_at = F.col("__won.changed_at")
     days = F.call_function("div", micros(won_back_at) - micros(churned_at), F.lit(MICROS_PER_DAY))
-    return won.select("customer_id", churned_at.alias("churned_at"), won_back_at.alias("won_back_at"),
-                      F.col("__churn.churn_category").alias("churn_category"),
-                      days.cast("int").alias("days_away"))
+    return churn.join(won, "customer_id").select(
+        "customer_id", churned_at.alias("churned_at"), won_back_at.alias("won_back_at"),
+        F.col("__churn.churn_category").alias("churn_category"), days.cast("int").alias("days_away"))
 
 
 def subscriber_history(changes: DataFrame) -> DataFrame:
@@ -241,18 +253,18 @@ def cohort_retention_by_join_week(changes: DataFrame) -> DataFrame:
     """
     week = F.expr("INTERVAL 7 DAYS")
     # Every branch below starts from the same plan, so its shuffles run once and are reused.
-    spans = with_neighbour(distinct_changes(changes), ["changed_at"], direction="next")
+    spans = with_neighbour(distinct_changes(changes, ["customer_status"]), ["changed_at"], direction="next")
     firsts = (spans.where(F.col("op") == "upsert").groupBy("customer_id")
               .agg(F.min_by(F.struct("changed_at", "customer_status"),
                             F.struct("changed_at", "change_id")).alias("__first")))
     cohort = firsts.where(F.col("__first.customer_status") == "Joined").select(
-        "customer_id", F.date_trunc("week", "__first.changed_at").alias("cohort_week"))
+        "customer_id", utc_week_start("__first.changed_at").alias("cohort_week"))
 
     lost = spans.where((F.col("op") == "delete") | (F.col("customer_status") == "Churned"))
-    enter = lost.select("customer_id", (F.date_trunc("week", "changed_at") + week).alias("week_start"),
+    enter = lost.select("customer_id", utc_week_start("changed_at", weeks_later=1).alias("week_start"),
                         F.lit(1).alias("delta"))
     leave = lost.where(F.col("next_changed_at").isNotNull()).select(
-        "customer_id", (F.date_trunc("week", "next_changed_at") + week).alias("week_start"),
+        "customer_id", utc_week_start("next_changed_at", weeks_later=1).alias("week_start"),
         F.lit(-1).alias("delta"))
     per_customer = (enter.unionByName(leave).groupBy("customer_id", "week_start")
                     .agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0))
@@ -261,7 +273,7 @@ def cohort_retention_by_join_week(changes: DataFrame) -> DataFrame:
                   .groupBy("cohort_week", F.greatest("week_start", first_boundary).alias("week_start"))
                   .agg(F.sum("delta").alias("delta")))
 
-    last_boundary = spans.agg((F.date_trunc("week", F.max("changed_at")) + week).alias("__last"))
+    last_boundary = spans.agg(utc_week_start(F.max("changed_at"), weeks_later=1).alias("__last"))
     sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_customers"))
     # One row per cohort week and boundary; the one-row bound is broadcast.
     grid = sizes.crossJoin(F.broadcast(last_boundary)).select(
@@ -284,8 +296,9 @@ def status_dwell_time(changes: DataFrame) -> DataFrame:
     upsert or delete) count.  ``avg_days`` is exact from summed microseconds;
     ``max_days`` is in whole days.
     """
-    closed = subscriber_history(changes).where(F.col("valid_to").isNotNull())
-    span = (micros("valid_to") - micros("valid_from")).cast(T.DecimalType(38, 0))
+    states = with_neighbour(distinct_changes(changes, ["customer_status", "contract"]), ["changed_at"], direction="next")
+    closed = states.where((F.col("op") == "upsert") & F.col("next_changed_at").isNotNull())
+    span = (micros("next_changed_at") - micros("changed_at")).cast(T.DecimalType(38, 0))
     per_cell = closed.groupBy("customer_status", "contract").agg(
         F.count(F.lit(1)).alias("stays"),
         F.count_distinct("customer_id").alias("customers"),

@@ -25,6 +25,7 @@ from churnlens.plans.models import churn_models as models
 from churnlens.session import scratch_path
 from churnlens.streaming import jobs as streams
 from churnlens.sources import read_changes, read_reasons, read_subscribers, table_path
+from churnlens.sources.sinks import write_table
 
 _READERS = {
     "subscribers": read_subscribers,
@@ -98,9 +99,7 @@ offer_uplift_by_contract = on_folder(insight.offer_uplift_by_contract)
 conflicting_customer_records = on_folder(checks.conflicting_customer_records)
 value_range_audit = on_folder(checks.value_range_audit)
 city_spelling_variants = on_folder(checks.city_spelling_variants)
-subscriber_quality_gate = on_folder(checks.subscriber_quality_gate)
 reason_dictionary_check = on_folder(checks.reason_dictionary_check, "subscribers", "churn_reasons")
-churner_reason_codes = on_folder(checks.churner_reason_codes, "subscribers", "churn_reasons")
 
 # -- change feed reports ---------------------------------------------------------
 feed_quarantine_summary = on_folder(feed.feed_quarantine_summary, "subscriber_changes")
@@ -135,6 +134,21 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return _READERS[table](spark, table_path(folder, table))
 
 
+def _stored(df: DataFrame, location: str) -> DataFrame:
+    return df.sparkSession.read.parquet(write_table(df, location))
+
+
+def subscriber_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Store passing and failing snapshot rows apart and report the failures."""
+    return checks.subscriber_quality_gate(_read(spark, folder, "subscribers"), scratch_path(spark, "quality-gate"))
+
+
+def churner_reason_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every churned row with its reason code and category check."""
+    return _stored(checks.churner_reason_codes(_read(spark, folder, "subscribers"), _read(spark, folder, "churn_reasons")),
+                   scratch_path(spark, "churner-reason-codes"))
+
+
 def subscriber_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the snapshot with its declared schema and store the conformed table."""
     return jobs.load_subscribers(_read(spark, folder, "subscribers"),
@@ -179,7 +193,13 @@ approx_customer_count = on_folder(estimates.approx_customer_count)
 approx_customers_per_city = on_folder(estimates.approx_customers_per_city)
 monthly_charge_quantiles_by_status = on_folder(estimates.monthly_charge_quantiles_by_status)
 city_heavy_hitters = on_folder(estimates.city_heavy_hitters)
-stratified_sample_by_status = on_folder(estimates.stratified_sample_by_status)
+
+
+def stratified_sample_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the one-percent sample and store it as a table."""
+    return _stored(estimates.stratified_sample_by_status(_read(spark, folder, "subscribers")),
+                   scratch_path(spark, "stratified-sample"))
+
 
 # -- streaming jobs, run to the end of the stored feed -------------------------------
 

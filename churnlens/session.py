@@ -39,13 +39,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     files outlive any single executor.  The setting is read from the session;
     it must be configured (for example in ``spark-defaults.conf``).
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or current
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
-    spark.sparkContext.setCheckpointDir(root)
+    if not current:
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 

@@ -16,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from churnlens.functions.utc import utc_day
 from churnlens.operators.changes import apply_winners, distinct_changes, split_feed, winner_rank
 from churnlens.schema import CHANGE_COLUMNS, CHANGE_SCHEMA, SUBSCRIBER_COLUMNS
 from churnlens.streaming import versions
 from churnlens.streaming.source import change_stream
 from churnlens.streaming.state import advance_latest
 
+# Consecutive change_ids kept in one folder of a deduplicated table.
+CHANGES_PER_RANGE = 10_000_000
+
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -41,8 +45,8 @@ def change_dedup_stream(spark: SparkSession, feed: str, out: str, checkpoint: st
 
     A micro-batch keeps the earliest delivery per change_id, then drops
     change_ids already written by earlier batches.  The clean table is
-    partitioned by event day and redeliveries share their event day, so that
-    check reads only the days the batch touches.  With ``with_winners`` each
+    partitioned by ranges of change_id, so that check reads only the ranges the
+    batch touches, and finds a copy whatever event day it carries.  With ``with_winners`` each
     batch also writes its latest new change per customer to ``out/winners``,
     found with a map-side combining aggregate, so a customer with a huge
     share of the feed still adds one row per batch.
@@ -54,13 +58,9 @@ def change_dedup_stream(spark: SparkSession, feed: str, out: str, checkpoint: st
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         usable, quarantined = split_feed(batch)
         quarantined.write.mode("overwrite").parquet(os.path.join(quarantine_root, f"batch_id={batch_id}"))
-        fresh = distinct_changes(usable).withColumn("changed_day", F.to_date("changed_at"))
-        days = [r.changed_day for r in fresh.select("changed_day").distinct().collect()]
-        earlier = _earlier_changes(spark, changes_root, batch_id, days)
-        if earlier is not None:
-            fresh = fresh.join(earlier, "change_id", "left_anti")
+        fresh = _without_earlier(spark, distinct_changes(usable), changes_root, batch_id)
         written = os.path.join(changes_root, f"batch_id={batch_id}")
-        fresh.select(*CHANGE_COLUMNS, "changed_day").write.mode("overwrite").partitionBy("changed_day").parquet(written)
+        fresh.select(*CHANGE_COLUMNS, "id_range").write.mode("overwrite").partitionBy("id_range").parquet(written)
         if with_winners:
             rest = [c for c in CHANGE_COLUMNS if c != "customer_id"]
             winners = (spark.read.parquet(written).groupBy("customer_id")
@@ -73,15 +73,18 @@ def change_dedup_stream(spark: SparkSession, feed: str, out: str, checkpoint: st
     return _run(writer, checkpoint, available_now)
 
 
-def _earlier_changes(spark: SparkSession, root: str, batch_id: int, days) -> DataFrame | None:
-    if not days:
-        return None
+def _without_earlier(spark: SparkSession, fresh: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """``fresh`` with its ``id_range``, without changes that an earlier batch has written below ``root``."""
+    fresh = fresh.withColumn("id_range", F.floor(F.col("change_id") / CHANGES_PER_RANGE))
+    ranges = [r.id_range for r in fresh.select("id_range").distinct().collect()]
     try:
         table = spark.read.parquet(root)
     except AnalysisException:
-        return None
-    return (table.where((F.col("batch_id") < batch_id) & F.col("changed_day").isin(days))
-            .select("change_id"))
+        return fresh
+    if not ranges or "change_id" not in table.columns:
+        return fresh
+    earlier = table.where((F.col("batch_id") < batch_id) & F.col("id_range").isin(ranges))
+    return fresh.join(earlier.select("change_id"), "change_id", "left_anti")
 
 
 def read_deduplicated(spark: SparkSession, out: str) -> DataFrame:
@@ -168,9 +171,8 @@ def daily_change_counts_stream(spark: SparkSession, feed: str, out: str, checkpo
     """Count distinct changes and customers per (event day, op) into ``out/counts``.
 
     A micro-batch keeps the earliest delivery of each usable change, drops
-    changes an earlier batch already kept (``out/changes``, partitioned by
-    event day, read only for the days the batch touches) and recounts just
-    those days.  A change arriving weeks late still counts in its own day,
+    changes an earlier batch already kept (``out/changes``, partitioned by range
+    of change_id and by event day) and recounts just the days that gained some.  A change arriving weeks late still counts in its own day,
     however late, and each change is counted once whatever order its
     deliveries arrive in.  Counts are committed as one version per batch.
     """
@@ -179,16 +181,15 @@ def daily_change_counts_stream(spark: SparkSession, feed: str, out: str, checkpo
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         usable, _ = split_feed(batch)
-        fresh = distinct_changes(usable).select(
-            "change_id", "op", "customer_id", F.to_date("changed_at").alias("changed_day"))
-        days = [r.changed_day for r in fresh.select("changed_day").distinct().collect()]
+        fresh = distinct_changes(usable, []).select(
+            "change_id", "op", "customer_id", utc_day("changed_at").alias("changed_day"))
+        written = os.path.join(changes_root, f"batch_id={batch_id}")
+        (_without_earlier(spark, fresh, changes_root, batch_id)
+         .write.mode("overwrite").partitionBy("id_range", "changed_day").parquet(written))
+        added = spark.read.schema("change_id bigint, changed_day date").parquet(written)
+        days = [r.changed_day for r in added.select("changed_day").distinct().collect()]
         if not days:
             return
-        earlier = _earlier_changes(spark, changes_root, batch_id, days)
-        if earlier is not None:
-            fresh = fresh.join(earlier, "change_id", "left_anti")
-        (fresh.write.mode("overwrite").partitionBy("changed_day")
-         .parquet(os.path.join(changes_root, f"batch_id={batch_id}")))
         kept = (spark.read.parquet(changes_root)
                 .where((F.col("batch_id") <= batch_id) & F.col("changed_day").isin(days)))
         counts = kept.groupBy(F.col("changed_day").alias("day"), "op").agg(

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from churnlens.operators.estimates import heavy_hitters
 from churnlens.plans.estimates import reports as est
 from churnlens.schema import SUBSCRIBER_COLUMNS
 from churnlens.sources import read_subscribers, table_path
@@ -25,8 +25,9 @@ def test_approx_customer_count_within_five_percent(spark):
     assert est.approx_customer_count(df.limit(0)).first().approx_customers == 0
 
 
-def test_approx_customers_per_city_within_five_percent(spark):
-    df = _subscribers(spark)
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_approx_customers_per_city_within_five_percent(spark, scale):
+    df = _subscribers(spark, scale)
     exact = {r.city: (r.n, r.rows) for r in df.groupBy("city").agg(
         F.count_distinct("customer_id").alias("n"), F.count(F.lit(1)).alias("rows")).collect()}
     got = {r.city: (r.approx_customers, r.rows) for r in est.approx_customers_per_city(df).collect()}
@@ -53,25 +54,9 @@ def test_quantiles_have_ranks_within_one_percent(spark):
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
 
 
-def test_heavy_hitters_meet_their_bounds_with_sampling(spark):
-    df = _subscribers(spark, "sf0.1")
-    total = df.count()
-    exact = {r.city: r.n for r in df.where(F.col("city").isNotNull()).groupBy("city")
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
-    # Looser bounds here so that the sample is a fifth of the table.
-    got = {r.city: r.approx_rows for r in heavy_hitters(
-        df, "city", report_share=0.02, floor_share=0.01, abs_error=0.01).collect()}
-    for city, n in exact.items():
-        if n >= 0.02 * total:
-            assert city in got
-        if n < 0.01 * total:
-            assert city not in got
-    for city, approx in got.items():
-        assert abs(approx - exact[city]) <= 0.01 * total
-
-
-def test_city_heavy_hitters_default_bounds(spark):
-    df = _subscribers(spark, "sf0.01")
+@pytest.mark.parametrize("scale", ["odd", "sf0.01", "sf0.1"])
+def test_city_heavy_hitters_meet_their_bounds(spark, scale):
+    df = _subscribers(spark, scale)
     total = df.count()
     exact = {r.city: r.n for r in df.where(F.col("city").isNotNull()).groupBy("city")
              .agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -92,14 +92,14 @@ def test_as_of_and_known_at_limit_the_changes(small_feed):
     assert winners == {"A": 1, "D": 5}
 
 
-@pytest.mark.parametrize("bucket", ["minute", "hour", "day", "week"])
-def test_previous_and_next_match_direct_ordering(spark, bucket):
+@pytest.mark.parametrize("seconds", [60, 3_600, 86_400, 604_800])
+def test_previous_and_next_match_direct_ordering(spark, seconds):
     feed = read_changes(spark, table_path(data_folder("odd"), "subscriber_changes"))
     changes = distinct_changes(feed)
     got_prev = {r.change_id: (r.prev_exists, r.prev_customer_status, r.prev_change_id) for r in
-                with_neighbour(changes, ["customer_status", "change_id"], bucket=bucket).collect()}
+                with_neighbour(changes, ["customer_status", "change_id"], slice_seconds=seconds).collect()}
     got_next = {r.change_id: r.next_changed_at for r in
-                with_neighbour(changes, ["changed_at"], direction="next", bucket=bucket).collect()}
+                with_neighbour(changes, ["changed_at"], direction="next", slice_seconds=seconds).collect()}
     pdf = changes.select("change_id", "customer_id", "changed_at", "customer_status").toPandas()
     pdf = pdf.sort_values(["customer_id", "changed_at", "change_id"])
     for _, group in pdf.groupby("customer_id"):
