@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.storage import text_of
+from churnlens.llm.storage import bounded_sample, text_of
 
 #: Bytes in a window.
 WINDOW = 128
@@ -147,8 +147,9 @@ def fit_language_id(labelled: DataFrame, text_col: str = "text", lang_col: str =
         return texts.map(choose)
 
     usable = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    slim = usable.select(F.xxhash64(text_col).alias("order"), F.col(lang_col).alias("lang"), some_windows(text_col).alias("windows"))
-    rows = slim.orderBy("order", "lang").limit(MAX_LABELLED).collect()
+    slim = usable.select(F.xxhash64(text_col).alias("text_hash"), F.col(lang_col).alias("lang"),
+                         some_windows(text_col).alias("windows"))
+    rows = bounded_sample(slim, MAX_LABELLED, "text_hash", "lang").collect()
     if not rows:
         return None
     languages = sorted({r["lang"] for r in rows})

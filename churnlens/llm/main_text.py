@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.storage import text_of
+from churnlens.llm.storage import bounded_sample, text_of
 
 #: Pages used for training, at most; a hash of the page chooses them.
 MAX_PAGES = 2_000
@@ -200,8 +200,7 @@ def fit_main_text(pages: DataFrame, html_col: str = "html") -> BoostedTrees | No
         for batch in batches:
             yield pd.DataFrame({"features": [node_features(PageNodes(html).nodes).tobytes() for html in batch["html"]]})
 
-    sample = (pages.select(text_of(html_col).alias("html")).withColumn("order", F.xxhash64("html"))
-              .orderBy("order").limit(MAX_PAGES).select("html"))
+    sample = bounded_sample(pages.select(text_of(html_col).alias("html")), MAX_PAGES, "html")
     rows = [np.frombuffer(r["features"]) for r in sample.mapInPandas(describe, "features binary").collect()]
     if not rows:
         return None

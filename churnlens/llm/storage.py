@@ -37,3 +37,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def text_of(column: str) -> F.Column:
     """A text column in which NULL reads as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def bounded_sample(df: DataFrame, rows: int, *key: str) -> DataFrame:
+    """At most ``rows`` rows, chosen by a hash of ``key`` and so the same in every run.
+
+    On a large table only about twice as many rows are looked at once the hash is
+    known, so what all tasks together hand on is bounded, not only the result.
+    """
+    share = min(1.0, (2 * rows + 1_000) / max(1, df.count()))
+    order = F.pmod(F.xxhash64(*key), F.lit(1 << 40))
+    return df.where(order < int(share * (1 << 40))).orderBy(order, *key).limit(rows)

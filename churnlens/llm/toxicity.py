@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.storage import stored, text_of
+from churnlens.llm.storage import bounded_sample, stored, text_of
 
 #: Labelled documents used for learning, at most; a hash of the identifier chooses them.
 MAX_LABELLED = 12_000
@@ -119,9 +119,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
             return [int(v) for v in (hashes[:, None] * odd).min(axis=0).view(np.int64)]
         return texts.map(smallest)
 
-    chosen = (labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-              .groupBy(F.col(id_col).alias("doc_id")).agg(F.max(label_col).cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
+    usable = (labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
+              .groupBy(F.col(id_col).alias("doc_id")).agg(F.max(label_col).cast("int").alias("toxic")))
+    chosen = bounded_sample(usable, MAX_LABELLED, "doc_id")
     texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text")).join(F.broadcast(chosen), "doc_id")
     signed = stored(texts.withColumn("signature", signature("text")), "toxicity-sample")
     bands = signed.select("doc_id", F.posexplode("signature").alias("band", "value"))

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.storage import stored
+from churnlens.llm.storage import bounded_sample, stored
 
 #: Vectors in a block of candidates and of queries, about.
 CANDIDATE_BLOCK, QUERY_BLOCK = 8_192, 1_024
@@ -40,7 +40,7 @@ def quantised(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> D
 
 def choose_pivots(rows: DataFrame, width: int) -> np.ndarray:
     """Pivots picked from a bounded sample, each the farthest from those before it."""
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).select("v").collect()
+    sample = bounded_sample(rows, PIVOT_SAMPLE, "vec_id").select("v").collect()
     points = matrix([r["v"] for r in sample], width)
     chosen, nearest = [0], np.linalg.norm(points - points[0], axis=1)
     while len(chosen) < min(PIVOTS, len(points)):
