@@ -67,10 +67,11 @@ def cycle_slots(parts: DataFrame) -> DataFrame:
 
 def with_schedule(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                   weights: dict[str, float] | None = None, flatten: float = 0.5,
-                  block_chars: int = BLOCK_CHARS, cycle_blocks: int = CYCLE_BLOCKS) -> DataFrame:
-    """Every input row with its place in the mixed order, as a struct column ``mix``.
+                  block_chars: int = BLOCK_CHARS, cycle_blocks: int = CYCLE_BLOCKS,
+                  carry: tuple[str, ...] = ("*",)) -> DataFrame:
+    """Every input row, its ``carry`` columns only if named, with its place in the mixed order, as a struct column ``__mix``.
 
-    ``mix`` holds ``slot``, ``place``, ``block``, ``source`` and ``weight``, the
+    ``__mix`` holds ``slot``, ``place``, ``block``, ``source`` and ``weight``, the
     source's share of a cycle; reading rows by ``slot`` and then ``place`` gives the mixed corpus.  Within
     a source, documents come in a pseudo-random order fixed by identifier and
     text.  A document belongs to the block in which it starts.
@@ -84,7 +85,7 @@ def with_schedule(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     text = text_of(text_col)
     shuffle = F.xxhash64(F.col(id_col), text)
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
+    rows = docs.select(F.struct(*carry).alias("row"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
                        F.length(text).cast("long").alias("size"), shuffle.alias("shuffle"))
     # A source is summed in cells of bounded size, so one that holds a third of all rows is spread out.
     cells = max(1, docs.count() // CELL_ROWS)
@@ -108,7 +109,7 @@ def with_schedule(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
              .join(F.broadcast(slots.select("source", "nth", "slot")), ["source", "nth"]))
     slot = F.floor(F.col("block") / F.col("parts")) * F.col("total") + F.col("slot")
     return mixed.select("row.*", F.struct(slot.alias("slot"), "place", "block", "source",
-                                           (F.col("parts") / F.col("total")).alias("weight")).alias("mix"))
+                                           (F.col("parts") / F.col("total")).alias("weight")).alias("__mix"))
 
 
 def mixing_order(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -119,12 +120,12 @@ def mixing_order(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     text = text_of(text_col)
     slim = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.col(source_col).alias("source"))
-    return (with_schedule(slim, "doc_id", "text", "source", **options)
-            .select("doc_id", "mix.source", "mix.weight", "mix.block", "mix.slot", "mix.place"))
+    return (with_schedule(slim, "doc_id", "text", "source", carry=("doc_id",), **options)
+            .select("doc_id", "__mix.source", "__mix.weight", "__mix.block", "__mix.slot", "__mix.place"))
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
           **options) -> DataFrame:
     """All input rows and columns, sorted into the mixed order; writing them keeps it."""
     return (with_schedule(docs, id_col, text_col, source_col, **options)
-            .orderBy("mix.slot", "mix.place").drop("mix"))
+            .orderBy("__mix.slot", "__mix.place").drop("__mix"))
