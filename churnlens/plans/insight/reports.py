@@ -234,3 +234,36 @@ REPORTS = {
     "churn_rate_by_tenure_band": churn_rate_by_tenure_band,
     "offer_uplift_by_contract": offer_uplift_by_contract,
 }
+
+
+def churn_driver_ranking(subscribers: DataFrame) -> DataFrame:
+    """Customer attributes by how strongly each is associated with churn.
+
+    Compares stayed and churned rows per attribute value with what independence
+    would give (chi-square).  ``strength`` takes off what chance alone adds for
+    attributes with many values, so a long city list does not win by its length.
+    """
+    known = subscribers.where(F.col("customer_status").isin(STAYED, CHURNED))
+    attributes = [*BREAKDOWN_DIMENSIONS, ("payment_method", lambda: F.col("payment_method")), ("city", lambda: F.col("city"))]
+    pairs = F.array(*[F.struct(F.lit(name).alias("attribute"), value().cast("string").alias("value"))
+                      for name, value in attributes])
+    counts = known.select("customer_status", F.inline(pairs)).groupBy("attribute", "value").agg(
+        count_where(is_status(STAYED)).alias("stayed"), count_where(is_status(CHURNED)).alias("churned"))
+    # One row per attribute value is left, so the window is small.
+    whole = Window.partitionBy("attribute")
+    totals = counts.withColumns({"all_stayed": F.sum("stayed").over(whole), "all_churned": F.sum("churned").over(whole)})
+    rows = F.col("all_stayed") + F.col("all_churned")
+
+    def excess(observed: str, total: str):
+        expected = (F.col("stayed") + F.col("churned")) * F.col(total) / rows
+        return F.when(F.col(total) > 0, F.pow(F.col(observed) - expected, F.lit(2)) / expected).otherwise(0.0)
+
+    per_attribute = totals.groupBy("attribute").agg(
+        F.count(F.lit(1)).alias("distinct_values"), F.max(rows).alias("__rows"),
+        F.min(F.least("all_stayed", "all_churned")).alias("__fewer"),
+        F.sum(excess("stayed", "all_stayed") + excess("churned", "all_churned")).alias("__chi"))
+    chi = F.when((F.col("distinct_values") > 1) & (F.col("__fewer") > 0), F.col("__chi")).otherwise(0.0)
+    beyond_chance = F.greatest(chi - F.col("distinct_values") + 1, F.lit(0.0))
+    return per_attribute.select("attribute", "distinct_values", chi.alias("chi_square"),
+                                F.sqrt(beyond_chance / F.col("__rows")).alias("strength")) \
+        .orderBy(F.desc("strength"), "attribute")

@@ -94,6 +94,7 @@ high_value_churners = on_folder(insight.high_value_churners)
 churn_rate_by_referral_count = on_folder(insight.churn_rate_by_referral_count)
 churn_rate_by_tenure_band = on_folder(insight.churn_rate_by_tenure_band)
 offer_uplift_by_contract = on_folder(insight.offer_uplift_by_contract)
+churn_driver_ranking = on_folder(insight.churn_driver_ranking)
 
 # -- audits ----------------------------------------------------------------------
 conflicting_customer_records = on_folder(checks.conflicting_customer_records)
