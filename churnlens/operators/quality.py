@@ -50,10 +50,14 @@ def conflicting_records(df: DataFrame, key: str, columns: Sequence[str]) -> Data
             .where(F.col("versions") >= 2))
 
 
+def trim_text(value: Column | str) -> Column:
+    """Text without its leading and trailing white space."""
+    return F.regexp_replace(value, _EDGE_SPACE, "")
+
+
 def fold_text(value: Column | str) -> Column:
     """Lower-case text without its leading and trailing white space."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.lower(F.regexp_replace(v, _EDGE_SPACE, ""))
+    return F.lower(trim_text(value))
 
 
 def spelling_variants(df: DataFrame, column: str, folded_name: str) -> DataFrame:

@@ -14,13 +14,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.plans.audit import checks
+from churnlens.plans.audit import checks, cleaning
 from churnlens.plans.batch import report_set
 from churnlens.plans.churn import reports
 from churnlens.plans.estimates import reports as estimates
-from churnlens.plans.feed import jobs, merges
+from churnlens.plans.feed import attributes, jobs, merges
 from churnlens.plans.feed import reports as feed
 from churnlens.plans.insight import reports as insight
+from churnlens.plans.insight import retention
 from churnlens.plans.models import churn_models as models
 from churnlens.session import scratch_path
 from churnlens.streaming import jobs as streams
@@ -95,6 +96,9 @@ churn_rate_by_referral_count = on_folder(insight.churn_rate_by_referral_count)
 churn_rate_by_tenure_band = on_folder(insight.churn_rate_by_tenure_band)
 offer_uplift_by_contract = on_folder(insight.offer_uplift_by_contract)
 churn_driver_ranking = on_folder(insight.churn_driver_ranking)
+churn_hotspots = on_folder(retention.churn_hotspots)
+next_best_offer = on_folder(retention.next_best_offer)
+expected_revenue_next_year = on_folder(retention.expected_revenue_next_year)
 
 # -- audits ----------------------------------------------------------------------
 conflicting_customer_records = on_folder(checks.conflicting_customer_records)
@@ -117,6 +121,7 @@ cohort_retention_by_join_week = on_folder(feed.cohort_retention_by_join_week, "s
 status_dwell_time = on_folder(feed.status_dwell_time, "subscriber_changes")
 churn_by_source_system = on_folder(feed.churn_by_source_system, "subscriber_changes")
 win_back_customers = on_folder(feed.win_back_customers, "subscriber_changes")
+conflicting_source_updates = on_folder(attributes.conflicting_source_updates, "subscriber_changes")
 
 # -- merges and stored tables ------------------------------------------------------
 # Restatement point used by the registered snapshot_as_of query: mid-quarter,
@@ -150,6 +155,18 @@ def churner_reason_codes(spark: SparkSession, folder: str) -> DataFrame:
                    scratch_path(spark, "churner-reason-codes"))
 
 
+def cleaned_subscribers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one repaired row per customer, and all other snapshot rows apart; the clean table."""
+    return cleaning.cleaned_subscribers(_read(spark, folder, "subscribers"), _read(spark, folder, "churn_reasons"),
+                                        scratch_path(spark, "cleaned-subscribers"))
+
+
+def attribute_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every attribute that a change altered, with its old and new value."""
+    return _stored(attributes.attribute_change_log(_read(spark, folder, "subscribers"), _read(spark, folder, "subscriber_changes")),
+                   scratch_path(spark, "attribute-change-log"))
+
+
 def subscriber_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the snapshot with its declared schema and store the conformed table."""
     return jobs.load_subscribers(_read(spark, folder, "subscribers"),
@@ -238,6 +255,14 @@ def subscriber_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     streams.subscriber_stream_upsert(spark, snapshot, table_path(folder, "subscriber_changes"), out, checkpoint)
     return streams.read_maintained_table(spark, snapshot, out)
 
+
+def high_risk_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into alerts on customers who have newly become high risk; the alerts at the end."""
+    out, checkpoint = _stream_folders(spark, "high-risk-alert-stream")
+    streams.high_risk_alert_stream(spark, _read(spark, folder, "subscribers"), table_path(folder, "subscriber_changes"),
+                                   out, checkpoint)
+    return streams.read_alerts(spark, out)
+
 # -- models and the report set --------------------------------------------------------
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.functions.utc import utc_day
 from churnlens.operators.changes import apply_winners, distinct_changes, split_feed, winner_rank
+from churnlens.plans.churn.reports import STAYED, score_rows
 from churnlens.schema import CHANGE_COLUMNS, CHANGE_SCHEMA, SUBSCRIBER_COLUMNS
 from churnlens.streaming import versions
 from churnlens.streaming.source import change_stream
@@ -242,3 +243,53 @@ def subscriber_stream_upsert(spark: SparkSession, snapshot: DataFrame, feed: str
 def read_maintained_table(spark: SparkSession, snapshot: DataFrame, out: str) -> DataFrame:
     latest = versions.read_latest(spark, os.path.join(out, "table"))
     return snapshot.select(*SUBSCRIBER_COLUMNS) if latest is None else latest.select(*SUBSCRIBER_COLUMNS)
+
+
+# -- alerts on high-risk customers ----------------------------------------------------
+
+ALERT_SCHEMA = ("customer_id string, change_id bigint, changed_at timestamp, churn_risk_score int, "
+                "monthly_charge decimal(12,2)")
+
+
+def high_risk_alert_stream(spark: SparkSession, snapshot: DataFrame, feed: str, out: str, checkpoint: str, *,
+                           high_risk_score: int = 7, files_per_trigger: int | None = 1,
+                           available_now: bool = True) -> list[StreamingQuery]:
+    """Maintain alerts on active customers who have newly become high risk in ``out/alerts``.
+
+    A customer is alerted on while their latest change leaves them high risk,
+    unless the snapshot already had them so.  A batch replaces the alerts of
+    the customers it moves forward and commits the table as one version, so a
+    stop and restart neither loses nor repeats any.
+    """
+    alerts_root = os.path.join(out, "alerts")
+    clean_query, clean = clean_change_stream(spark, feed, out, checkpoint, files_per_trigger=files_per_trigger,
+                                             available_now=available_now)
+
+    def high_risk(states: DataFrame) -> DataFrame:
+        return score_rows(states.where(F.col("customer_status") == STAYED)).where(F.col("churn_risk_score") >= high_risk_score)
+
+    known = high_risk(snapshot.where(F.col("customer_id").isNotNull())).select("customer_id")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Both uses below read the stored rows, so that the state is advanced once.
+        moved = versions.version_path(os.path.join(out, "moved"), batch_id)
+        batch.write.mode("overwrite").parquet(moved)
+        batch = spark.read.schema(batch.schema).parquet(moved)
+        alerts = (high_risk(batch.where(F.col("op") == "upsert")).join(known, "customer_id", "left_anti")
+                  .select("customer_id", "change_id", F.timestamp_micros("t").alias("changed_at"), "churn_risk_score",
+                          F.col("monthly_charge").cast("decimal(12,2)").alias("monthly_charge")))
+        previous = versions.last_committed(spark, alerts_root, before=batch_id)
+        if previous is not None:
+            standing = versions.read_version(spark, alerts_root, previous)
+            alerts = standing.join(batch.select("customer_id"), "customer_id", "left_anti").unionByName(alerts)
+        versions.write_version(alerts, alerts_root, batch_id)
+
+    alert_query = _run(advance_latest(clean).writeStream.foreachBatch(write_batch), os.path.join(checkpoint, "alerts"),
+                       available_now)
+    return [clean_query, alert_query]
+
+
+def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The alerts that stand after the last committed batch."""
+    alerts = versions.read_latest(spark, os.path.join(out, "alerts"))
+    return spark.createDataFrame([], ALERT_SCHEMA) if alerts is None else alerts
