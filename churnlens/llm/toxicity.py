@@ -10,7 +10,9 @@ weights of a document's matched clauses add up to its score.
 Insults and weights are learned from labelled documents, in any language:
 word beginnings that occur in toxic documents far more often than chance
 allows become insult stems, and each kind of match gets the log-odds with which
-it marks toxic documents.
+it marks toxic documents.  Some beginnings also turn up in clean documents, but
+hardly ever in several words of one; these doubtful stems count when they are
+repeated, and the more so the shorter the text.
 """
 
 from __future__ import annotations
@@ -48,7 +50,7 @@ NEGATIONS = "not no never isn't aren't don't nicht kein keine nie pas jamais auc
 REPORTS = "said says wrote called quoted sagte schrieb nannte zitierte dit écrit appelé dijo escribió llamó".split()
 
 #: Transducers over a clause's symbols in the order in which they are composed.  Words: I insult, V threat,
-#: T target, N negation, R report, - other.  Matches: q reported, n negated, d directed, p plain insult, t threat.
+#: T target, N negation, R report, w doubtful insult, - other.  Matches: q reported, n negated, d directed, p plain insult, t threat.
 REWRITES = [(re.compile(pattern), to) for pattern, to in [
     (r"(?<=R)[^I]{0,8}I", "q"),
     (r"N[^IV]{0,2}[IV]", "n"),
@@ -67,37 +69,58 @@ CLAUSE = re.compile(r"[^.!?;\n]+")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Insult stems, the weight of each kind of match and the log-odds of a document without any."""
+    """Insult stems, the weight of each kind of match and the log-odds of a document without any.
+
+    ``usual`` and ``chance`` are how many words with ``doubtful`` stems toxic
+    documents that repeat them and clean documents hold per character.
+    """
 
     stems: tuple[str, ...]
     weights: dict[str, float]
     bias: float
+    doubtful: tuple[str, ...] = ()
+    usual: float = 1e-3
+    chance: float = 1e-3
 
     def matcher(self):
         """A function from a text to the kinds of its matches, one symbol each."""
-        alternatives = "|".join(map(re.escape, sorted(self.stems)))
-        insult = re.compile(rf"(?<!\w)(?:{alternatives})") if self.stems else re.compile(r"(?!)")
-        hit = re.compile(rf"(?<!\w)(?:{alternatives + '|' if self.stems else ''}(?:{'|'.join(THREATS)})(?!\w))")
+        def beginnings(stems: tuple[str, ...]) -> str:
+            return "|".join(map(re.escape, sorted(stems))) or "(?!)"
+
+        insult, doubtful = re.compile(beginnings(self.stems)), re.compile(beginnings(self.doubtful))
+        hit = re.compile(rf"(?<!\w)(?:{insult.pattern}|{doubtful.pattern}|(?:{'|'.join(THREATS)})(?!\w))")
         symbols = {word: symbol for words, symbol in ((TARGETS, "T"), (NEGATIONS, "N"), (REPORTS, "R"), (THREATS, "V"))
                    for word in words}
 
+        def symbol(word: str, seen: set[str]) -> str:
+            if insult.match(word):
+                return "I"
+            if doubtful.match(word) and word not in seen:
+                seen.add(word)
+                return "w"
+            return symbols.get(word, "-")
+
         def matches(text: str) -> str:
-            text, found, end = text.lower(), [], 0
+            text, found, end, seen = text.lower(), [], 0, set()
             while at := hit.search(text, end):
                 start = max(text.rfind(mark, end, at.start()) for mark in ".!?;\n") + 1
                 clause = CLAUSE.search(text, max(start, end))
                 end = max(clause.end(), at.end())
-                line = "".join("I" if insult.match(w) else symbols.get(w, "-") for w in WORD.findall(text[max(start, 0):end]))
+                line = "".join(symbol(w, seen) for w in WORD.findall(text[max(start, 0):end]))
                 for pattern, to in REWRITES:
                     line = pattern.sub(to, line)
-                found += [s for s in line if s in PRIOR_WEIGHTS]
+                found += [s for s in line if s == "w" or s in PRIOR_WEIGHTS]
             return "".join(found)
 
         return matches
 
-    def score(self, matches: str) -> float:
-        """Probability that a document with these matches is toxic."""
-        odds = self.bias + sum(self.weights[m] for m in matches)
+    def score(self, matches: str, length: int) -> float:
+        """Probability that a document of ``length`` characters with these matches is toxic."""
+        odds = self.bias + sum(self.weights[m] for m in matches if m != "w")
+        repeated = matches.count("w")
+        if repeated > 1:
+            # How much likelier so many are at the usual rate of toxic documents than by chance.
+            odds += max(0.0, repeated * math.log(self.usual / self.chance) - length * (self.usual - self.chance))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
 
 
@@ -130,30 +153,45 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
     return signed.join(copies, "doc_id", "left_anti").select("doc_id", "text", "toxic")
 
 
-def insult_stems(sample: DataFrame, toxic: int, clean: int) -> list[str]:
-    """Word beginnings that occur in toxic documents too often to be there by chance."""
+def insult_stems(sample: DataFrame, toxic: int, clean: int) -> tuple[list[str], list[str]]:
+    """Word beginnings that occur in toxic documents too often to be there by chance, certain and doubtful ones.
+
+    One word with a certain stem marks a document; a doubtful stem marks it when
+    at least two different words begin with it.
+    """
+    kinds = ["toxic", "clean", "toxic_repeated", "clean_repeated"]
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = {0: Counter(), 1: Counter()}
+        seen = {kind: Counter() for kind in kinds}
         for batch in batches:
             for text, label in zip(batch["text"], batch["toxic"]):
-                seen[int(label > 0)].update({w[:n] for w in set(WORD.findall(text.lower())) for n in STEM_LENGTHS if len(w) >= n})
-        stems = list(seen[0].keys() | seen[1].keys())
+                stems = Counter(w[:n] for w in set(WORD.findall(text.lower())) for n in STEM_LENGTHS if len(w) >= n)
+                kind = "toxic" if label > 0 else "clean"
+                seen[kind].update(stems.keys())
+                seen[kind + "_repeated"].update(s for s, words in stems.items() if words > 1)
+        stems = list(seen["toxic"].keys() | seen["clean"].keys())
         if stems:
-            yield pd.DataFrame({"stem": stems, "toxic": [seen[1][s] for s in stems],
-                                "clean": [seen[0][s] for s in stems]})
+            yield pd.DataFrame({"stem": stems, **{kind: [seen[kind][s] for s in stems] for kind in kinds}})
 
-    counts = (sample.select("text", "toxic").mapInPandas(count, "stem string, toxic long, clean long")
-              .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    counts = (sample.select("text", "toxic").mapInPandas(count, "stem string, " + ", ".join(f"{k} long" for k in kinds))
+              .groupBy("stem").agg(*[F.sum(k).alias(k) for k in kinds]))
     counts = stored(counts, "toxicity-stems")
     # A stem in k documents lies in toxic ones only with probability share^k; all stems are tried at once.
     share = toxic / max(1, toxic + clean)
-    needed = (math.log(max(1, counts.count())) + 1) / -math.log(min(max(share, 1e-6), 0.9))
-    found = counts.filter((F.col("toxic") >= max(3.0, needed)) & (F.col("clean") <= 0.1 * F.col("toxic")))
-    rows = {r["stem"]: r["toxic"] for r in found.orderBy(F.desc("toxic"), "stem").limit(5_000).collect()}
+    needed = max(3.0, (math.log(max(1, counts.count())) + 1) / -math.log(min(max(share, 1e-6), 0.9)))
+    certain = (F.col("toxic") >= needed) & (F.col("clean") <= 0.1 * F.col("toxic"))
+    doubtful = (F.col("toxic_repeated") >= 2 * needed) & (F.col("clean_repeated") <= 0.25 * F.col("toxic_repeated"))
+    found = counts.filter(certain | doubtful).select(
+        "stem", certain.alias("certain"), F.when(certain, F.col("toxic")).otherwise(F.col("toxic_repeated")).alias("marked"))
+    found = found.orderBy(F.desc("marked"), "stem").limit(5_000).collect()
+    rows = {r["stem"]: r["marked"] for r in found}
     # Of beginnings that mark the same documents only the longest says what was learned.
     longer = {s[:n] for s, k in rows.items() for n in STEM_LENGTHS if n < len(s) and k >= 0.95 * rows.get(s[:n], math.inf)}
-    kept = sorted(set(rows) - longer, key=len)
-    return [s for s in kept if not any(s[:n] in kept for n in STEM_LENGTHS if n < len(s))]
+    kept = {s: k for s, k in rows.items() if s not in longer}
+    # What is left of a stem's longer forms adds chance finds only.
+    widest = {s for s, k in kept.items() if not any(kept.get(s[:n], 0) >= k for n in STEM_LENGTHS if n < len(s))}
+    return ([r["stem"] for r in found if r["certain"] and r["stem"] in widest],
+            [r["stem"] for r in found if not r["certain"] and r["stem"] in widest])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -166,17 +204,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     sample = stored(labelled_sample(docs, labels, id_col, text_col, label_col), "toxicity-distinct")
     sizes = {int(r["toxic"] > 0): r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    stems = tuple(sorted({*INSULTS, *insult_stems(sample, toxic, clean)}))
-    matcher = ToxicityModel(stems, PRIOR_WEIGHTS, 0.0).matcher
+    certain, doubtful = insult_stems(sample, toxic, clean)
+    stems, doubtful = tuple(sorted({*INSULTS, *certain})), tuple(sorted(doubtful))
+    matcher = ToxicityModel(stems, PRIOR_WEIGHTS, 0.0, doubtful).matcher
 
-    @F.pandas_udf("array<string>")
+    @F.pandas_udf("string")
     def kinds(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         matches = matcher()
         for texts in batches:
-            yield texts.map(lambda text: sorted(set(matches(text))))
-
-    seen = {(r["kind"], int(r["toxic"] > 0)): r["count"] for r in
-            sample.select("toxic", F.explode(kinds("text")).alias("kind")).groupBy("kind", "toxic").count().collect()}
+            yield texts.map(matches).astype(object)
+
+    read = sample.select((F.col("toxic") > 0).cast("int").alias("toxic"), F.length("text").alias("chars"), kinds("text").alias("found"))
+    words = F.length(F.regexp_replace("found", "[^w]", ""))
+    # Clean documents show how often doubtful stems occur by chance, toxic ones that repeat them how often otherwise.
+    counted = (F.col("toxic") == 0) | (words > 1)
+    totals = {r["toxic"]: r for r in read.groupBy("toxic").agg(
+        *[F.count_if(F.col("found").contains(kind)).alias(kind) for kind in PRIOR_WEIGHTS],
+        F.sum(F.when(counted, words)).alias("words"), F.sum(F.when(counted, F.col("chars"))).alias("chars")).collect()}
+    seen = {(kind, label): row[kind] for label, row in totals.items() for kind in PRIOR_WEIGHTS}
+    chance, usual = (((totals[label]["words"] or 0) + 1) / ((totals[label]["chars"] or 0) + 1_000) if label in totals else 1e-3
+                     for label in (0, 1))
     prior = (toxic + PRIOR_TOXIC * 10) / (toxic + clean + 10)
     bias = math.log(prior / (1 - prior))
     weights = {}
@@ -185,7 +232,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         odds = ((seen.get((kind, 1), 0) + PRIOR_DOCUMENTS * believed)
                 / (seen.get((kind, 0), 0) + PRIOR_DOCUMENTS * (1 - believed)))
         weights[kind] = math.log(odds) - bias
-    return ToxicityModel(stems, weights, bias)
+    return ToxicityModel(stems, weights, bias, doubtful, max(usual, chance), chance)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
@@ -197,7 +244,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         matches = model.matcher()
         for texts in batches:
-            yield texts.map(lambda text: model.score(matches(text))).astype("float64")
+            yield texts.map(lambda text: model.score(matches(text), len(text))).astype("float64")
 
     return docs.withColumn(score_col, score(text_of(text_col)))
 

@@ -33,6 +33,22 @@ def test_learns_an_unknown_insult_and_scores_unseen_documents(spark, documents):
     assert kept.columns == docs.columns and kept.count() == 400
 
 
+def test_a_doubtful_insult_counts_when_it_is_repeated(spark, documents):
+    rng = random.Random(7)
+    # Made-up words; one beginning is an insult, but one clean document in five has a word with it as well.
+    words = ["".join(rng.choice("abdeilmnorstu") for _ in range(rng.randint(2, 9))) for _ in range(4000)]
+
+    def text(i):
+        insults = 3 if i % 5 == 0 else int(i % 5 == 1)
+        return " ".join([*(rng.choice(words) for _ in range(80)), *("zwargl" + rng.choice(words) for _ in range(insults))])
+    docs = documents([(i, text(i)) for i in range(600)])
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)], "doc_id long, toxic int")
+    model = fit_toxicity(docs, labels)
+    assert [s for s in model.doubtful if "zwargl".startswith(s) or s.startswith("zwargl")] == ["zwargl"]
+    wrong = [r["doc_id"] for r in with_toxicity(docs, model).collect() if (r["score"] >= 0.5) != (r["doc_id"] % 5 == 0)]
+    assert len(wrong) <= 3
+
+
 def test_no_labels_null_text_and_empty_table(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     model = fit_toxicity(documents([]), labels)
