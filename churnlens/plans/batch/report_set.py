@@ -1,8 +1,7 @@
 """Run all thirty churn reports over one stored snapshot and write each as a table.
 
-The snapshot is stored once, conformed, and read back; the reports then
-share one cached copy of it, so the input is scanned once rather than thirty
-times.  Reports are submitted from a small thread pool: each is a separate
+The snapshot is stored once, conformed, and each report reads from it just the
+few columns it needs, so no executor has to hold a copy.  Reports are submitted from a small thread pool: each is a separate
 Spark job, and running several at once keeps the cluster busy while the
 small final stages of others finish.  Every report table is overwritten, so
 a rerun writes the same tables.
@@ -31,16 +30,14 @@ def churn_report_batch(subscribers: DataFrame, out: str, *, parallelism: int = 4
     reports = reports or REPORTS
     stored_at = os.path.join(out, "snapshot")
     write_table(subscribers.select(*SUBSCRIBER_COLUMNS), stored_at)
-    snapshot = spark.read.parquet(stored_at).cache()
-    try:
-        def run(item):
-            name, report = item
-            location = os.path.join(out, "reports", name)
-            write_table(report(snapshot), location)
-            return name, spark.read.parquet(location).count(), location
-
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            index = list(pool.map(run, sorted(reports.items())))
-    finally:
-        snapshot.unpersist()
+    snapshot = spark.read.parquet(stored_at)
+
+    def run(item):
+        name, report = item
+        location = os.path.join(out, "reports", name)
+        write_table(report(snapshot), location)
+        return name, spark.read.parquet(location).count(), location
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        index = list(pool.map(run, sorted(reports.items())))
     return spark.createDataFrame(index, "report string, rows bigint, location string")

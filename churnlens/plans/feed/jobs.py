@@ -92,7 +92,8 @@ def arrival_days(changes: DataFrame) -> list[str]:
 
 
 def incremental_feed_merge(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, out: str,
-                           *, days: list[str] | None = None, stop_after: int | None = None) -> DataFrame:
+                           *, days: list[str] | None = None, stop_after: int | None = None,
+                           finished: bool = False) -> DataFrame:
     """Merge the feed into the snapshot one arrival day at a time, resuming after a stop.
 
     State kept in ``out``: per day, the winning change per customer so far
@@ -104,8 +105,14 @@ def incremental_feed_merge(spark: SparkSession, snapshot: DataFrame, changes: Da
     deliveries and keep the latest per customer, so a late change never
     overwrites a later one and a redelivery changes nothing.  ``stop_after``
     ends the run after that many days (to resume later).
+
+    The feed's newest arrival day may still receive deliveries, so it waits
+    until a later day has begun; ``finished`` says that nothing more will come.
+    ``days`` names the complete days to merge instead.
     """
-    days = arrival_days(changes) if days is None else days
+    if days is None:
+        days = arrival_days(changes)
+        days = days if finished else days[:-1]
     done = _read_progress(spark, out)
     todo = [d for d in days if done is None or d > done]
     if stop_after is not None:

@@ -204,7 +204,7 @@ def incremental_feed_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed day by day of arrival into the snapshot; the table after the last day."""
     return jobs.incremental_feed_merge(spark, _read(spark, folder, "subscribers"),
                                        _read(spark, folder, "subscriber_changes"),
-                                       scratch_path(spark, "incremental-feed-merge"))
+                                       scratch_path(spark, "incremental-feed-merge"), finished=True)
 
 # -- estimates -----------------------------------------------------------------
 approx_customer_count = on_folder(estimates.approx_customer_count)

@@ -76,14 +76,24 @@ def test_incremental_merge_resumes_and_equals_full_merge(spark, small_feed, scra
     snapshot, feed = small_feed
     first = incremental_feed_merge(spark, snapshot, feed, scratch, stop_after=2)
     assert first.count() >= 1
-    resumed = incremental_feed_merge(spark, snapshot, feed, scratch)
+    resumed = incremental_feed_merge(spark, snapshot, feed, scratch, finished=True)
     assert _rows(resumed) == _rows(merge_changes(snapshot, feed))
-    again = incremental_feed_merge(spark, snapshot, feed, scratch)
+    again = incremental_feed_merge(spark, snapshot, feed, scratch, finished=True)
     assert _rows(again) == _rows(resumed)
     quarantined = spark.read.parquet(f"{scratch}/quarantine")
     assert sorted(r.rule for r in quarantined.collect()) == ["bad_op", "null_changed_at", "null_customer_id"]
 
 
+def test_deliveries_that_reach_a_begun_day_later_are_merged(spark, small_feed, scratch):
+    snapshot, feed = small_feed
+    so_far = feed.where(F.col("received_at") <= F.lit(T0 + dt.timedelta(hours=61)))
+    early = incremental_feed_merge(spark, snapshot, so_far, scratch)
+    assert {r.customer_status for r in early.where("customer_id = 'C'").collect()} == {"Churned"}
+    # Change 10 arrives on the same day as the newest one seen above.
+    whole = incremental_feed_merge(spark, snapshot, feed, scratch, finished=True)
+    assert _rows(whole) == _rows(merge_changes(snapshot, feed))
+
+
 def test_as_of_and_known_at_limit_the_changes(small_feed):
     snapshot, feed = small_feed
     cut = F.lit(T0 + dt.timedelta(hours=25)).cast("timestamp")
