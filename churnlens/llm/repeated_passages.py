@@ -63,7 +63,7 @@ def anchor_hashes(data: np.ndarray) -> np.ndarray:
 def runs_of(data: bytes, length: int) -> Iterator[tuple[int, int, int]]:
     """``(anchor hash, first start, last start)`` for the runs of all passages in ``data``."""
     reach = length - ANCHOR + 1
-    step = PIECE - length
+    step = PIECE - length + 1
     for base in range(0, len(data) - length + 1, step):
         part = np.frombuffer(data, np.uint8, min(PIECE, len(data) - base), base)
         hashes, starts = anchor_hashes(part), len(part) - length + 1

@@ -45,9 +45,20 @@ def test_long_texts_are_scanned_whole(monkeypatch):
     text = np.random.default_rng(1).integers(97, 105, 9_000).astype(np.uint8).tobytes()
     whole = list(passages.runs_of(text, 400))
     monkeypatch.setattr(passages, "PIECE", 2_000)
-    starts = lambda runs: {(s, a) for a, first, last in runs for s in range(first, last + 1)}
+    starts = lambda runs: [(s, a) for a, first, last in runs for s in range(first, last + 1)]
     assert starts(passages.runs_of(text, 400)) == starts(whole)
 
 
+def test_a_long_text_keeps_what_occurs_once(documents):
+    text = np.random.default_rng(3).integers(97, 105, passages.PIECE + 3_000).astype(np.uint8).tobytes()
+    # The second text repeats a stretch around the place where the first scanned piece ends.
+    texts = [text, b"start " + text[passages.PIECE - 900:passages.PIECE + 100] + b" end", text[:5_000][::-1]]
+    rows = passages.without_repeats(documents([(i, t.decode()) for i, t in enumerate(texts[:1])])).collect()
+    assert [(r["n_bytes"], r["n_removed"]) for r in rows] == [(len(text), 0)]
+    rows = passages.without_repeats(documents([(i, t.decode()) for i, t in enumerate(texts)])).collect()
+    found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in rows}
+    assert found == dict(enumerate(brute(texts, 400)))
+
+
 def test_empty_table(documents):
     assert passages.without_repeats(documents([])).count() == 0
