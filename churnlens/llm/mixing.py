@@ -1,78 +1,80 @@
 """Interleave sources so that every prefix of the corpus holds them in their target weights.
 
-The text of each source is cut into blocks.  A source with weight w should
-have had w·t blocks after t of them, so its k-th block is released at (k-1)/w
-and due at k/w.  Serving the released block with the earliest deadline keeps
-each source within one block of its share at all times.
-
-With weights in whole parts of a cycle, all shares are whole at the end of a
-cycle and the schedule repeats.  One cycle is therefore scheduled once, and
-each block looks up its slot in it: the work per document does not depend on
-the number of sources, and no task has to see the whole order.
+The text of each source is cut into blocks.  The sources are joined in pairs, the
+two lightest first, until one group holds all.  A member with the share a of its
+pair should have had a·t blocks after t of them, so its k-th block is released at
+(k-1)/a and due at k/a.  It takes the slot in the middle of that time, and the
+other member's blocks fall exactly on the slots left over.
+
+A block's slot follows from its number and its source's pairs alone, so no task
+has to see the whole order.  A pair is at most half a block off, and a group of
+sources weighs at most two thirds of the group it joins, so all of a source's pairs
+together keep it within two blocks of its target at all times, for any number of sources.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from heapq import heapify, heappop, heappush
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.storage import stored, text_of
 
 #: Characters in a block.
 BLOCK_CHARS = 65_536
-#: Blocks in a cycle, about; every source has at least one.
-CYCLE_BLOCKS = 1_000
+#: Weights are whole numbers of this sum, about, so that slots are computed without rounding.
+WHOLE = 1 << 40
 #: Documents that one running total spans on average.
 CELL_ROWS = 5_000
 
 
-def cycle_parts(volumes: DataFrame, weights: dict[str, float] | None, flatten: float,
-                cycle_blocks: int) -> DataFrame:
-    """``(source, parts)``: each source's blocks in a cycle, from explicit or flattened weights."""
+def pairings(weights: list[int]) -> list[list[tuple[int, int, bool]]]:
+    """For each weight, from its own pair to the last: its group's weight, the pair's, and whether it is the first member."""
+    waiting = [(w, i) for i, w in enumerate(weights)]
+    heapify(waiting)
+    above: dict[int, tuple[int, tuple[int, int, bool]]] = {}
+    for pair in range(len(weights), 2 * len(weights) - 1):
+        (light, i), (heavy, j) = heappop(waiting), heappop(waiting)
+        above[i], above[j] = (pair, (light, light + heavy, False)), (pair, (heavy, light + heavy, True))
+        heappush(waiting, (light + heavy, pair))
+    found = []
+    for at in range(len(weights)):
+        found.append([])
+        while at in above:
+            at, step = above[at]
+            found[-1].append(step)
+    return found
+
+
+def source_turns(volumes: DataFrame, weights: dict[str, float] | None, flatten: float) -> DataFrame:
+    """``(source, weight, pairs)``: each source's target share, from explicit or flattened weights, and its pairs."""
     if weights:
         given = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
         wanted = F.coalesce(F.try_element_at(given, F.col("source")), F.lit(min(weights.values())))
     else:
         wanted = F.pow(F.greatest("volume", F.lit(1)).cast("double"), F.lit(flatten))
-    shares = volumes.select("source", wanted.alias("wanted"))
-    shares = shares.crossJoin(F.broadcast(shares.agg(F.sum("wanted").alias("all"))))
-    parts = F.greatest(F.lit(1), F.round(F.col("wanted") / F.col("all") * cycle_blocks)).cast("long")
-    return shares.select("source", parts.alias("parts"))
-
-
-def cycle_slots(parts: DataFrame) -> DataFrame:
-    """``(source, parts, total, nth, slot)``: the slot of each source's nth block in a cycle of ``total``."""
-    cycle = (parts.agg(F.sort_array(F.collect_list(F.struct("source", "parts"))).alias("sources"))
-             .withColumn("total", F.expr("aggregate(sources, 0L, (sum, s) -> sum + s.parts)")).filter("total > 0"))
-
-    def serve(state: Column, slot: Column) -> Column:
-        def due(source: Column, i: Column) -> Column:
-            done = state["done"][i]
-            released = F.floor(done * F.col("total") / source["parts"]) <= slot
-            deadline = F.ceil((done + 1) * F.col("total") / source["parts"])
-            return F.when((done < source["parts"]) & released, F.struct(deadline.alias("deadline"), i.alias("i")))
+    sources = sorted((r["source"], float(r["wanted"])) for r in volumes.select("source", wanted.alias("wanted")).collect())
+    total = sum(w for _, w in sources)
+    pairs = pairings([max(1, round(w / total * WHOLE)) for _, w in sources])
+    return volumes.sparkSession.createDataFrame(
+        [(source, w / total, steps) for (source, w), steps in zip(sources, pairs)],
+        "source string, weight double, pairs array<struct<own:long,all:long,first:boolean>>")
 
-        chosen = F.array_min(F.transform("sources", due))["i"]
-        return F.struct(F.transform(state["done"], lambda n, i: n + (i == chosen).cast("long")).alias("done"),
-                        F.array_append(state["served"], chosen).alias("served"))
 
-    start = F.struct(F.transform("sources", lambda s: F.lit(0).cast("long")).alias("done"),
-                     F.array().cast("array<int>").alias("served"))
-    served = F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("total") - 1), start, serve)["served"]
-    slots = cycle.select("sources", "total", F.posexplode(served).alias("slot", "i"))
-    nth = F.row_number().over(Window.partitionBy("i").orderBy("slot")) - 1
-    return slots.select(F.col("sources")[F.col("i")].alias("s"), "total", nth.cast("long").alias("nth"), "slot") \
-                .select("s.source", "s.parts", "total", "nth", "slot")
+#: The slot of a source's block, both counted from 0.
+SLOT = """aggregate(pairs, block + 1, (k, p) -> if(p.first,
+    (cast(2 * k - 1 as decimal(20,0)) * cast(p.all as decimal(15,0)) + 2 * p.own - 1) div cast(2 * p.own as decimal(15,0)),
+    cast(2 * k - 1 as decimal(20,0)) * cast(p.all as decimal(15,0)) div cast(2 * p.own as decimal(15,0)) + 1)) - 1"""
 
 
 def with_schedule(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                   weights: dict[str, float] | None = None, flatten: float = 0.5,
-                  block_chars: int = BLOCK_CHARS, cycle_blocks: int = CYCLE_BLOCKS,
-                  carry: tuple[str, ...] = ("*",)) -> DataFrame:
+                  block_chars: int = BLOCK_CHARS, carry: tuple[str, ...] = ("*",)) -> DataFrame:
     """Every input row, its ``carry`` columns only if named, with its place in the mixed order, as a struct column ``__mix``.
 
     ``__mix`` holds ``slot``, ``place``, ``block``, ``source`` and ``weight``, the
-    source's share of a cycle; reading rows by ``slot`` and then ``place`` gives the mixed corpus.  Within
+    source's target share; reading rows by ``slot`` and then ``place`` gives the mixed corpus.  Within
     a source, documents come in a pseudo-random order fixed by identifier and
     text.  A document belongs to the block in which it starts.
 
@@ -102,14 +104,10 @@ def with_schedule(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
               .withColumn("block", F.floor(F.col("place") / block_chars)))
 
     volumes = totals.groupBy("source").agg(F.sum("total").alias("volume"))
-    slots = cycle_slots(cycle_parts(volumes, weights, flatten, cycle_blocks))
-    parts = slots.select("source", "parts", "total").distinct()
-    # Both tables have at most one row per slot of a cycle.
-    mixed = (placed.join(F.broadcast(parts), "source").withColumn("nth", F.pmod("block", "parts"))
-             .join(F.broadcast(slots.select("source", "nth", "slot")), ["source", "nth"]))
-    slot = F.floor(F.col("block") / F.col("parts")) * F.col("total") + F.col("slot")
-    return mixed.select("row.*", F.struct(slot.alias("slot"), "place", "block", "source",
-                                           (F.col("parts") / F.col("total")).alias("weight")).alias("__mix"))
+    # One row per source.
+    turns = F.broadcast(source_turns(volumes, weights, flatten))
+    return placed.join(turns, "source").select(
+        "row.*", F.struct(F.expr(SLOT).alias("slot"), "place", "block", "source", "weight").alias("__mix"))
 
 
 def mixing_order(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",

@@ -1,10 +1,12 @@
-from churnlens.llm.mixing import mixed, mixing_order
+import random
+
+from churnlens.llm.mixing import mixed, mixing_order, pairings
 
 
 def test_every_prefix_stays_within_one_block_of_the_weights(documents):
     sizes = {"a": 60, "b": 25, "c": 15}
     docs = documents([(1000 * i + k, "x" * 100, s) for i, (s, n) in enumerate(sizes.items()) for k in range(n)])
-    rows = mixing_order(docs, weights={"a": 6, "b": 2.5, "c": 1.5}, block_chars=100, cycle_blocks=20).collect()
+    rows = mixing_order(docs, weights={"a": 6, "b": 2.5, "c": 1.5}, block_chars=100).collect()
     rows.sort(key=lambda r: (r["slot"], r["place"]))
     assert sorted(r["doc_id"] for r in rows) == sorted(r["doc_id"] for r in docs.collect())
     seen = dict.fromkeys(sizes, 0)
@@ -13,6 +15,32 @@ def test_every_prefix_stays_within_one_block_of_the_weights(documents):
         assert all(abs(seen[s] - sizes[s] / 100 * done) < 1 for s in sizes)
 
 
+def test_many_small_sources_leave_a_large_one_its_weight(documents):
+    docs = documents([(k, "x" * 100, "large") for k in range(200)] + [(1000 + k, "x" * 100, f"small {k}") for k in range(400)])
+    rows = mixing_order(docs, weights={"large": 200.0, "small 0": 1.0}, block_chars=100).collect()
+    assert sorted(r["slot"] for r in rows) == list(range(600))
+    assert {r["weight"] for r in rows} == {200 / 600, 1 / 600}
+    seen = 0
+    for done, row in enumerate(sorted(rows, key=lambda r: r["slot"]), 1):
+        seen += row["source"] == "large"
+        assert abs(seen - done / 3) < 1
+
+
+def test_uneven_weights_stay_within_two_blocks():
+    rng = random.Random(5)
+    for _ in range(300):
+        weights = [1 + int(10 ** rng.uniform(0, 4)) for _ in range(rng.randint(1, 30))]
+        total, order = sum(weights), {}
+        for source, pairs in enumerate(pairings(weights)):
+            for block in range(1, 2_000 * weights[source] // total + 1):
+                slot = block
+                for own, both, first in pairs:
+                    slot = -(-(2 * slot - 1) * both // (2 * own)) if first else (2 * slot - 1) * both // (2 * own) + 1
+                assert slot not in order
+                order[slot] = source
+                assert abs(block - weights[source] / total * slot) < 2
+
+
 def test_exhausted_and_odd_sources_lose_no_rows(documents):
     docs = documents([(1, None, None), (2, "", ""), (None, "text", "a"), (3, "y" * 5000, "a"), (3, "y" * 5000, "a"), (4, "z", "b")])
     kept = mixed(docs, block_chars=10)
