@@ -67,28 +67,36 @@ def in_blocks(rows: DataFrame, pivots: np.ndarray, width: int, size: int) -> Dat
                              "distances": [distances.tobytes()]})
 
     blocks = -(-rows.count() // size)
-    return (rows.withColumn("block", F.pmod(F.xxhash64("vec_id", "v"), F.lit(max(1, blocks))))
+    return (rows.dropDuplicates(["vec_id", "v"]).withColumn("block", F.pmod(F.xxhash64("vec_id", "v"), F.lit(max(1, blocks))))
             .groupBy("block").applyInPandas(pack, BLOCK))
 
 
 def best_of_block(query: tuple, block: tuple, k: int) -> list[tuple]:
-    """``(query_id, vec_id, score)`` of each query's best k candidates in a block."""
+    """``(query_id, vec_id, score)`` of each query's best k identifiers in a block."""
     (q_ids, q, q_far), (ids, x, far) = query, block
     q_norms, norms, found = (q * q).sum(axis=1), (x * x).sum(axis=1), []
+    shared = len(np.unique(ids)) < len(ids)
+
+    def best(looked_at: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        ranked = np.lexsort((ids[looked_at], -scores))
+        if shared:
+            ranked = ranked[np.sort(np.unique(ids[looked_at][ranked], return_index=True)[1])]
+        return ranked[:k]
+
     for q_id, vector, distances, norm in zip(q_ids, q, q_far, q_norms):
         apart = np.abs(far - distances).max(axis=1)
         # A little more than the exact limit, for the rounding of the distances.
         limit = (norm + norms - apart * apart) / 2 + 1e-6 * (norm + norms) + 1e-3
         order = np.argsort(-limit, kind="stable")
         order = order[ids[order] != q_id]
-        scores, done, step = np.empty(0), 0, 8 * k
+        scores, top, done, step = np.empty(0), (), 0, 8 * k
         while done < len(order):
             scores = np.concatenate([scores, x[order[done:done + step]] @ vector])
             done, step = min(len(order), done + step), step * 4
-            if done < len(order) and done >= k and limit[order[done]] < np.partition(scores, -k)[-k]:
+            top = best(order[:done], scores)
+            if done < len(order) and len(top) == k and limit[order[done]] < scores[top[-1]]:
                 break
-        best = np.lexsort((ids[order[:done]], -scores))[:k]
-        found += [(int(q_id), int(ids[order[i]]), int(scores[i])) for i in best]
+        found += [(int(q_id), int(ids[order[i]]), int(scores[i])) for i in top]
     return found
 
 
@@ -98,7 +106,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col:
 
     Components x become the integer floor(scale · x).  Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``; equal scores rank by the smaller
-    ``vec_id``.  A query never finds rows with its own identifier, and gets fewer
+    ``vec_id``.  Rows that share an identifier are one candidate and one query:
+    repeated rows change nothing, and where their vectors differ, the largest
+    product of any of them is the score.  A query never finds rows with its own identifier, and gets fewer
     rows if there are fewer candidates.  Rows without identifier and vectors that
     are NULL or hold a NULL or non-finite component take no part, and a vector
     shorter than others counts zeros for what it lacks.  Scores are exact below 2⁵³.
@@ -126,5 +136,5 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col:
     tasks = max(1, candidates.count() * asked.count())
     best = pairs.repartition(min(tasks, 10_000)).mapInPandas(search, result)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return (best.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -20,6 +20,24 @@ def test_equals_a_full_comparison(spark, monkeypatch):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_rows_that_share_an_identifier_are_one(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 40)
+    values = np.random.default_rng(6).normal(0, 0.3, (120, 4)).astype(np.float32)
+    ids = [i % 30 if i < 60 else i for i in range(120)]
+    rows = [(i, v.tolist()) for i, v in zip(ids, values)]
+    vectors = spark.createDataFrame(rows * 3, "vec_id long, embedding array<float>")
+    found = vector_search.nearest_vectors(vectors, vectors.filter("vec_id % 10 = 0"), k=5).collect()
+    whole, expected = np.floor(values.astype(float) * 256), []
+    for q in range(0, 120, 10):
+        scores = {}
+        for i, x in zip(ids, whole):
+            if i != q:
+                scores[i] = max([scores.get(i, -np.inf), *[int(x @ y) for j, y in zip(ids, whole) if j == q]])
+        best = sorted((-score, i) for i, score in scores.items())[:5] if q in ids else []
+        expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0]), (1, [0.5])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in vector_search.nearest_vectors(few, few.filter("vec_id = 0")).collect()] == [(0, 1, 1, 256 * 128)]
