@@ -44,6 +44,10 @@ ASIDE_TOKENS = set("nav navigation navbar menu header footer aside sidebar ad ad
                    "search widget copyright legal pagination pager toolbar masthead".split())
 #: Attribute and element tokens of articles.
 ARTICLE_TOKENS = set("article main content post story entry text".split())
+#: Those that begin an article even inside a part named otherwise; footers and comments have a "content" or "text" too.
+ARTICLE_STARTS = {"article", "main"}
+#: Class names that tell what else a page has, not what the element is.
+LAYOUT = re.compile(r"\b(?:has|with|without|no)[-_]+[a-z]+")
 HIDEABLE = 4
 
 
@@ -78,8 +82,9 @@ class PageNodes(HTMLParser):
         if self.open[-1][0] == "p" or tag in CLOSED_BY_SAME and self.open[-1][0] == tag:
             self.open.pop()
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role", "itemprop", "aria-label"))
+        named = "" if tag in ("html", "body") else LAYOUT.sub(" ", named.lower())
         parent = self.open[-1][1]
-        tokens = frozenset(re.findall(r"[a-z]+", f"{tag} {named}".lower()))
+        tokens = frozenset(re.findall(r"[a-z]+", f"{tag} {named}"))
         self.open.append((tag, len(self.nodes)))
         self.nodes.append([parent, tokens, self.nodes[parent][2] + 1, 0, 0, 0])
 
@@ -103,7 +108,7 @@ class PageNodes(HTMLParser):
 
 
 def node_features(nodes: list[list]) -> np.ndarray:
-    """One row per node; the last ``HIDEABLE`` columns tell what the markup says of it and of what it lies in."""
+    """One row per node; the last ``HIDEABLE`` columns tell what the markup says of it and of the nearest named part it lies in."""
     n = len(nodes)
     parent = np.array([x[0] for x in nodes])
     total = np.array([x[3:6] for x in nodes], float)
@@ -117,7 +122,9 @@ def node_features(nodes: list[list]) -> np.ndarray:
     hints = np.array([(len(x[1] & ASIDE_TOKENS), len(x[1] & ARTICLE_TOKENS)) for x in nodes], float)
     inside = hints.copy()
     for i in range(1, n):
-        inside[i] += inside[parent[i]]
+        aside, article = hints[i] > 0
+        if not aside and (not article or inside[parent[i], 0] and not nodes[i][1] & ARTICLE_STARTS):
+            inside[i] = inside[parent[i]]
     siblings = children[parent]
     return np.column_stack([
         np.log1p(total[:, 0]), np.log1p(own), total[:, 1] / np.maximum(1, total[:, 0]),

@@ -27,6 +27,14 @@ def test_unseen_layouts_and_odd_pages(result):
     assert result[100] == result[101] == result[103] == ""
 
 
+@pytest.mark.parametrize("start, end", [("<body class='has-sidebar'>", ""), ("<body><div class='search header'>", "</div>")])
+def test_articles_in_a_page_named_after_its_other_parts(spark, start, end):
+    rows = [(i, PAGE.format(i=i).replace("<body>", start).replace("</body>", end + "</body>")) for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    found = {r["page_id"]: r["text"] for r in with_main_text(pages, fit_main_text(pages)).collect()}
+    assert found == {i: f"Head {i} {(TEXT * 3).strip()} Tom & Jerry {i}" for i in range(60)}
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, html string")
     assert with_main_text(pages, fit_main_text(pages)).count() == 0
