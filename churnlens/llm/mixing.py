@@ -124,6 +124,13 @@ def mixing_order(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
           **options) -> DataFrame:
-    """All input rows and columns, sorted into the mixed order; writing them keeps it."""
-    return (with_schedule(docs, id_col, text_col, source_col, **options)
-            .orderBy("__mix.slot", "__mix.place").drop("__mix"))
+    """All input rows and columns, sorted into the mixed order.
+
+    Stored files do not keep an order of rows; store ``with_schedule`` instead and sort what is read back.
+    """
+    return in_order(with_schedule(docs, id_col, text_col, source_col, **options))
+
+
+def in_order(scheduled: DataFrame) -> DataFrame:
+    """Rows of ``with_schedule`` sorted by their places, without them."""
+    return scheduled.orderBy("__mix.slot", "__mix.place").drop("__mix")

@@ -8,7 +8,9 @@ the last space with a piece cut from one more.  Windows of one length are
 collected into step groups with equal numbers of tokens.
 
 Each task packs the documents of its own partition, so nothing is shuffled,
-and it holds a bounded number of document rests at a time.
+and it holds a bounded number of document rests at a time.  Windows packed
+together are numbered by the arrival of their first documents, so the windows
+of sorted documents follow the documents' order.
 """
 
 from __future__ import annotations
@@ -103,18 +105,20 @@ class Packer:
         self.next_id = task << 36
         self.filled = dict.fromkeys(self.tiers, 0)
         self.rests: list[list[tuple]] = [[] for _ in range(self.longest)]  # by length
-        self.held = 0
+        self.held = self.arrived = 0
+        self.ready: list[tuple[int, int, list[tuple]]] = []  # arrival, length and pieces of windows without a number
         self.rows: list[tuple] = []
 
     def add(self, doc_id: int | None, ids: bytes) -> None:
         """Cut whole windows from a document and hold its rest."""
         tokens, start = len(ids) // 4, 0
+        self.arrived += 1
         while tokens - start >= self.longest:
-            self.window([(doc_id, start, ids[4 * start:4 * (start + self.longest)], tokens)])
+            self.window([(doc_id, start, ids[4 * start:4 * (start + self.longest)], tokens, self.arrived)])
             start += self.longest
         if start < tokens:
-            self.hold((doc_id, start, ids[4 * start:], tokens))
-        if self.held >= POOL:
+            self.hold((doc_id, start, ids[4 * start:], tokens, self.arrived))
+        if self.held >= POOL or len(self.ready) >= POOL:
             self.pack()
 
     def hold(self, rest: tuple) -> None:
@@ -126,21 +130,26 @@ class Packer:
         return self.rests[length].pop()
 
     def window(self, pieces: list[tuple]) -> None:
-        """Emit one full window and name its step group."""
-        size = sum(len(p[2]) for p in pieces) // 4
+        """Lay out one full window."""
+        offset, laid = 0, []
+        for doc_id, start, ids, tokens, _ in pieces:
+            laid.append((doc_id, start, len(ids) // 4, zlib.crc32(ids), tokens, offset))
+            offset += len(ids) // 4
+        self.ready.append((pieces[0][4], offset, laid))
+
+    def number(self, size: int, laid: list[tuple]) -> None:
+        """Emit a window under the next number and name its step group."""
         nth = self.filled[size] if size in self.filled else None
         group = None
         if nth is not None:
             self.filled[size] += 1
             group = (self.next_id >> 36 << 36) + nth // max(1, STEP_TOKENS // size) * len(self.tiers) + self.tiers.index(size)
-        offset = 0
-        for doc_id, start, ids, tokens in pieces:
-            self.rows.append((doc_id, start, len(ids) // 4, zlib.crc32(ids), tokens, self.next_id, offset, size, group))
-            offset += len(ids) // 4
+        for *piece, offset in laid:
+            self.rows.append((*piece, self.next_id, offset, size, group))
         self.next_id += 1
 
     def pack(self) -> None:
-        """Pack all held rests, long windows first."""
+        """Pack all held rests, long windows first, and number the windows."""
         for shorter, tier in reversed(list(zip([0, *self.tiers], self.tiers))):
             own = min(tier, self.longest - 1)
             while True:
@@ -158,14 +167,17 @@ class Packer:
                         gap -= fit
                         continue
                     longer = next(n for n in range(gap + 1, self.longest) if self.rests[n])
-                    doc_id, start, ids, tokens = self.take(longer)
-                    pieces.append((doc_id, start, ids[:4 * gap], tokens))
-                    self.hold((doc_id, start + gap, ids[4 * gap:], tokens))
+                    doc_id, start, ids, *of = self.take(longer)
+                    pieces.append((doc_id, start, ids[:4 * gap], *of))
+                    self.hold((doc_id, start + gap, ids[4 * gap:], *of))
                     own, gap = max(own, min(longer - gap, tier, self.longest - 1)), 0
                 if gap:
                     self.close(pieces)
                 else:
                     self.window(pieces)
+        for _, size, laid in sorted(self.ready, key=lambda w: w[0]):
+            self.number(size, laid)
+        self.ready.clear()
 
     def close(self, pieces: list[tuple]) -> None:
         """Emit what no longer fills a window as windows whose lengths are smaller powers of two."""
@@ -174,11 +186,11 @@ class Packer:
             size, part = 1 << left.bit_length() - 1, []
             left, need = left - size, size
             while need:
-                doc_id, start, ids, tokens = pieces.pop(0)
+                doc_id, start, ids, *of = pieces.pop(0)
                 n = min(need, len(ids) // 4)
-                part.append((doc_id, start, ids[:4 * n], tokens))
+                part.append((doc_id, start, ids[:4 * n], *of))
                 if len(ids) > 4 * n:
-                    pieces.insert(0, (doc_id, start + n, ids[4 * n:], tokens))
+                    pieces.insert(0, (doc_id, start + n, ids[4 * n:], *of))
                 need -= n
             self.window(part)
 

@@ -30,13 +30,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def in_mixed_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The same documents, ordered so that sources alternate in their target weights."""
-    return mixing.mixed(docs)
+    """The same documents with their places in an order in which sources alternate in their target weights."""
+    return mixing.with_schedule(docs)
 
 
 def in_windows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' pieces in training windows."""
-    return packing.packed_windows(docs)
+    """The documents' pieces in training windows, numbered in the mixed order."""
+    return packing.packed_windows(mixing.in_order(docs))
 
 
 STAGES = [
