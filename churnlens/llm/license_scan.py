@@ -8,10 +8,12 @@ share of template words that find a partner is the template's coverage.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from fractions import Fraction
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,20 +21,59 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.storage import text_of
 
-#: Notices by the license they name.
+GNU_PROGRAM = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+               "Public License as published by the Free Software Foundation")
+WORK = "This work is licensed under the {} License"
+CREATIVE_COMMONS = "This work is licensed under a Creative Commons {} License"
+
+#: Notices by the license they name, and sentences that only the license's own text has.
 TEMPLATES = {
-    "MIT": ["Released under the MIT License.",
+    "MIT": ["Released under the MIT License.", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files, to deal in the Software without restriction"],
+    "ISC": ["Released under the ISC License", "Licensed under the ISC License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "GPL": ["This work is licensed under the GNU General Public License",
-            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-            "Public License as published by the Free Software Foundation"],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "GPL": [WORK.format("GNU General Public"), GNU_PROGRAM.format("General"),
+            "The GNU General Public License is a free, copyleft license for software and other kinds of works",
+            "permission to link or combine any covered work with a work licensed under version 3 of the GNU Affero General "
+            "Public License into a single combined work"],
+    "LGPL": [WORK.format("GNU Lesser General Public"), GNU_PROGRAM.format("Lesser General"),
+             WORK.format("GNU Library General Public"), GNU_PROGRAM.format("Library General"),
+             "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the "
+             "GNU General Public License"],
+    "AGPL": [WORK.format("GNU Affero General Public"), GNU_PROGRAM.format("Affero General"),
+             "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works",
+             "permission to link or combine any covered work with a work licensed under version 3 of the GNU General Public "
+             "License into a single combined work"],
+    "GFDL": ["Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+             "Documentation License"],
+    "Artistic": ["Licensed under the Artistic License", "Released under the Artistic License",
+                 "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+                 "Copyright Holder maintains some semblance of artistic control over the development of the package"],
+    "MPL": [WORK.format("Mozilla Public"), "Licensed under the Mozilla Public License",
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+            "The contents of this file are subject to the Mozilla Public License Version 1.1"],
+    "EPL": [WORK.format("Eclipse Public"), "Licensed under the Eclipse Public License",
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public License"],
+    "BSD": ["Released under the BSD License", "Licensed under the BSD License",
+            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"],
-    "CC-BY": ["Licensed under CC BY", "This work is licensed under a Creative Commons Attribution License"],
-    "CC-BY-NC": ["Licensed under CC BY-NC", "This work is licensed under a Creative Commons Attribution-NonCommercial License"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "CC0": ["Licensed under CC0", "Released under CC0", "Creative Commons CC0 1.0 Universal",
+            "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"],
+    "CC-BY": ["Licensed under CC BY", CREATIVE_COMMONS.format("Attribution")],
+    "CC-BY-SA": ["Licensed under CC BY-SA", CREATIVE_COMMONS.format("Attribution-ShareAlike")],
+    "CC-BY-ND": ["Licensed under CC BY-ND", CREATIVE_COMMONS.format("Attribution-NoDerivatives"),
+                 CREATIVE_COMMONS.format("Attribution-NoDerivs")],
+    "CC-BY-NC": ["Licensed under CC BY-NC", CREATIVE_COMMONS.format("Attribution-NonCommercial")],
+    "CC-BY-NC-SA": ["Licensed under CC BY-NC-SA", CREATIVE_COMMONS.format("Attribution-NonCommercial-ShareAlike")],
+    "CC-BY-NC-ND": ["Licensed under CC BY-NC-ND", CREATIVE_COMMONS.format("Attribution-NonCommercial-NoDerivatives"),
+                    CREATIVE_COMMONS.format("Attribution-NonCommercial-NoDerivs")],
 }
+#: Words that tell licenses with otherwise equal notices apart; a notice has all of those in its template.
+NAMING = re.compile(r"mit|isc|bsd|apache|general|lesser|library|affero|mozilla|eclipse|artistic|cc0|by(-\w+)*|attribution(-\w+)*")
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 
@@ -74,33 +115,40 @@ def find_notices(text: str, min_coverage: float) -> list[tuple[str, float, int,
     for i, word in enumerate(words):
         if word in TEMPLATE_WORDS:
             where.setdefault(word, []).append(i)
-    found = []
+    found, share = [], Fraction(str(min_coverage))
     for license_id, templates in PREPARED:
-        for template in templates:
-            counts = Counter(template)
-            missing = [w for w in counts if w not in where]
-            if sum(counts[w] for w in missing) > (1 - min_coverage) * len(template):
+        for template, counts, naming in templates:
+            if any(template[j] not in where for j in naming):
+                continue
+            needed = math.ceil(share * len(template))
+            spare = len(template) - needed - sum(n for w, n in counts.items() if w not in where)
+            if spare < 0:
                 continue
             # A covered notice lacks few words, so it holds one of the rarest of them.
             rare = sorted((w for w in counts if w in where), key=lambda w: len(where[w]))
-            spare = int((1 - min_coverage) * len(template)) - sum(counts[w] for w in missing)
             end = -1
             for at in sorted({i for w in rare[:spare + 1] for i in where[w]}):
                 low, high = max(end + 1, at - len(template) - 5), at + len(template) + 5
                 pairs = aligned(words[low:high], template) if at > end else []
-                if len(pairs) >= min_coverage * len(template):
+                if len(pairs) >= needed and naming <= {j for _, j in pairs}:
                     first, end = low + pairs[0][0], low + pairs[-1][0]
-                    found.append((license_id, len(pairs) / len(template), spans[first][0], spans[end][1]))
-    # Where notices overlap, the one that explains most of the text stays.
+                    found.append((len(pairs), (license_id, len(pairs) / len(template), spans[first][0], spans[end][1])))
+    # Where notices overlap, the one that explains most words of the text stays.
     kept: list[tuple[str, float, int, int]] = []
-    for notice in sorted(found, key=lambda n: (n[2] - n[3], -n[1], n[0])):
+    for _, notice in sorted(found, key=lambda f: (-f[0], -f[1][1], f[1])):
         if all(notice[3] <= other[2] or notice[2] >= other[3] for other in kept):
             kept.append(notice)
     return sorted(kept, key=lambda n: n[2])
 
 
-PREPARED = [(k, [[w.lower() for w in WORD.findall(t)] for t in templates]) for k, templates in TEMPLATES.items()]
-TEMPLATE_WORDS = {w for _, templates in PREPARED for t in templates for w in t}
+def prepared(template: str) -> tuple[list[str], Counter, set[int]]:
+    """A template's words, their counts and the places of those that name the license."""
+    words = [w.lower() for w in WORD.findall(template)]
+    return words, Counter(words), {j for j, w in enumerate(words) if NAMING.fullmatch(w)}
+
+
+PREPARED = [(k, [prepared(t) for t in templates]) for k, templates in TEMPLATES.items()]
+TEMPLATE_WORDS = {w for _, templates in PREPARED for words, _, _ in templates for w in words}
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_coverage: float = 0.8) -> DataFrame:

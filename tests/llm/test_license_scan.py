@@ -1,4 +1,6 @@
-from churnlens.llm.license_scan import aligned, license_notices
+import pytest
+
+from churnlens.llm.license_scan import aligned, find_notices, license_notices
 
 
 def test_alignment_is_increasing_and_covers_reordered_gaps():
@@ -19,3 +21,21 @@ def test_finds_notices_anywhere_and_leaves_other_text_alone(documents):
         1: ["Apache-2.0"], 2: [], 3: [], 4: [], 5: ["CC-BY-NC"], 6: ["MIT"], 7: ["GPL"]}
     assert len(next(r for r in rows if r["doc_id"] == 6)["notices"]) == 2
     assert license_notices(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("text, name", [
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+     "License as published by the Free Software Foundation", "LGPL"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+     "License as published by the Free Software Foundation", "AGPL"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+     "License as published by the Free Software Foundation", "GPL"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice and this permission notice appear in all copies.", "ISC"),
+    ("Licensed under CC0 1.0", "CC0"), ("Licensed under CC BY-SA 4.0", "CC-BY-SA"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA"),
+    ("Released under MIT License", "MIT"),  # four of five words
+    ("This work is licensed under the Example Public License", None)])
+def test_each_license_has_its_own_name(text, name):
+    assert [n[0] for n in find_notices(f"Some words before. {text} And after.", 0.8)] == ([name] if name else [])
