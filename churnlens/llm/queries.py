@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import (exact_dedup, language_id, license_scan, main_text, mixing, packing, repeated_passages,
-                           simhash, toxicity, vector_search)
+from churnlens.llm import (exact_dedup, language_id, license_scan, line_quality, main_text, mixing, packing,
+                           repeated_passages, simhash, toxicity, vector_search)
 from churnlens.llm.storage import read_corpus
 
 
@@ -71,3 +71,9 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text", "lang")
     network = language_id.fit_language_id(docs.filter(~held_out()))
     return language_id.with_language(docs, network).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents consist of content, learned from the quality labels that are not held out."""
+    docs, labels = read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "labels")
+    return line_quality.line_quality(docs, line_quality.fit_line_field(docs, labels.filter(~held_out())))
