@@ -29,13 +29,16 @@ def _key_count(key: str | None) -> Column:
 
 
 def share_of_total(groups: DataFrame, value: str, name: str, rounding: int | str = 1,
-                   within: Sequence[str] = ()) -> DataFrame:
-    """Add ``name`` = 100 × ``value`` ÷ its total over all rows (or within ``within``).
+                   within: Sequence[str] | None = None) -> DataFrame:
+    """Add ``name`` = 100 × ``value`` ÷ its total over all rows.
+
+    ``within`` takes the total among rows that agree in the named columns instead; no
+    names mean all rows, in one task.
 
     ``rounding`` is a number of places (half away from zero) or ``"ceil"``.
     The total is taken from unrounded whole numbers; a zero total gives NULL.
     """
-    if within:
+    if within is not None:
         # Few aggregated rows per partition value; a window over them is cheap.
         joined = groups.withColumn(_TOTAL, F.sum(value).over(Window.partitionBy(*within)))
     else:
@@ -55,11 +58,12 @@ def count_share(df: DataFrame, by: Grouping, *, key: str | None = "customer_id",
 
     ``key=None`` counts rows; otherwise non-NULL values of ``key``.  A NULL
     group value is a group of its own.  ``extra`` adds named aggregates to the
-    same aggregation.
+    same aggregation; there the groups should be few, because their total is
+    then taken in one task instead of by a second scan.
     """
     groups = df.groupBy(*[_as_col(b) for b in by]).agg(
         _key_count(key).alias(count_name), *extra)
-    return share_of_total(groups, count_name, pct_name, rounding)
+    return share_of_total(groups, count_name, pct_name, rounding, within=() if extra else None)
 
 
 def value_share(df: DataFrame, by: Grouping, value: str, *, key: str | None = "customer_id",

@@ -7,23 +7,20 @@ Writes overwrite, so a rerun with the same inputs leaves the same tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-
-from churnlens.functions.utc import utc_day
-from churnlens.operators.changes import (
-    apply_winners,
-    distinct_changes,
-    latest_changes,
-    split_feed,
-)
+
+from churnlens.functions.utc import MICROS_PER_DAY, utc_day
+from churnlens.operators.changes import distinct_changes, split_feed
+from churnlens.plans.feed.maintained import apply_batch, current_subscribers, maintained_table, start_from
 from churnlens.plans.feed.merges import snapshot_as_of, subscriber_upsert
 from churnlens.plans.feed.reports import subscriber_history
 from churnlens.schema import CHANGE_COLUMNS, SUBSCRIBER_COLUMNS
 from churnlens.sources import write_table
+from churnlens.sources.bucketed import ROWS_PER_BUCKET
 
 
 def _store(df: DataFrame, location: str) -> DataFrame:
@@ -64,47 +61,31 @@ def store_subscriber_history(changes: DataFrame, out: str) -> DataFrame:
 
 # -- day-by-day merge ---------------------------------------------------------------
 
-_WINNER_COLUMNS = ["customer_id", "op", "changed_at", "change_id",
-                   *[c for c in SUBSCRIBER_COLUMNS if c != "customer_id"]]
-
-
-def _read_progress(spark: SparkSession, out: str) -> str | None:
-    """The last merged day recorded below ``out``, or None before the first."""
-    try:
-        marks = spark.read.schema("last_day string").json(os.path.join(out, "progress"))
-        row = marks.agg(F.max("last_day").alias("d")).first()
-    except AnalysisException:
-        return None
-    return row.d if row else None
-
-
-def _write_progress(spark: SparkSession, out: str, day: str) -> None:
-    """Record ``day`` as merged; written only after that day's tables."""
-    (spark.range(1).select(F.lit(day).alias("last_day"))
-     .write.mode("overwrite").json(os.path.join(out, "progress", f"day={day}")))
-
-
-def arrival_days(changes: DataFrame) -> list[str]:
+def arrival_days(changes: DataFrame) -> list[dt.date]:
     """The UTC days of ``received_at`` present in the feed, in order (a short list)."""
     days = (changes.select(utc_day("received_at").alias("d"))
             .where(F.col("d").isNotNull()).distinct().orderBy("d").collect())
-    return [r.d.isoformat() for r in days]
+    return [r.d for r in days]
+
+
+def _received_on(day: dt.date) -> Column:
+    """Whether a delivery came on a UTC day, as bounds that a scan of the feed can use to skip files."""
+    start = (day - dt.date(1970, 1, 1)).days * MICROS_PER_DAY
+    return (F.col("received_at") >= F.timestamp_micros(F.lit(start))) & (
+        F.col("received_at") < F.timestamp_micros(F.lit(start + MICROS_PER_DAY)))
 
 
 def incremental_feed_merge(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, out: str,
-                           *, days: list[str] | None = None, stop_after: int | None = None,
-                           finished: bool = False) -> DataFrame:
+                           *, days: list[dt.date] | None = None, stop_after: int | None = None,
+                           finished: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Merge the feed into the snapshot one arrival day at a time, resuming after a stop.
 
-    State kept in ``out``: per day, the winning change per customer so far
-    (``winners/day=D``), the merged table (``table/day=D``), that day's
-    quarantined deliveries, and a progress mark per merged day, written only
-    after the day's tables.  A run resumes at the day after
-    it; a day already merged is skipped, so reruns change nothing.  Each
-    day's winners combine the previous winners with that day's usable
-    deliveries and keep the latest per customer, so a late change never
-    overwrites a later one and a redelivery changes nothing.  ``stop_after``
-    ends the run after that many days (to resume later).
+    The table is kept in buckets of customers below ``out/table``
+    (``plans.feed.maintained``); a day rewrites only the buckets of the customers that
+    changed on it and is committed as one version, numbered by the day.  That version is
+    also the progress mark: a run resumes at the day after it, and reruns change nothing.
+    Unusable deliveries go to ``out/quarantine``.  ``stop_after`` ends the run after that
+    many days (to resume later).
 
     The feed's newest arrival day may still receive deliveries, so it waits
     until a later day has begun; ``finished`` says that nothing more will come.
@@ -113,33 +94,12 @@ def incremental_feed_merge(spark: SparkSession, snapshot: DataFrame, changes: Da
     if days is None:
         days = arrival_days(changes)
         days = days if finished else days[:-1]
-    done = _read_progress(spark, out)
-    todo = [d for d in days if done is None or d > done]
-    if stop_after is not None:
-        todo = todo[:stop_after]
-    previous = done
-    for day in todo:
-        batch = changes.where(utc_day("received_at") == F.lit(day).cast("date"))
-        usable, quarantined = split_feed(batch)
+    table = maintained_table(spark, os.path.join(out, "table"))
+    newest = start_from(table, snapshot, rows_per_bucket)
+    numbered = [(day, (day - dt.date(1970, 1, 1)).days) for day in days]
+    todo = [(day, number) for day, number in numbered if number > newest.version]
+    for day, number in todo[:stop_after]:
+        usable, quarantined = split_feed(changes.where(_received_on(day)))
         write_table(quarantined, os.path.join(out, "quarantine", f"day={day}"))
-        candidates = usable.select(*CHANGE_COLUMNS)
-        if previous is not None:
-            prior = spark.read.parquet(os.path.join(out, "winners", f"day={previous}"))
-            candidates = _as_changes(prior).unionByName(candidates)
-        fresh = latest_changes(candidates).select(*_WINNER_COLUMNS)
-        winners_path = os.path.join(out, "winners", f"day={day}")
-        write_table(fresh, winners_path)
-        winners = spark.read.parquet(winners_path)
-        write_table(apply_winners(snapshot, winners), os.path.join(out, "table", f"day={day}"))
-        _write_progress(spark, out, day)
-        previous = day
-    last = _read_progress(spark, out)
-    if last is None:
-        return snapshot.select(*SUBSCRIBER_COLUMNS)
-    return spark.read.parquet(os.path.join(out, "table", f"day={last}"))
-
-
-def _as_changes(winners: DataFrame) -> DataFrame:
-    """Winner rows shaped as usable changes, so they compete with new deliveries."""
-    return winners.withColumn("received_at", F.lit(None).cast("timestamp")) \
-        .withColumn("source_system", F.lit(None).cast("string")).select(*CHANGE_COLUMNS)
+        newest = apply_batch(table, usable, newest, number)
+    return current_subscribers(table, newest)

@@ -253,7 +253,7 @@ def subscriber_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     out, checkpoint = _stream_folders(spark, "subscriber-stream-upsert")
     snapshot = _read(spark, folder, "subscribers")
     streams.subscriber_stream_upsert(spark, snapshot, table_path(folder, "subscriber_changes"), out, checkpoint)
-    return streams.read_maintained_table(spark, snapshot, out)
+    return streams.read_maintained_table(spark, out)
 
 
 def high_risk_alert_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.functions.utc import utc_day
-from churnlens.operators.changes import apply_winners, distinct_changes, split_feed, winner_rank
+from churnlens.operators.changes import distinct_changes, split_feed, winner_rank
 from churnlens.plans.churn.reports import STAYED, score_rows
-from churnlens.schema import CHANGE_COLUMNS, CHANGE_SCHEMA, SUBSCRIBER_COLUMNS
+from churnlens.plans.feed.maintained import apply_batch, current_subscribers, maintained_table, start_from
+from churnlens.schema import CHANGE_COLUMNS, CHANGE_SCHEMA
+from churnlens.sources.bucketed import ROWS_PER_BUCKET
 from churnlens.streaming import versions
 from churnlens.streaming.source import change_stream
 from churnlens.streaming.state import advance_latest
@@ -37,6 +39,13 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return query
 
 
+def _stored_batch(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """The batch, stored, so that several uses of it advance the streaming state only once."""
+    path = versions.version_path(root, batch_id)
+    batch.write.mode("overwrite").parquet(path)
+    return batch.sparkSession.read.schema(batch.schema).parquet(path)
+
+
 # -- each change exactly once -------------------------------------------------------
 
 def change_dedup_stream(spark: SparkSession, feed: str, out: str, checkpoint: str, *,
@@ -140,12 +149,13 @@ def latest_status_counts_stream(spark: SparkSession, feed: str, out: str, checkp
     the latest change per customer lives in the state store, and a customer
     moving from one status to another retracts one count and adds another.
     """
-    root = os.path.join(out, "counts")
+    root, moves = os.path.join(out, "counts"), os.path.join(out, "moved")
     clean_query, clean = clean_change_stream(spark, feed, out, checkpoint, files_per_trigger=files_per_trigger,
                                              available_now=available_now)
     updates = advance_latest(clean)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = _stored_batch(batch, moves, batch_id)
         removed = batch.where(F.col("prev_op") == "upsert").select(
             F.col("prev_status").alias("customer_status"), F.lit(-1).alias("customers"))
         added = batch.where(F.col("op") == "upsert").select(
@@ -216,33 +226,31 @@ def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def subscriber_stream_upsert(spark: SparkSession, snapshot: DataFrame, feed: str, out: str,
                              checkpoint: str, *, files_per_trigger: int | None = 1,
-                             available_now: bool = True) -> list[StreamingQuery]:
+                             available_now: bool = True, rows_per_bucket: int = ROWS_PER_BUCKET) -> list[StreamingQuery]:
     """Apply the feed to a maintained subscriber table in ``out/table``, one version per batch.
 
     A first query keeps each change once in ``out/clean`` and quarantines
-    unusable deliveries in ``out/clean/quarantine``.  The state store holds
-    each customer's latest applied change, so a change is applied at most
-    once and a late change never overwrites a later one.
+    unusable deliveries in ``out/clean/quarantine``.  The table holds each
+    customer's latest applied change, so a change is applied at most
+    once and a late change never overwrites a later one; a batch rewrites only
+    the buckets of the customers it changes.
     """
-    table_root = os.path.join(out, "table")
+    table = maintained_table(spark, os.path.join(out, "table"))
+    start_from(table, snapshot, rows_per_bucket)
     clean_query, clean = clean_change_stream(spark, feed, out, checkpoint, files_per_trigger=files_per_trigger,
                                              available_now=available_now)
-    updates = advance_latest(clean)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = versions.last_committed(spark, table_root, before=batch_id)
-        base = snapshot if previous is None else versions.read_version(spark, table_root, previous)
-        merged = apply_winners(base.select(*SUBSCRIBER_COLUMNS), batch)
-        versions.write_version(merged, table_root, batch_id)
+        apply_batch(table, batch, table.newest(before=batch_id), batch_id)
 
-    table_query = _run(updates.writeStream.foreachBatch(write_batch),
-                       os.path.join(checkpoint, "table"), available_now)
+    table_query = _run(clean.writeStream.foreachBatch(write_batch), os.path.join(checkpoint, "table"), available_now)
     return [clean_query, table_query]
 
 
-def read_maintained_table(spark: SparkSession, snapshot: DataFrame, out: str) -> DataFrame:
-    latest = versions.read_latest(spark, os.path.join(out, "table"))
-    return snapshot.select(*SUBSCRIBER_COLUMNS) if latest is None else latest.select(*SUBSCRIBER_COLUMNS)
+def read_maintained_table(spark: SparkSession, out: str) -> DataFrame:
+    """The subscribers after the last committed batch."""
+    table = maintained_table(spark, os.path.join(out, "table"))
+    return current_subscribers(table, table.newest())
 
 
 # -- alerts on high-risk customers ----------------------------------------------------
@@ -271,10 +279,7 @@ def high_risk_alert_stream(spark: SparkSession, snapshot: DataFrame, feed: str,
     known = high_risk(snapshot.where(F.col("customer_id").isNotNull())).select("customer_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Both uses below read the stored rows, so that the state is advanced once.
-        moved = versions.version_path(os.path.join(out, "moved"), batch_id)
-        batch.write.mode("overwrite").parquet(moved)
-        batch = spark.read.schema(batch.schema).parquet(moved)
+        batch = _stored_batch(batch, os.path.join(out, "moved"), batch_id)
         alerts = (high_risk(batch.where(F.col("op") == "upsert")).join(known, "customer_id", "left_anti")
                   .select("customer_id", "change_id", F.timestamp_micros("t").alias("changed_at"), "churn_risk_score",
                           F.col("monthly_charge").cast("decimal(12,2)").alias("monthly_charge")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators.changes import distinct_changes, latest_changes, merge_changes, with_neighbour
 from churnlens.plans.feed.jobs import incremental_feed_merge
+from churnlens.plans.feed.maintained import apply_batch, current_subscribers, maintained_table, start_from
 from churnlens.schema import CHANGE_SCHEMA, SUBSCRIBER_COLUMNS, SUBSCRIBER_SCHEMA
 from churnlens.sources import read_changes, table_path
 from tests.conftest import data_folder
@@ -94,6 +95,35 @@ def test_deliveries_that_reach_a_begun_day_later_are_merged(spark, small_feed, s
     assert _rows(whole) == _rows(merge_changes(snapshot, feed))
 
 
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
+    rows = [_state(f"C{n}", "Stayed") for n in range(200)] + [_state(None, "Stayed"), _state("C7", "Stayed")]
+    snapshot = spark.createDataFrame([tuple(r[c] for c in SUBSCRIBER_COLUMNS) for r in rows], SUBSCRIBER_SCHEMA)
+    table = maintained_table(spark, scratch)
+    start = newest = start_from(table, snapshot, rows_per_bucket=10)
+    assert start.buckets == 20 and len(start.written) == 21
+    batches = [[_change(1, "upsert", 5, 5, "C7", "Churned"), _change(2, "delete", 6, 6, "C9")],
+               [_change(3, "upsert", 4, 30, "C7", "Joined"), _change(4, "upsert", 5, 30, "C9", "Stayed"), _change(5, "upsert", 9, 31, "N", "Joined")]]
+    feeds = [spark.createDataFrame([tuple(r[f.name] for f in CHANGE_SCHEMA.fields) for r in b], CHANGE_SCHEMA) for b in batches]
+    for number, feed in enumerate(feeds):
+        for _ in range(2):  # a batch that is applied again gives the same table
+            made = apply_batch(table, feed, table.newest(before=number), number)
+        rewritten = {b for b, v in made.written.items() if v == number}
+        assert rewritten == set(table.touched(feed, made)) and len(rewritten) <= len(batches[number])
+        assert {b: v for b, v in made.written.items() if b not in rewritten} == {b: v for b, v in newest.written.items() if b not in rewritten}
+        newest = made
+    assert table.newest() == newest
+    assert _rows(current_subscribers(table, newest)) == _rows(merge_changes(snapshot, feeds[0].unionByName(feeds[1])))
+    assert _rows(current_subscribers(table, table.newest(before=1))) == _rows(merge_changes(snapshot, feeds[0]))
+
+
+def test_a_maintained_table_can_start_empty(spark, small_feed, scratch):
+    _, feed = small_feed
+    table = maintained_table(spark, scratch)
+    start = start_from(table, spark.createDataFrame([], SUBSCRIBER_SCHEMA))
+    assert current_subscribers(table, start).count() == 0
+    assert current_subscribers(table, apply_batch(table, feed.where("change_id = 5"), start, 0)).count() == 1
+
+
 def test_as_of_and_known_at_limit_the_changes(small_feed):
     snapshot, feed = small_feed
     cut = F.lit(T0 + dt.timedelta(hours=25)).cast("timestamp")

@@ -113,3 +113,11 @@ def test_segment_operators_on_another_table(spark):
     assert set(rows(lost)) == {("n", 2, 40, 10, 25.0), ("s", 2, 10, 5, 50.0)}
     assert set(rows(segment_profile(orders, ["region"], {"largest": F.max("id")}, key=None))) == {("n", 2, 2), ("s", 2, 3)}
     assert set(rows(condition_counts(orders, "id", [F.col("returned"), F.col("amount") > 9]))) == {(1, 2), (2, 1), (3, 1)}
+
+
+def test_revenue_by_category_reads_the_table_once(spark, tmp_path):
+    spark.createDataFrame([subscriber("a", "Churned", revenue="100.00", churn_category="Price")], SUBSCRIBER_SCHEMA).write.parquet(str(tmp_path / "s"))
+    report = reports.revenue_lost_by_category(spark.read.parquet(str(tmp_path / "s")))
+    report.collect()
+    final = report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan") == 1
