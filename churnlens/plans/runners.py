@@ -18,7 +18,7 @@ from churnlens.plans.audit import checks, cleaning
 from churnlens.plans.batch import report_set
 from churnlens.plans.churn import reports
 from churnlens.plans.estimates import reports as estimates
-from churnlens.plans.feed import attributes, jobs, merges
+from churnlens.plans.feed import attributes, daily_sketches, jobs, merges
 from churnlens.plans.feed import reports as feed
 from churnlens.plans.insight import reports as insight
 from churnlens.plans.insight import retention
@@ -206,6 +206,15 @@ def incremental_feed_merge(spark: SparkSession, folder: str) -> DataFrame:
                                        _read(spark, folder, "subscriber_changes"),
                                        scratch_path(spark, "incremental-feed-merge"), finished=True)
 
+
+
+def changed_customers_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise the feed per day and estimate from that how many customers changed in the last 7 and 28 days."""
+    summaries = daily_sketches.add_deliveries(spark, _read(spark, folder, "subscriber_changes"),
+                                              scratch_path(spark, "daily-sketches"), batch=0)
+    return daily_sketches.changed_customers_by_period(summaries)
+
+
 # -- estimates -----------------------------------------------------------------
 approx_customer_count = on_folder(estimates.approx_customer_count)
 approx_customers_per_city = on_folder(estimates.approx_customers_per_city)
@@ -241,6 +250,13 @@ def latest_status_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_status_counts(spark, out)
 
 
+def change_bursts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into summaries of each customer's changes; the bursts at the end."""
+    out, checkpoint = _stream_folders(spark, "change-bursts-stream")
+    streams.change_bursts_stream(spark, table_path(folder, "subscriber_changes"), out, checkpoint)
+    return streams.read_bursts(spark, out)
+
+
 def daily_change_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed into changes and customers per event day and op; the final counts."""
     out, checkpoint = _stream_folders(spark, "daily-change-counts-stream")

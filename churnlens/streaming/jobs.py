@@ -12,12 +12,12 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.functions.utc import utc_day
-from churnlens.operators.changes import distinct_changes, split_feed, winner_rank
+from churnlens.operators.changes import distinct_changes, micros, split_feed, time_slice, winner_rank
 from churnlens.plans.churn.reports import STAYED, score_rows
 from churnlens.plans.feed.maintained import apply_batch, current_subscribers, maintained_table, start_from
 from churnlens.schema import CHANGE_COLUMNS, CHANGE_SCHEMA
@@ -61,19 +61,13 @@ def change_dedup_stream(spark: SparkSession, feed: str, out: str, checkpoint: st
     found with a map-side combining aggregate, so a customer with a huge
     share of the feed still adds one row per batch.
     """
-    changes_root = os.path.join(out, "changes")
-    quarantine_root = os.path.join(out, "quarantine")
     winners_root = os.path.join(out, "winners")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        usable, quarantined = split_feed(batch)
-        quarantined.write.mode("overwrite").parquet(os.path.join(quarantine_root, f"batch_id={batch_id}"))
-        fresh = _without_earlier(spark, distinct_changes(usable), changes_root, batch_id)
-        written = os.path.join(changes_root, f"batch_id={batch_id}")
-        fresh.select(*CHANGE_COLUMNS, "id_range").write.mode("overwrite").partitionBy("id_range").parquet(written)
+        fresh = _keep_new_changes(spark, batch, out, batch_id)
         if with_winners:
             rest = [c for c in CHANGE_COLUMNS if c != "customer_id"]
-            winners = (spark.read.parquet(written).groupBy("customer_id")
+            winners = (fresh.groupBy("customer_id")
                        .agg(F.min_by(F.struct(*rest), winner_rank()).alias("__w"))
                        .select("customer_id", *[F.col(f"__w.{c}").alias(c) for c in rest]))
             winners.select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(
@@ -83,6 +77,17 @@ def change_dedup_stream(spark: SparkSession, feed: str, out: str, checkpoint: st
     return _run(writer, checkpoint, available_now)
 
 
+def _keep_new_changes(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """Store the batch's changes that no earlier batch had, quarantine unusable deliveries, and return what was stored."""
+    usable, quarantined = split_feed(batch)
+    quarantined.write.mode("overwrite").parquet(os.path.join(out, "quarantine", f"batch_id={batch_id}"))
+    changes_root = os.path.join(out, "changes")
+    fresh = _without_earlier(spark, distinct_changes(usable), changes_root, batch_id)
+    written = os.path.join(changes_root, f"batch_id={batch_id}")
+    fresh.select(*CHANGE_COLUMNS, "id_range").write.mode("overwrite").partitionBy("id_range").parquet(written)
+    return spark.read.schema(CHANGE_SCHEMA).parquet(written)
+
+
 def _without_earlier(spark: SparkSession, fresh: DataFrame, root: str, batch_id: int) -> DataFrame:
     """``fresh`` with its ``id_range``, without changes that an earlier batch has written below ``root``."""
     fresh = fresh.withColumn("id_range", F.floor(F.col("change_id") / CHANGES_PER_RANGE))
@@ -174,6 +179,51 @@ def read_status_counts(spark: SparkSession, out: str) -> DataFrame:
     return latest.select("customer_status", "customers")
 
 
+# -- bursts of changes to one customer -------------------------------------------------
+
+SUMMARY_SCHEMA = "customer_id string, slice bigint, first_at timestamp, last_at timestamp, changes bigint, sources array<string>"
+
+
+def change_bursts_stream(spark: SparkSession, feed: str, out: str, checkpoint: str, *, gap_seconds: int = 86_400,
+                         files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+    """Summarise the feed in ``out/slices`` so that ``read_bursts`` finds runs of changes less than ``gap_seconds`` apart.
+
+    Time is cut into slices as long as the gap, so a customer's changes within a slice
+    always belong together and one row can stand for all of them.  Each batch adds such rows for
+    the changes it brought first.  Rows of any batches add up, so a late change counts where
+    it happened, however late it is, and can join two runs; no batch reads the summaries again.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = _keep_new_changes(spark, batch, os.path.join(out, "clean"), batch_id)
+        added = fresh.groupBy("customer_id", time_slice("changed_at", gap_seconds).alias("slice")).agg(
+            F.min("changed_at").alias("first_at"), F.max("changed_at").alias("last_at"), F.count("*").alias("changes"),
+            F.collect_set("source_system").alias("sources"))
+        added.write.mode("overwrite").parquet(os.path.join(out, "slices", f"gap={gap_seconds}", f"batch_id={batch_id}"))
+
+    writer = change_stream(spark, feed, files_per_trigger=files_per_trigger).writeStream.foreachBatch(write_batch)
+    return _run(writer, checkpoint, available_now)
+
+
+def read_bursts(spark: SparkSession, out: str, *, gap_seconds: int = 86_400) -> DataFrame:
+    """Runs of at least two changes to one customer, each less than the gap after the one before.
+
+    A customer has at most one row per slice of time here, however many changes they had.
+    """
+    try:
+        summaries = spark.read.schema(SUMMARY_SCHEMA).parquet(os.path.join(out, "slices", f"gap={gap_seconds}"))
+    except AnalysisException:
+        summaries = spark.createDataFrame([], SUMMARY_SCHEMA)
+    slices = summaries.groupBy("customer_id", "slice").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("changes").alias("changes"),
+        F.array_distinct(F.flatten(F.collect_list("sources"))).alias("sources"))
+    in_order = Window.partitionBy("customer_id").orderBy("slice")
+    apart = micros("first_at") - F.lag(micros("last_at")).over(in_order) >= gap_seconds * 1_000_000
+    runs = slices.withColumn("apart", apart.cast("int")).withColumn("run", F.coalesce(F.sum("apart").over(in_order), F.lit(0)))
+    return runs.groupBy("customer_id", "run").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("changes").alias("changes"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("sources")))).cast("bigint").alias("sources")).where("changes > 1").drop("run")
+
+
 # -- changes per day of event time --------------------------------------------------
 
 def daily_change_counts_stream(spark: SparkSession, feed: str, out: str, checkpoint: str, *,
