@@ -23,6 +23,7 @@ from churnlens.plans.feed import reports as feed
 from churnlens.plans.insight import reports as insight
 from churnlens.plans.insight import retention
 from churnlens.plans.models import churn_models as models
+from churnlens.plans.models import effects
 from churnlens.session import scratch_path
 from churnlens.streaming import jobs as streams
 from churnlens.sources import read_changes, read_reasons, read_subscribers, table_path
@@ -290,6 +291,12 @@ def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
 
 customer_segmentation = on_folder(models.customer_segmentation)
 risk_weight_fit = on_folder(models.risk_weight_fit)
+churn_hazard_by_attribute = on_folder(effects.churn_hazard_by_attribute)
+
+
+def offer_effect_among_comparable(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare each offer's retention with that of comparable customers, and store how alike the groups are."""
+    return effects.offer_effect_among_comparable(_read(spark, folder, "subscribers"), scratch_path(spark, "offer-balance"))
 
 
 def churn_report_batch(spark: SparkSession, folder: str) -> DataFrame:
