@@ -18,10 +18,10 @@ from churnlens.plans.audit import checks, cleaning
 from churnlens.plans.batch import report_set
 from churnlens.plans.churn import reports
 from churnlens.plans.estimates import reports as estimates
-from churnlens.plans.feed import attributes, daily_sketches, jobs, merges
+from churnlens.plans.feed import attributes, city_shifts, daily_sketches, erasure, jobs, merges
 from churnlens.plans.feed import reports as feed
 from churnlens.plans.insight import reports as insight
-from churnlens.plans.insight import retention
+from churnlens.plans.insight import rate_change, retention
 from churnlens.plans.models import churn_models as models
 from churnlens.plans.models import effects
 from churnlens.session import scratch_path
@@ -135,6 +135,8 @@ feed_snapshot_reconciliation = on_folder(merges.feed_snapshot_reconciliation, "s
 reason_category_drift = on_folder(merges.reason_category_drift, "subscribers", "subscriber_changes")
 weekly_status_trend = on_folder(merges.weekly_status_trend, "subscribers", "subscriber_changes")
 current_executive_summary = on_folder(merges.current_executive_summary, "subscribers", "subscriber_changes")
+churn_shifts_by_city = on_folder(city_shifts.churn_shifts_by_city, "subscribers", "subscriber_changes")
+churn_rate_change_explained = on_folder(rate_change.churn_rate_change_explained, "subscribers", "subscriber_changes")
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -209,6 +211,12 @@ def incremental_feed_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def erase_deleted_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store snapshot, feed and log without deleted customers; the remaining feed."""
+    return erasure.erase_deleted_customers(_read(spark, folder, "subscribers"), _read(spark, folder, "subscriber_changes"),
+                                           scratch_path(spark, "erasure"))
+
+
 def changed_customers_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise the feed per day and estimate from that how many customers changed in the last 7 and 28 days."""
     summaries = daily_sketches.add_deliveries(spark, _read(spark, folder, "subscriber_changes"),
