@@ -14,7 +14,6 @@ ORDERED = {
     "top_churn_cities": ("city",),
     "top_churn_reasons": ("churn_reason", "churn_category"),
     "city_revenue_loss": ("city",),
-    "customer_risk_scores": ("churn_risk_score", "customer_id"),
     "high_value_churners": ("total_revenue", "customer_id"),
     "busiest_customers": ("changes", "customer_id"),
 }
