@@ -34,7 +34,11 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
              "footer form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol p pre section summary table tbody "
              "td tfoot th thead tr ul".split())
 #: Elements whose content is never text of the page.
-SILENT = set("script style head title noscript template iframe object svg canvas select option button textarea audio video".split())
+SILENT = set("script style head title noscript template iframe object svg canvas select datalist option button textarea audio video".split())
+#: Those that only their own end tag ends; the end of the element around them ends the others too.
+HOLDING = set("script style head title noscript template iframe object svg select textarea".split())
+#: Elements that leave an open head open; any other, or a text, begins the body.
+IN_HEAD = set("html head base link meta title style script noscript template".split())
 #: Blocks that end an open paragraph, list item or cell of the same kind.
 CLOSED_BY_SAME = set("p li dt dd tr td th".split())
 #: Attribute and element tokens of menus, notices, adverts, forms and comments.
@@ -63,16 +67,17 @@ class PageNodes(HTMLParser):
         self.nodes: list[list] = [[-1, frozenset(), 0, 0, 0, 0]]
         self.open: list[tuple[str, int]] = [("", 0)]
         self.texts: list[tuple[int, str]] = []
+        # Elements open inside a silent one, itself first.
         self.silent: list[str] = []
         self.links = 0
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag, attrs):
-        if tag in SILENT:
-            self.silent.append(tag)
-        elif self.silent and tag == "body":
+        if tag == "body" or self.silent == ["head"] and tag not in IN_HEAD:
             self.silent.clear()
+        if tag in SILENT or self.silent and tag in BLOCKS:
+            self.silent.append(tag)
         if tag == "a":
             self.links = 1
         elif tag == "br":
@@ -89,17 +94,23 @@ class PageNodes(HTMLParser):
         self.nodes.append([parent, tokens, self.nodes[parent][2] + 1, 0, 0, 0])
 
     def handle_endtag(self, tag):
-        if self.silent:
-            if tag in self.silent:
-                del self.silent[self.silent.index(tag):]
+        around = tag in BLOCKS and any(t == tag for t, _ in self.open)
+        if tag in self.silent:
+            # The innermost one of that name ends, with all that is open in it.
+            del self.silent[len(self.silent) - 1 - self.silent[::-1].index(tag):]
             return
+        if self.silent and (not around or HOLDING & set(self.silent)):
+            return
+        self.silent.clear()
         if tag == "a":
             self.links = 0
-        if tag in BLOCKS and any(t == tag for t, _ in self.open):
+        if around:
             while self.open.pop()[0] != tag:
                 pass
 
     def handle_data(self, data):
+        if self.silent == ["head"] and data.strip():
+            self.silent.clear()
         if not self.silent:
             node = self.open[-1][1]
             self.texts.append((node, data))
@@ -227,7 +238,8 @@ def with_main_text(pages: DataFrame, model: BoostedTrees | None, html_col: str =
     Character references are decoded, white space inside a block becomes one
     space, and blocks follow each other in page order, joined by one space.  NULL
     and empty pages, and pages without an article, have the empty text.  Without
-    a model, everything but scripts, styles and the like is kept.
+    a model, everything but scripts, styles and the like is kept.  Equal pages get
+    equal texts, in a row each, and a column called ``out_col`` is replaced.
     """
     @F.pandas_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -1,6 +1,6 @@
 import pytest
 
-from churnlens.llm.main_text import fit_main_text, with_main_text
+from churnlens.llm.main_text import PageNodes, fit_main_text, with_main_text
 
 # Made-up pages.
 TEXT = "A long sentence of the article that goes on for a while, as sentences do. "
@@ -38,3 +38,16 @@ def test_articles_in_a_page_named_after_its_other_parts(spark, start, end):
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, html string")
     assert with_main_text(pages, fit_main_text(pages)).count() == 0
+
+
+@pytest.mark.parametrize("before", [
+    "<datalist><option value=a></datalist>", "<select><option>One<option>Two</select>", "<div><option>Stray</div>", "<div><button>Go</div>",
+    "<button><div>Go</div> now</button>", "<head><title>T</title><meta name=x>", "<html><head><script>var a</script><noscript><p>No</p></noscript>",
+    "<head><title>T</title></head>", "<video><p>Old browser</video>", "<svg><title>Icon</title><g></svg>", "<div><audio>Old</div>"])
+def test_omitted_end_tags_hide_nothing_that_follows(before):
+    page = PageNodes(f"{before}<article><p>First<p>Second<ul><li>Third<li>Fourth</ul></article>")
+    assert [text for _, text in page.texts] == ["First", "Second", "Third", "Fourth"]
+
+
+def test_text_ends_an_open_head():
+    assert [t.lstrip("\n ") for _, t in PageNodes("<head><title>T</title> \nPlain text <b>goes</b> on").texts] == ["Plain text ", "goes", "on"]
