@@ -136,9 +136,11 @@ def find_notices(text: str, min_coverage: float) -> list[tuple[str, float, int,
     # Where notices overlap, the one that explains most words of the text stays.
     kept: list[tuple[str, float, int, int]] = []
     for _, notice in sorted(found, key=lambda f: (-f[0], -f[1][1], f[1])):
-        if all(notice[3] <= other[2] or notice[2] >= other[3] for other in kept):
-            kept.append(notice)
-    return sorted(kept, key=lambda n: n[2])
+        # Those kept are in text order and do not overlap, so only the neighbours can be in the way.
+        at = bisect_left(kept, notice[2], key=lambda other: other[2])
+        if (not at or kept[at - 1][3] <= notice[2]) and (at == len(kept) or notice[3] <= kept[at][2]):
+            kept.insert(at, notice)
+    return kept
 
 
 def prepared(template: str) -> tuple[list[str], Counter, set[int]]:

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.storage import stored, text_of
@@ -224,6 +224,18 @@ def _counted_repeats(contexts: DataFrame, length: int) -> DataFrame:
     return each.join(often, "digest").select("anchor", "context", "low", F.col("low").alias("high"))
 
 
+def _joined(spans: DataFrame) -> DataFrame:
+    """``spans`` with those that touch or overlap joined, as far as they start in the same ``PIECE`` of a text.
+
+    A text that repeats a few bytes over and over has a span at almost every position, but few are left of them.
+    """
+    piece = Window.partitionBy("of_id", "of_hash", "piece").orderBy("low")
+    reached = F.max("high").over(piece.rowsBetween(Window.unboundedPreceding, -1))
+    apart = spans.withColumn("piece", F.floor(F.col("low") / PIECE)).withColumn("apart", F.coalesce(F.col("low") > reached, F.lit(True)))
+    return (apart.withColumn("stretch", F.sum(F.col("apart").cast("int")).over(piece.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("of_id", "of_hash", "piece", "stretch").agg(F.min("low").alias("low"), F.max("high").alias("high")))
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
     """What is left of each document without its repeated passages.
 
@@ -251,10 +263,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .unionByName(_counted_repeats(fetched.filter(F.col("variants") > SORTED_CONTEXTS), length)))
     repeats = stored(whole.unionByName(found), "passage-repeats")
 
-    spans = (runs.join(repeats, ["anchor", "context"])
-             .groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"))
-             .agg(F.collect_set(F.struct((F.col("first") + F.col("low")).alias("low"),
-                                         (F.col("first") + F.col("high") + length).alias("high"))).alias("spans")))
+    spans = _joined(runs.join(repeats, ["anchor", "context"]).select(
+        F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), (F.col("first") + F.col("low")).alias("low"),
+        (F.col("first") + F.col("high") + length).alias("high"))).groupBy("of_id", "of_hash").agg(
+            F.collect_list(F.struct("low", "high")).alias("spans"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -60,5 +60,19 @@ def test_a_long_text_keeps_what_occurs_once(documents):
     assert found == dict(enumerate(brute(texts, 400)))
 
 
+def test_a_long_run_of_one_byte(documents):
+    # With ends of their own, these texts have a passage starting at almost every byte, but one removed stretch each.
+    texts = ["start " + "a" * 300_000 + " end", "b" * 1_000, "other text"]
+    found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"]) for r in passages.without_repeats(documents(list(enumerate(texts)))).collect()}
+    assert found == {0: (300_010, 300_000, 1), 1: (1_000, 1_000, 1), 2: (10, 0, 0)}
+
+
+def test_touching_spans_are_joined(spark):
+    rows = [(1, 0, 5), (1, 5, 9), (1, 2, 4), (1, 10, 12), (1, 10, 12), (2, 3, 4), (2, passages.PIECE, passages.PIECE + 2), (None, 1, 2)]
+    spans = spark.createDataFrame([(i, 7, a, b) for i, a, b in rows], "of_id long, of_hash long, low long, high long")
+    assert {(r.of_id, r.low, r.high) for r in passages._joined(spans).collect()} == {
+        (1, 0, 9), (1, 10, 12), (2, 3, 4), (2, passages.PIECE, passages.PIECE + 2), (None, 1, 2)}
+
+
 def test_empty_table(documents):
     assert passages.without_repeats(documents([])).count() == 0
