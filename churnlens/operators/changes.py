@@ -142,27 +142,30 @@ def win_backs(upserts_with_prev: DataFrame) -> Column:
         F.coalesce(F.col("prev_customer_status") == "Churned", F.lit(False))
 
 
-def winner_rank() -> Column:
+def winner_rank(columns: Sequence[str] | None = None) -> Column:
     """Sort key whose minimum is a customer's winning delivery.
 
     Latest ``changed_at``, then largest ``change_id``; among deliveries of
     that change the earliest received, then the remaining columns ascending
     with NULL first, so the pick is the same delivery ``distinct_changes``
-    keeps and never depends on task order.
+    keeps and never depends on task order.  ``columns`` names those that the
+    caller needs; no others are read then.
     """
     rest = [F.col(c) for c in CHANGE_COLUMNS
-            if c not in ("change_id", "changed_at", "received_at", "customer_id")]
+            if c not in ("change_id", "changed_at", "received_at", "customer_id")
+            and (columns is None or c == "op" or c in columns)]
     return F.struct((-micros("changed_at")).alias("k1"), (-F.col("change_id")).alias("k2"),
                     F.col("received_at").alias("k3"), *rest)
 
 
-def latest_changes(changes: DataFrame, *, as_of: Column | None = None,
-                   known_at: Column | None = None) -> DataFrame:
+def latest_changes(changes: DataFrame, *, as_of: Column | None = None, known_at: Column | None = None,
+                   columns: Sequence[str] | None = None) -> DataFrame:
     """Per customer, the winning usable change: latest ``changed_at``, then largest ``change_id``.
 
     Only changes with ``changed_at < as_of`` and a delivery received at or
     before ``known_at`` take part.  Returns ``customer_id``, ``op``,
-    ``changed_at``, ``change_id`` and the 20 state columns.  The winner is
+    ``changed_at``, ``change_id`` and the other 19 state columns, or those of
+    them that ``columns`` names, in which case no others are read.  The winner is
     found with an aggregate that combines map-side, so a busy customer costs
     one row per task before the shuffle; redeliveries tie with themselves and
     change nothing.
@@ -172,15 +175,15 @@ def latest_changes(changes: DataFrame, *, as_of: Column | None = None,
         usable = usable.where(F.col("changed_at") < as_of)
     if known_at is not None:
         usable = usable.where(F.col("received_at") <= known_at)
-    state = [c for c in SUBSCRIBER_COLUMNS if c != "customer_id"]
+    state = [c for c in SUBSCRIBER_COLUMNS if c != "customer_id" and (columns is None or c in columns)]
     payload = F.struct(*[F.col(c) for c in ["op", "changed_at", "change_id", *state]])
-    winners = usable.groupBy("customer_id").agg(F.min_by(payload, winner_rank()).alias("__w"))
+    winners = usable.groupBy("customer_id").agg(F.min_by(payload, winner_rank(columns)).alias("__w"))
     return winners.select("customer_id", *[F.col(f"__w.{c}").alias(c)
                                            for c in ["op", "changed_at", "change_id", *state]])
 
 
-def apply_winners(snapshot: DataFrame, winners: DataFrame) -> DataFrame:
-    """The snapshot after applying per-customer winning changes.
+def apply_winners(snapshot: DataFrame, winners: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The snapshot after applying per-customer winning changes, with the named ``columns`` only if given.
 
     Snapshot rows of customers without a winner stay as they are (NULL IDs
     and repeated rows included); each customer whose winner is an upsert gets
@@ -192,14 +195,14 @@ def apply_winners(snapshot: DataFrame, winners: DataFrame) -> DataFrame:
     untouched = (snapshot.where(F.col("customer_id").isNotNull())
                  .join(keys, "customer_id", "left_anti")
                  .unionByName(snapshot.where(F.col("customer_id").isNull())))
-    upserted = winners.where(F.col("op") == "upsert").select(*SUBSCRIBER_COLUMNS)
-    return untouched.select(*SUBSCRIBER_COLUMNS).unionByName(upserted)
+    kept = SUBSCRIBER_COLUMNS if columns is None else columns
+    return untouched.select(*kept).unionByName(winners.where(F.col("op") == "upsert").select(*kept))
 
 
 def merge_changes(snapshot: DataFrame, changes: DataFrame, *, as_of: Column | None = None,
-                  known_at: Column | None = None) -> DataFrame:
-    """The subscriber table after the feed's changes (optionally as of a time)."""
-    return apply_winners(snapshot, latest_changes(changes, as_of=as_of, known_at=known_at))
+                  known_at: Column | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+    """The subscriber table after the feed's changes (optionally as of a time, or with some ``columns`` only)."""
+    return apply_winners(snapshot, latest_changes(changes, as_of=as_of, known_at=known_at, columns=columns), columns)
 
 
 def micros(ts: str | Column) -> Column:

@@ -41,9 +41,20 @@ def row_copies(df: DataFrame, columns: Sequence[str], name: str = "row_copies")
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(name))
 
 
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """Two independent hashes, 96 bits in all, that tell rows apart by ``columns``; NULLs count as equal.
+
+    Shuffling it instead of wide rows makes comparing them cheap.
+    """
+    # Hashes skip NULLs, so where they are is hashed as well.
+    parts = [*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns]]
+    return F.struct(F.xxhash64(*parts).alias("long"), F.hash(*parts).alias("short"))
+
+
 def conflicting_records(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Keys whose rows disagree in some column, with row and version counts."""
-    versions = row_copies(df.where(F.col(key).isNotNull()), columns, "__copies")
+    rows = df.where(F.col(key).isNotNull()).select(key, row_fingerprint(columns).alias("__row"))
+    versions = row_copies(rows, [key, "__row"], "__copies")
     return (versions.groupBy(key)
             .agg(F.sum("__copies").cast("bigint").alias("rows"),
                  F.count(F.lit(1)).alias("versions"))

@@ -94,14 +94,13 @@ def issues_per_row(quarantined: DataFrame) -> DataFrame:
 
 
 def subscriber_quality_gate(subscribers: DataFrame, out: str) -> DataFrame:
-    """Store passing rows in ``out/clean`` and failing ones in ``out/quarantine``; report the failures.
+    """Store the checked rows in ``out``, passing ones in ``passed=true`` and failing ones in ``passed=false``; report the failures.
 
     The report has one row per input row and failed rule.
     """
-    clean, quarantined = split_by_quality(subscribers)
-    write_table(clean, f"{out}/clean")
-    write_table(quarantined, f"{out}/quarantine")
-    return issues_per_row(subscribers.sparkSession.read.parquet(f"{out}/quarantine"))
+    checked = _rows_with_issues(subscribers).select(*SUBSCRIBER_COLUMNS, "issues", (F.size("issues") == 0).alias("passed"))
+    write_table(checked, out, partition_by=["passed"])
+    return issues_per_row(subscribers.sparkSession.read.schema(checked.schema).parquet(out).where("not passed"))
 
 
 def reason_dictionary_check(subscribers: DataFrame, reasons: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def snapshot_feed_status_drift(snapshot: DataFrame, changes: DataFrame) -> DataF
               .agg(F.count(F.lit(1)).alias("__rows"),
                    F.max("customer_status").alias("old_status"))
               .where(F.col("__rows") == 1))
-    winners = latest_changes(changes).select(
+    winners = latest_changes(changes, columns=["customer_status"]).select(
         "customer_id", F.col("op").alias("__op"), F.col("customer_status").alias("__new"))
     joined = single.join(winners, "customer_id", "left")
     new_status = (F.when(F.col("__op").isNull(), F.col("old_status"))
@@ -82,7 +82,7 @@ def reason_category_drift(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("__rows"),
                    F.max(F.struct("customer_status", "churn_reason", "churn_category")).alias("__s"))
               .where((F.col("__rows") == 1) & (F.col("__s.customer_status") == "Churned")))
-    churn_upserts = distinct_changes(changes).where(
+    churn_upserts = distinct_changes(changes, ["customer_status", "churn_category"]).where(
         (F.col("op") == "upsert") & (F.col("customer_status") == "Churned"))
     last_churn = churn_upserts.groupBy("customer_id").agg(
         F.max_by(F.col("churn_category"), F.struct("changed_at", "change_id")).alias("feed_category"))
@@ -120,7 +120,7 @@ def feed_snapshot_reconciliation(snapshot: DataFrame, changes: DataFrame) -> Dat
 
 def current_executive_summary(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """The executive headline figures over the table after the feed is merged."""
-    return kpi_summary(subscriber_upsert(snapshot, changes))
+    return kpi_summary(merge_changes(snapshot, changes, columns=["customer_status", "total_revenue", "monthly_charge", "churn_category"]))
 
 
 def _week_after(ts: Column) -> Column:
@@ -149,7 +149,7 @@ def weekly_status_trend(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         F.coalesce(F.sum("__stayed0"), F.lit(0)).alias("__b_stayed"))
 
     week_state = usable.groupBy("customer_id", _week_after(F.col("changed_at")).alias("as_of")).agg(
-        F.min_by(F.struct("op", "customer_status"), winner_rank()).alias("__w"))
+        F.min_by(F.struct("op", "customer_status"), winner_rank(["customer_status"])).alias("__w"))
     present = (F.col("__w.op") == "upsert").cast("int")
     flagged = week_state.select(
         "customer_id", "as_of",

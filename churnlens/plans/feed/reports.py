@@ -24,6 +24,7 @@ from churnlens.operators.changes import (
     win_backs,
     with_neighbour,
 )
+from churnlens.operators.quality import row_copies, row_fingerprint
 from churnlens.operators.shares import share_of_total, top_k
 from churnlens.schema import CHANGE_COLUMNS
 
@@ -45,9 +46,10 @@ def redelivery_by_source(changes: DataFrame) -> DataFrame:
     """How often each source delivers a change more than once, and how far apart.
 
     Three aggregation levels, each smaller than the last: distinct delivery
-    rows, then change_ids, then sources.
+    rows (by their fingerprints), then change_ids, then sources.
     """
-    versions = changes.groupBy(*CHANGE_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+    versions = row_copies(changes.select("source_system", "change_id", "received_at", row_fingerprint(CHANGE_COLUMNS).alias("__row")),
+                          ["source_system", "change_id", "received_at", "__row"], "__copies")
     per_change = versions.groupBy("source_system", "change_id").agg(
         F.sum("__copies").alias("__rows"),
         F.count(F.lit(1)).alias("__versions"),

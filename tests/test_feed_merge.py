@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators.changes import distinct_changes, latest_changes, merge_changes, with_neighbour
+from churnlens.plans.feed import merges
 from churnlens.plans.feed.jobs import incremental_feed_merge
 from churnlens.plans.feed.maintained import apply_batch, current_subscribers, maintained_table, start_from
 from churnlens.schema import CHANGE_SCHEMA, SUBSCRIBER_COLUMNS, SUBSCRIBER_SCHEMA
-from churnlens.sources import read_changes, table_path
+from churnlens.sources import read_changes, read_subscribers, table_path
 from tests.conftest import data_folder
 
 T0 = dt.datetime(2026, 4, 1, 8, 0, 0)
@@ -124,6 +125,18 @@ def test_a_maintained_table_can_start_empty(spark, small_feed, scratch):
     assert current_subscribers(table, apply_batch(table, feed.where("change_id = 5"), start, 0)).count() == 1
 
 
+@pytest.mark.parametrize("report, unread", [
+    (merges.weekly_status_trend, 18), (merges.snapshot_feed_status_drift, 18), (merges.current_executive_summary, 15), (merges.reason_category_drift, 17)])
+def test_reports_read_only_the_feed_columns_they_need(spark, report, unread):
+    folder = data_folder("sf0.001")
+    df = report(read_subscribers(spark, table_path(folder, "subscribers")), read_changes(spark, table_path(folder, "subscriber_changes")))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # Nested schemas apart, a scan's columns are those after "struct<"; only the feed has change_id.
+    scans = [part.split(">")[0].split(",") for part in plan.split("ReadSchema: struct<")[1:] if "change_id" in part.split(">")[0]]
+    state = set(SUBSCRIBER_COLUMNS) - {"customer_id"}
+    assert scans and all(len(state - {c.split(":")[0] for c in columns}) >= unread for columns in scans)
+
+
 def test_as_of_and_known_at_limit_the_changes(small_feed):
     snapshot, feed = small_feed
     cut = F.lit(T0 + dt.timedelta(hours=25)).cast("timestamp")
