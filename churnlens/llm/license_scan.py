@@ -26,12 +26,34 @@ GNU_PROGRAM = ("This program is free software: you can redistribute it and/or mo
 WORK = "This work is licensed under the {} License"
 CREATIVE_COMMONS = "This work is licensed under a Creative Commons {} License"
 
-#: Notices by the license they name, and sentences that only the license's own text has.
+#: Conditions that the texts of several licenses share.
+BSD_START = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+             "following conditions are met: ")
+BSD_KEEP_NOTICE = ("Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+                   "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+                   "the following disclaimer in the documentation and/or other materials provided with the distribution. ")
+BSD_NO_ENDORSEMENT = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                      "products derived from this software without specific prior written permission. ")
+AS_IS = "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
+
+#: Notices by the license they name, whole texts of short licenses, and sentences that only a long license's own text has.
 TEMPLATES = {
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License",
+    "MIT": ["Released under the MIT License.", "Licensed under the MIT License", "uses the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files, to deal in the Software without restriction"],
-    "ISC": ["Released under the ISC License", "Licensed under the ISC License",
+            "documentation files, to deal in the Software without restriction",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
+            "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+            "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and "
+            "this permission notice shall be included in all copies or substantial portions of the Software. " + AS_IS +
+            "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS "
+            "BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, "
+            "OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0", "Licensed under the Boost Software License",
+                "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+                "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, "
+                "and transmit the Software, and to prepare derivative works of the Software"],
+    "ISC": ["Released under the ISC License", "Licensed under the ISC License", "uses the ISC License",
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
@@ -57,9 +79,9 @@ TEMPLATES = {
             "The contents of this file are subject to the Mozilla Public License Version 1.1"],
     "EPL": [WORK.format("Eclipse Public"), "Licensed under the Eclipse Public License",
             "This program and the accompanying materials are made available under the terms of the Eclipse Public License"],
-    "BSD": ["Released under the BSD License", "Licensed under the BSD License",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-            "the following conditions are met"],
+    "BSD": ["Released under the BSD License", "Licensed under the BSD License", "uses the BSD License", BSD_START],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License", BSD_START + BSD_KEEP_NOTICE],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", BSD_START + BSD_KEEP_NOTICE + BSD_NO_ENDORSEMENT],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
     "CC0": ["Licensed under CC0", "Released under CC0", "Creative Commons CC0 1.0 Universal",
             "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"],
@@ -72,8 +94,20 @@ TEMPLATES = {
     "CC-BY-NC-ND": ["Licensed under CC BY-NC-ND", CREATIVE_COMMONS.format("Attribution-NonCommercial-NoDerivatives"),
                     CREATIVE_COMMONS.format("Attribution-NonCommercial-NoDerivs")],
 }
+#: Identifiers in machine-readable tags, by license.
+SPDX = {
+    "MIT": ["MIT"], "BSL-1.0": ["BSL-1.0"], "ISC": ["ISC"], "Apache-2.0": ["Apache-2.0"],
+    "GPL": ["GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"],
+    "LGPL": ["LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later"],
+    "AGPL": ["AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later"], "MPL": ["MPL-1.1", "MPL-2.0"], "EPL": ["EPL-1.0", "EPL-2.0"],
+    "BSD-2-Clause": ["BSD-2-Clause"], "BSD-3-Clause": ["BSD-3-Clause"], "Unlicense": ["Unlicense"], "CC0": ["CC0-1.0"],
+    "CC-BY": ["CC-BY-4.0"], "CC-BY-SA": ["CC-BY-SA-4.0"],
+}
+for _license, _identifiers in SPDX.items():
+    TEMPLATES[_license] += [f"SPDX-License-Identifier: {i}" for i in _identifiers]
+
 #: Words that tell licenses with otherwise equal notices apart; a notice has all of those in its template.
-NAMING = re.compile(r"mit|isc|bsd|apache|general|lesser|library|affero|mozilla|eclipse|artistic|cc0|by(-\w+)*|attribution(-\w+)*")
+NAMING = re.compile(r"boost|uses|[23]-clause|mit|isc|bsd|apache|general|lesser|library|affero|mozilla|eclipse|artistic|cc0|by(-\w+)*|attribution(-\w+)*")
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 
