@@ -6,16 +6,21 @@ largest bound over all pivots limits the inner product from above.  A task looks
 at its candidates in the order of that limit and stops as soon as no further one
 can enter the best k, so the result is exact.
 
-Candidates and queries are kept in blocks of bounded size, and a task meets one
-block of each.
+Candidates and queries are sorted by their nearest pivot and their distance from it
+and kept in blocks of bounded size; a task meets one block of each.  A block knows how
+near and far its vectors are from every pivot, which limits all their products at once.  Each
+block of queries first meets the most promising candidates; what it finds there rules out
+every block whose limit is lower.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +31,10 @@ CANDIDATE_BLOCK, QUERY_BLOCK = 8_192, 1_024
 #: Pivots, chosen far from each other among a sample of this many vectors.
 PIVOTS, PIVOT_SAMPLE = 16, 1_000
 
-BLOCK = "ids binary, vectors binary, distances binary"
+#: Blocks whose limits are compared with a block of queries at once.
+LIMITS_AT_ONCE = 4_096
+
+BLOCK = "block long, ids binary, vectors binary, distances binary, near binary, far binary, norm double"
 
 
 def quantised(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
@@ -58,17 +66,51 @@ def matrix(vectors: list, width: int) -> np.ndarray:
 
 
 def in_blocks(rows: DataFrame, pivots: np.ndarray, width: int, size: int) -> DataFrame:
-    """Rows gathered into blocks with their table of pivot distances."""
-    def pack(block: pd.DataFrame) -> pd.DataFrame:
-        v = matrix(list(block["v"]), width)
-        distances = np.linalg.norm(v[:, None, :] - pivots[None], axis=2) if len(v) < 64 else np.stack(
-            [np.linalg.norm(v - p, axis=1) for p in pivots], axis=1)
-        return pd.DataFrame({"ids": [block["vec_id"].to_numpy(np.int64).tobytes()], "vectors": [v.tobytes()],
-                             "distances": [distances.tobytes()]})
+    """Blocks of vectors that lie close together, with their table of pivot distances.
 
-    blocks = -(-rows.count() // size)
-    return (rows.dropDuplicates(["vec_id", "v"]).withColumn("block", F.pmod(F.xxhash64("vec_id", "v"), F.lit(max(1, blocks))))
-            .groupBy("block").applyInPandas(pack, BLOCK))
+    ``near`` and ``far`` are the least and greatest distance from each pivot, ``norm`` is the greatest squared length.
+    """
+    kind = dict(rows.dtypes)["vec_id"]
+
+    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            apart = distances_to(pivots, matrix(list(batch["v"]), width))
+            yield batch.assign(cell=apart.argmin(axis=1).astype(np.int32), distance=apart.min(axis=1))
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, made = None, TaskContext.get().partitionId() << 32
+        for batch in itertools.chain(batches, [None]):
+            waiting = batch if waiting is None else waiting if batch is None else pd.concat([waiting, batch])
+            while waiting is not None and len(waiting) > (0 if batch is None else size):
+                # A block holds one pivot's vectors.
+                block = waiting.iloc[:size]
+                block = block[(block["cell"] == block["cell"].iloc[0]).cummin()]
+                waiting = waiting.iloc[len(block):]
+                v = matrix(list(block["v"]), width)
+                apart = distances_to(pivots, v)
+                yield pd.DataFrame([(made, block["vec_id"].to_numpy(np.int64).tobytes(), v.tobytes(), apart.tobytes(), apart.min(axis=0).tobytes(),
+                                     apart.max(axis=0).tobytes(), float((v * v).sum(axis=1).max()))], columns=[c.split()[0] for c in BLOCK.split(", ")])
+                made += 1
+
+    placed = stored(rows.dropDuplicates(["vec_id", "v"]).mapInPandas(locate, f"vec_id {kind}, v array<double>, cell int, distance double"), "vectors")
+    order = ["cell", "distance", "vec_id"]
+    blocks = max(1, -(-placed.count() // size))
+    return placed.repartitionByRange(blocks, *order).sortWithinPartitions(*order).mapInPandas(pack, BLOCK)
+
+
+def distances_to(pivots: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """The distance of each row of ``v`` from each pivot."""
+    return np.stack([np.linalg.norm(v - p, axis=1) for p in pivots], axis=1)
+
+
+def product_limits(norms: np.ndarray, distances: np.ndarray, near: np.ndarray, far: np.ndarray, largest: np.ndarray) -> np.ndarray:
+    """For each query and block, what no inner product of the two exceeds."""
+    apart = np.zeros((len(norms), len(largest)))
+    for d, low, high in zip(distances.T, near.T, far.T):
+        np.maximum(apart, np.maximum(d[:, None] - high, low - d[:, None]), out=apart)
+    both = norms[:, None] + largest
+    # A little more than the exact limit, for the rounding of the distances.
+    return (both - apart * apart) / 2 + 1e-6 * both + 1e-3
 
 
 def best_of_block(query: tuple, block: tuple, k: int) -> list[tuple]:
@@ -121,7 +163,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col:
     width = max(width, asked.agg(F.max(F.size("v"))).first()[0] or 0)
     pivots = choose_pivots(rows, width)
     candidates = stored(in_blocks(rows, pivots, width, CANDIDATE_BLOCK), "vector-blocks")
-    asked = stored(in_blocks(asked, pivots, width, QUERY_BLOCK), "query-blocks")
+    asked = stored(in_blocks(asked, pivots, width, QUERY_BLOCK), "query-blocks").withColumnsRenamed({
+        c.split()[0]: f"q_{c.split()[0]}" for c in BLOCK.split(", ")})
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def read(row: pd.Series, prefix: str) -> tuple:
@@ -131,10 +174,68 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col:
             for _, row in batch.iterrows():
                 yield pd.DataFrame(best_of_block(read(row, "q_"), read(row, ""), k), columns=["query_id", "vec_id", "score"])
 
-    # Every block of queries meets every block of candidates; a task takes one such pair at a time.
-    pairs = candidates.crossJoin(asked.select(*[F.col(c).alias("q_" + c) for c in asked.columns]))
-    tasks = max(1, candidates.count() * asked.count())
-    best = pairs.repartition(min(tasks, 10_000)).mapInPandas(search, result)
+    def searched(pairs: DataFrame) -> DataFrame:
+        """The best of each pair of blocks; a task takes one pair at a time."""
+        full = pairs.join(candidates, "block").join(asked, "q_block").select("ids", "vectors", "distances", "q_ids", "q_vectors", "q_distances")
+        return full.repartition(max(1, min(pairs.count(), 10_000))).mapInPandas(search, result)
+
+    first = stored(first_pairs(candidates, asked, len(pivots)), "first-pairs")
+    found = stored(searched(first), "first-matches")
+    score = F.sort_array(F.collect_list("score"), asc=False)
+    reached = found.groupBy("query_id").agg(F.get(score, F.lit(k - 1)).alias("reached")).filter("reached is not null")
+    others = stored(promising_pairs(candidates, asked, len(pivots), reached).join(first, ["q_block", "block"], "left_anti"), "further-pairs")
+    best = found.unionByName(searched(others))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (best.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
+
+
+def _with_limits(candidates: DataFrame, asked: DataFrame) -> DataFrame:
+    """Every block of queries beside the ranges of all blocks of candidates, some thousand ranges in a row; no vector of theirs is read."""
+    packs = candidates.groupBy(F.pmod(F.xxhash64("block"), F.lit(1 + candidates.count() // LIMITS_AT_ONCE)).alias("pack")).agg(
+        F.collect_list(F.struct("block", "near", "far", "norm")).alias("blocks"))
+    return asked.crossJoin(packs.select("blocks"))
+
+
+def _limits(row: pd.Series, pivots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks in a row of ``_with_limits``, and the limit for each query and block."""
+    near, far = (np.frombuffer(b"".join(b[c] for b in row["blocks"])).reshape(-1, pivots) for c in ("near", "far"))
+    distances = np.frombuffer(row["q_distances"]).reshape(-1, pivots)
+    vectors = np.frombuffer(row["q_vectors"]).reshape(len(distances), -1)
+    largest = np.array([b["norm"] for b in row["blocks"]])
+    return np.array([b["block"] for b in row["blocks"]]), product_limits((vectors * vectors).sum(axis=1), distances, near, far, largest)
+
+
+def first_pairs(candidates: DataFrame, asked: DataFrame, pivots: int) -> DataFrame:
+    """``q_block`` and ``block``, for each block of queries the candidates with the highest limits on average."""
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, row in batch.iterrows():
+                blocks, limits = _limits(row, pivots)
+                mean = limits.mean(axis=0)
+                yield pd.DataFrame({"q_block": [row["q_block"]], "block": [blocks[mean.argmax()]], "mean": [mean.max()]})
+
+    chosen = _with_limits(candidates, asked).select("q_block", "q_vectors", "q_distances", "blocks").mapInPandas(
+        choose, "q_block long, block long, mean double")
+    return chosen.groupBy("q_block").agg(F.max_by("block", F.struct("mean", "block")).alias("block"))
+
+
+def promising_pairs(candidates: DataFrame, asked: DataFrame, pivots: int, reached: DataFrame) -> DataFrame:
+    """``q_block`` and ``block`` wherever a query could still find better than its k-th best score so far, in ``reached``."""
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, row in batch.iterrows():
+                blocks, limits = _limits(row, pivots)
+                known = {r["query_id"]: r["reached"] for r in row["scores"]}
+                least = np.array([known.get(i, -np.inf) for i in np.frombuffer(row["q_ids"], np.int64).tolist()])
+                open_ = blocks[(limits >= least[:, None]).any(axis=0)]
+                yield pd.DataFrame({"q_block": row["q_block"], "block": open_})
+
+    # A block of queries has a bounded number of scores.
+    ids = asked.select("q_block", "q_ids").mapInPandas(
+        lambda batches: (pd.DataFrame({"q_block": r.q_block, "query_id": np.frombuffer(r.q_ids, np.int64)}) for b in batches for r in b.itertuples()),
+        "q_block long, query_id long")
+    scores = ids.join(reached, "query_id").groupBy("q_block").agg(F.collect_set(F.struct("query_id", "reached")).alias("scores"))
+    known = asked.join(scores, "q_block", "left").withColumn("scores", F.coalesce("scores", F.array().cast(scores.schema["scores"].dataType)))
+    return _with_limits(candidates, known).select("q_block", "q_ids", "q_vectors", "q_distances", "scores", "blocks").mapInPandas(
+        choose, "q_block long, block long")

@@ -38,6 +38,31 @@ def test_rows_that_share_an_identifier_are_one(spark, monkeypatch):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_far_blocks_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 50)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 20)
+    rng = np.random.default_rng(9)
+    # Invented vectors in 12 tight groups.
+    centres = rng.normal(0, 1, (12, 16))
+    values = (centres[rng.integers(0, 12, 1_200)] + rng.normal(0, 0.01, (1_200, 16))).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<float>")
+    met, search = [], vector_search.promising_pairs
+
+    def counted(candidates, asked, *others):
+        pairs = search(candidates, asked, *others)
+        met.append((pairs.count(), candidates.count() * asked.count()))
+        return pairs
+    monkeypatch.setattr(vector_search, "promising_pairs", counted)
+    found = vector_search.nearest_vectors(vectors, vectors.filter("vec_id % 10 = 0"), k=5).collect()
+    whole = np.floor(values.astype(float) * 256)
+    expected = []
+    for q in range(0, 1_200, 10):
+        best = sorted((-int(s), i) for i, s in enumerate(whole @ whole[q]) if i != q)[:5]
+        expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, found)) == expected
+    assert met[0][0] < met[0][1] / 2
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0]), (1, [0.5])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in vector_search.nearest_vectors(few, few.filter("vec_id = 0")).collect()] == [(0, 1, 1, 256 * 128)]
