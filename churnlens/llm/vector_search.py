@@ -15,12 +15,10 @@ every block whose limit is lower.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +29,8 @@ CANDIDATE_BLOCK, QUERY_BLOCK = 8_192, 1_024
 #: Pivots, chosen far from each other among a sample of this many vectors.
 PIVOTS, PIVOT_SAMPLE = 16, 1_000
 
+#: Steps in which the distance from the nearest pivot is told apart.
+RINGS = 256
 #: Blocks whose limits are compared with a block of queries at once.
 LIMITS_AT_ONCE = 4_096
 
@@ -77,25 +77,22 @@ def in_blocks(rows: DataFrame, pivots: np.ndarray, width: int, size: int) -> Dat
             apart = distances_to(pivots, matrix(list(batch["v"]), width))
             yield batch.assign(cell=apart.argmin(axis=1).astype(np.int32), distance=apart.min(axis=1))
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, made = None, TaskContext.get().partitionId() << 32
-        for batch in itertools.chain(batches, [None]):
-            waiting = batch if waiting is None else waiting if batch is None else pd.concat([waiting, batch])
-            while waiting is not None and len(waiting) > (0 if batch is None else size):
-                # A block holds one pivot's vectors.
-                block = waiting.iloc[:size]
-                block = block[(block["cell"] == block["cell"].iloc[0]).cummin()]
-                waiting = waiting.iloc[len(block):]
-                v = matrix(list(block["v"]), width)
-                apart = distances_to(pivots, v)
-                yield pd.DataFrame([(made, block["vec_id"].to_numpy(np.int64).tobytes(), v.tobytes(), apart.tobytes(), apart.min(axis=0).tobytes(),
-                                     apart.max(axis=0).tobytes(), float((v * v).sum(axis=1).max()))], columns=[c.split()[0] for c in BLOCK.split(", ")])
-                made += 1
+    def pack(block: pd.DataFrame) -> pd.DataFrame:
+        v = matrix(list(block["v"]), width)
+        apart = distances_to(pivots, v)
+        return pd.DataFrame([(block["block"].iloc[0], block["vec_id"].to_numpy(np.int64).tobytes(), v.tobytes(), apart.tobytes(), apart.min(axis=0).tobytes(),
+                              apart.max(axis=0).tobytes(), float((v * v).sum(axis=1).max()))], columns=[c.split()[0] for c in BLOCK.split(", ")])
 
     placed = stored(rows.dropDuplicates(["vec_id", "v"]).mapInPandas(locate, f"vec_id {kind}, v array<double>, cell int, distance double"), "vectors")
-    order = ["cell", "distance", "vec_id"]
-    blocks = max(1, -(-placed.count() // size))
-    return placed.repartitionByRange(blocks, *order).sortWithinPartitions(*order).mapInPandas(pack, BLOCK)
+    farthest = placed.agg(F.max("distance")).first()[0] or 1.0
+    placed = placed.withColumn("ring", F.floor(F.col("distance") * ((RINGS - 1) / farthest)))
+    # One row per pivot and ring, so these are few.  They are dealt to blocks in order; a ring with more rows than a block is split.
+    rings = placed.groupBy("cell", "ring").agg(F.count("*").alias("n"))
+    earlier = F.sum("n").over(Window.orderBy("cell", "ring").rowsBetween(Window.unboundedPreceding, -1))
+    dealt = rings.select("cell", "ring", F.floor(F.coalesce(earlier, F.lit(0)) / size).alias("number"), F.ceil(F.col("n") / size).alias("parts"))
+    return (placed.join(F.broadcast(dealt), ["cell", "ring"])
+            .withColumn("block", F.shiftleft("number", 24) + F.pmod(F.xxhash64("vec_id"), F.col("parts")))
+            .select("block", "vec_id", "v").groupBy("block").applyInPandas(pack, BLOCK))
 
 
 def distances_to(pivots: np.ndarray, v: np.ndarray) -> np.ndarray:
