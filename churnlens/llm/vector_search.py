@@ -194,9 +194,11 @@ def _with_limits(candidates: DataFrame, asked: DataFrame) -> DataFrame:
     return asked.crossJoin(packs.select("blocks"))
 
 
-def _limits(row: pd.Series, pivots: int) -> tuple[np.ndarray, np.ndarray]:
-    """The blocks in a row of ``_with_limits``, and the limit for each query and block."""
+def _limits(row: pd.Series, pivots: int, expected: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks in a row of ``_with_limits``, and the limit for each query and block, or what to expect of the block's middle."""
     near, far = (np.frombuffer(b"".join(b[c] for b in row["blocks"])).reshape(-1, pivots) for c in ("near", "far"))
+    if expected:
+        near = far = (near + far) / 2
     distances = np.frombuffer(row["q_distances"]).reshape(-1, pivots)
     vectors = np.frombuffer(row["q_vectors"]).reshape(len(distances), -1)
     largest = np.array([b["norm"] for b in row["blocks"]])
@@ -204,11 +206,11 @@ def _limits(row: pd.Series, pivots: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def first_pairs(candidates: DataFrame, asked: DataFrame, pivots: int) -> DataFrame:
-    """``q_block`` and ``block``, for each block of queries the candidates with the highest limits on average."""
+    """``q_block`` and ``block``, for each block of queries the candidates that promise the highest products on average."""
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, row in batch.iterrows():
-                blocks, limits = _limits(row, pivots)
+                blocks, limits = _limits(row, pivots, expected=True)
                 mean = limits.mean(axis=0)
                 yield pd.DataFrame({"q_block": [row["q_block"]], "block": [blocks[mean.argmax()]], "mean": [mean.max()]})
 

@@ -39,8 +39,9 @@ def test_rows_that_share_an_identifier_are_one(spark, monkeypatch):
 
 
 def test_far_blocks_are_skipped(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 50)
-    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 20)
+    # Several blocks hold one group, so only a few blocks have vectors of two.
+    monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 15)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 5)
     rng = np.random.default_rng(9)
     # Invented vectors in 12 tight groups.
     centres = rng.normal(0, 1, (12, 16))
