@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.storage import text_of
 
-#: A chunk ends at the first line end after 512 characters, or at 4,096 characters.
-CHUNK = r"(?s).{512,4095}?\n|.{1,4096}"
+#: A chunk ends after 512 characters at the first line end, sentence end or pair of rare characters, which even
+#: encoded data have.  Only where 4,096 characters hold none of these is it cut by length.
+CHUNK = r"(?s).{512,4094}?(?:\n|[.!?] |[。！？]|[kqwxyzKQWXYZ0-9+/=_-]{2})|.{1,4096}"
 
 
 def chunks_of(text: Column) -> Column:

@@ -1,5 +1,7 @@
 import hashlib
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnlens.llm.exact_dedup import chunks_of, drop_exact_duplicates, exact_duplicates
@@ -28,6 +30,14 @@ def test_chunks_concatenate_to_the_text(documents):
     assert docs.filter(F.array_join(chunks_of(F.col("text")), "") != F.col("text")).count() == 0
 
 
+@pytest.mark.parametrize("symbols", ["abcdefgh   .", "0123456789abcdef", "".join(map(chr, range(0x4e00, 0x4e20))) + "。"])
+def test_borders_follow_the_content_without_line_ends(documents, symbols):
+    text = "".join(random.Random(2).choices(symbols, k=60_000))
+    docs = documents([(1, text), (2, "A few words before it" + text)])
+    whole, moved = (set(r.c) for r in docs.orderBy("doc_id").select(chunks_of(F.col("text")).alias("c")).collect())
+    assert len(whole) > 15 and len(whole & moved) > 0.9 * len(whole)
+
+
 def test_dropping_keeps_columns_and_one_row_of_each_text(documents):
     repeated = documents([*ROWS, (2, "same"), (None, "only"), (None, "same")])
     kept = drop_exact_duplicates(repeated)
