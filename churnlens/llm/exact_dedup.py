@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.storage import text_of
 
-#: A chunk ends after 512 characters at the first line end, sentence end or pair of rare characters, which even
-#: encoded data have.  Only where 4,096 characters hold none of these is it cut by length.
-CHUNK = r"(?s).{512,4094}?(?:\n|[.!?] |[。！？]|[kqwxyzKQWXYZ0-9+/=_-]{2})|.{1,4096}"
+#: A chunk ends after 512 characters at the first line end, sentence end or run of certain characters, which even encoded data
+#: have.  These places are some way apart, so that texts shifted against each other soon share borders again.  Only where 4,096
+#: characters hold none of them is a chunk cut by length.
+CHUNK = r"(?s).{512,4093}?(?:\n|[.!?] |。[一-忿]|[kqwxyzKQW159]{3})|.{1,4096}"
 
 
 def chunks_of(text: Column) -> Column:

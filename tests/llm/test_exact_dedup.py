@@ -30,7 +30,7 @@ def test_chunks_concatenate_to_the_text(documents):
     assert docs.filter(F.array_join(chunks_of(F.col("text")), "") != F.col("text")).count() == 0
 
 
-@pytest.mark.parametrize("symbols", ["abcdefgh   .", "0123456789abcdef", "".join(map(chr, range(0x4e00, 0x4e20))) + "。"])
+@pytest.mark.parametrize("symbols", ["abcdefgh   .", "0123456789abcdef", "".join(map(chr, range(0x4e00, 0x9e00, 0x100))) + "。"])
 def test_borders_follow_the_content_without_line_ends(documents, symbols):
     text = "".join(random.Random(2).choices(symbols, k=60_000))
     docs = documents([(1, text), (2, "A few words before it" + text)])
