@@ -40,7 +40,10 @@ LETTER = re.compile(r"[^\W\d_]")
 @lru_cache(maxsize=200_000)
 def word_traits(word: str) -> tuple[float, ...]:
     """Length; whether the word shouts, has odd characters, no letter, a digit, or piled-up punctuation; whether it ends a sentence."""
-    return (min(len(word), 40) / 10, len(word) > 1 and word.isupper(), bool(ODD.search(word)), not LETTER.search(word),
+    size, shouts = min(len(word), 40) / 10, len(word) > 1 and word.isupper()
+    if word.isalpha():
+        return size, shouts, False, False, False, False, False
+    return (size, shouts, bool(ODD.search(word)), not LETTER.search(word),
             any(map(str.isdigit, word)), bool(PILED.search(word)), word[-1] in ".?!:")
 
 
