@@ -1,6 +1,10 @@
+import heapq
 import random
 
-from churnlens.llm.mixing import mixed, mixing_order, pairings
+import pytest
+
+from churnlens.llm import mixing
+from churnlens.llm.mixing import block_times, earliest_deadline_first, mixed, mixing_order
 
 
 def test_every_prefix_stays_within_one_block_of_the_weights(documents):
@@ -26,19 +30,44 @@ def test_many_small_sources_leave_a_large_one_its_weight(documents):
         assert abs(seen - done / 3) < 1
 
 
-def test_uneven_weights_stay_within_two_blocks():
-    rng = random.Random(5)
-    for _ in range(300):
-        weights = [1 + int(10 ** rng.uniform(0, 4)) for _ in range(rng.randint(1, 30))]
-        total, order = sum(weights), {}
-        for source, pairs in enumerate(pairings(weights)):
-            for block in range(1, 2_000 * weights[source] // total + 1):
-                slot = block
-                for own, both, first in pairs:
-                    slot = -(-(2 * slot - 1) * both // (2 * own)) if first else (2 * slot - 1) * both // (2 * own) + 1
-                assert slot not in order
-                order[slot] = source
-                assert abs(block - weights[source] / total * slot) < 2
+def served_in_turn(times):
+    """Slot by slot, the released block with the earliest deadline."""
+    coming, waiting, found = sorted(times, key=lambda r: -r["release"]), [], {}
+    for slot in range(len(times)):
+        while coming and coming[-1]["release"] <= slot:
+            row = coming.pop()
+            heapq.heappush(waiting, (row["due"], row["source"], row["block"]))
+        _, *block = heapq.heappop(waiting)
+        found[tuple(block)] = slot
+    return found
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_uneven_weights_equal_a_direct_scheduler(spark, monkeypatch, seed):
+    rng = random.Random(seed)
+    monkeypatch.setattr(mixing, "CELL_SLOTS", 50)
+    # Each source's weight and number of blocks; most run out before the others.
+    sources = {f"s{i}": (10 ** rng.uniform(0, 3), rng.randint(1, 60)) for i in range(rng.randint(2, 15))}
+    count, total = sum(n for _, n in sources.values()), sum(w for w, _ in sources.values())
+    blocks = spark.createDataFrame([(s, k, n, w) for s, (w, n) in sources.items() for k in range(n)],
+                                   "source string, block long, blocks long, wanted double")
+    times = block_times(blocks, count, total).cache()
+    found = {(r["source"], r["block"]): r["slot"] for r in earliest_deadline_first(times, count, leaf_blocks=16).collect()}
+    assert found == served_in_turn(times.collect())
+
+    def flowed(slots):
+        """How much of each source has flowed after so many slots, by halving the time."""
+        low, high = 0.0, max(n / w for w, n in sources.values())
+        for _ in range(100):
+            middle = (low + high) / 2
+            low, high = (middle, high) if sum(min(n, w * middle) for w, n in sources.values()) < slots else (low, middle)
+        return {s: min(n, w * high) for s, (w, n) in sources.items()}
+
+    seen = dict.fromkeys(sources, 0)
+    for (source, block), slot in sorted(found.items(), key=lambda item: item[1]):
+        assert block == seen[source]
+        seen[source] += 1
+        assert all(abs(seen[s] - share) < 1 for s, share in flowed(slot + 1).items())
 
 
 def test_exhausted_and_odd_sources_lose_no_rows(documents):
