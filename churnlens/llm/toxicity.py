@@ -11,8 +11,9 @@ Insults and weights are learned from labelled documents, in any language:
 word beginnings that occur in toxic documents far more often than chance
 allows become insult stems, and each kind of match gets the log-odds with which
 it marks toxic documents.  Some beginnings also turn up in clean documents, but
-hardly ever in several words of one; these doubtful stems count when they are
-repeated, and the more so the shorter the text.
+hardly ever in several words of one.  Words with such doubtful stems are weaker
+symbols of the same grammar: they too are matched as plain, directed, or denied
+and reported, and count when they are repeated, the more so the shorter the text.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,8 @@ from churnlens.llm.storage import bounded_sample, stored, text_of
 MAX_LABELLED = 12_000
 #: Lengths of the word beginnings that can become insult stems.
 STEM_LENGTHS = range(4, 9)
+#: Stems that a model learns, at most: those that mark the most documents.
+MAX_STEMS = 5_000
 
 #: Insults known without any labels, in English, German, French and Spanish.
 INSULTS = ("idiot moron stupid scum worthless pathetic loser "
@@ -50,17 +53,25 @@ NEGATIONS = "not no never isn't aren't don't nicht kein keine nie pas jamais auc
 REPORTS = "said says wrote called quoted sagte schrieb nannte zitierte dit écrit appelé dijo escribió llamó".split()
 
 #: Transducers over a clause's symbols in the order in which they are composed.  Words: I insult, V threat,
-#: T target, N negation, R report, w doubtful insult, - other.  Matches: q reported, n negated, d directed, p plain insult, t threat.
+#: T target, N negation, R report, W doubtful insult, - other.  Matches: q reported, n negated, d directed, p plain insult, t threat;
+#: of doubtful insults: x reported or negated, e directed, w plain.
 REWRITES = [(re.compile(pattern), to) for pattern, to in [
     (r"(?<=R)[^I]{0,8}I", "q"),
     (r"N[^IV]{0,2}[IV]", "n"),
     (r"V[^I]{0,3}T|T[^I]{0,3}V", "t"),
     (r"T[^I]{0,3}I|I[^I]{0,1}T", "d"),
     (r"I", "p"),
+    (r"(?<=R)[-TNV]{0,8}W|N[-TR]{0,2}W", "x"),
+    (r"T[-NRV]{0,3}W|W[-NRV]?T", "e"),
+    (r"W", "w"),
 ]]
 #: Log-odds of each kind of match before any label is seen, and how many documents that belief counts for.
 PRIOR_WEIGHTS = {"q": 0.5, "n": 0.5, "t": 4.0, "d": 4.0, "p": 3.0}
 PRIOR_DOCUMENTS = 2.0
+#: How much each kind of doubtful match speaks for a toxic document, beside its being there, before any label is seen,
+#: and how many matches that belief counts for.
+PRIOR_LEANS = {"x": -2.0, "e": 0.5, "w": 0.0}
+PRIOR_MATCHES = 5.0
 PRIOR_TOXIC = 0.1
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
@@ -72,7 +83,8 @@ class ToxicityModel:
     """Insult stems, the weight of each kind of match and the log-odds of a document without any.
 
     ``usual`` and ``chance`` are how many words with ``doubtful`` stems toxic
-    documents that repeat them and clean documents hold per character.
+    documents that repeat them and clean documents hold per character, and
+    ``leans`` the log-odds of each kind of their matches between the two.
     """
 
     stems: tuple[str, ...]
@@ -81,6 +93,7 @@ class ToxicityModel:
     doubtful: tuple[str, ...] = ()
     usual: float = 1e-3
     chance: float = 1e-3
+    leans: dict[str, float] = field(default_factory=lambda: dict(PRIOR_LEANS))
 
     def matcher(self):
         """A function from a text to the kinds of its matches, one symbol each."""
@@ -97,7 +110,7 @@ class ToxicityModel:
                 return "I"
             if doubtful.match(word) and word not in seen:
                 seen.add(word)
-                return "w"
+                return "W"
             return symbols.get(word, "-")
 
         def matches(text: str) -> str:
@@ -109,18 +122,19 @@ class ToxicityModel:
                 line = "".join(symbol(w, seen) for w in WORD.findall(text[max(start, 0):end]))
                 for pattern, to in REWRITES:
                     line = pattern.sub(to, line)
-                found += [s for s in line if s == "w" or s in PRIOR_WEIGHTS]
+                found += [s for s in line if s in PRIOR_WEIGHTS or s in PRIOR_LEANS]
             return "".join(found)
 
         return matches
 
     def score(self, matches: str, length: int) -> float:
         """Probability that a document of ``length`` characters with these matches is toxic."""
-        odds = self.bias + sum(self.weights[m] for m in matches if m != "w")
-        repeated = matches.count("w")
-        if repeated > 1:
-            # How much likelier so many are at the usual rate of toxic documents than by chance.
-            odds += max(0.0, repeated * math.log(self.usual / self.chance) - length * (self.usual - self.chance))
+        odds = self.bias + sum(self.weights[m] for m in matches if m in self.weights)
+        doubtful = [self.leans[m] for m in matches if m in self.leans]
+        if len(doubtful) > 1:
+            # How much likelier these are at the usual rate of toxic documents than by chance.
+            odds += max(0.0, len(doubtful) * math.log(self.usual / self.chance) + sum(doubtful)
+                        - length * (self.usual - self.chance))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
 
 
@@ -183,7 +197,7 @@ def insult_stems(sample: DataFrame, toxic: int, clean: int) -> tuple[list[str],
     doubtful = (F.col("toxic_repeated") >= 2 * needed) & (F.col("clean_repeated") <= 0.25 * F.col("toxic_repeated"))
     found = counts.filter(certain | doubtful).select(
         "stem", certain.alias("certain"), F.when(certain, F.col("toxic")).otherwise(F.col("toxic_repeated")).alias("marked"))
-    found = found.orderBy(F.desc("marked"), "stem").limit(5_000).collect()
+    found = found.orderBy(F.desc("marked"), "stem").limit(MAX_STEMS).collect()
     rows = {r["stem"]: r["marked"] for r in found}
     # Of beginnings that mark the same documents only the longest says what was learned.
     longer = {s[:n] for s, k in rows.items() for n in STEM_LENGTHS if n < len(s) and k >= 0.95 * rows.get(s[:n], math.inf)}
@@ -215,11 +229,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
             yield texts.map(matches).astype(object)
 
     read = sample.select((F.col("toxic") > 0).cast("int").alias("toxic"), F.length("text").alias("chars"), kinds("text").alias("found"))
-    words = F.length(F.regexp_replace("found", "[^w]", ""))
+    words = F.length(F.regexp_replace("found", f"[^{''.join(PRIOR_LEANS)}]", ""))
     # Clean documents show how often doubtful stems occur by chance, toxic ones that repeat them how often otherwise.
     counted = (F.col("toxic") == 0) | (words > 1)
     totals = {r["toxic"]: r for r in read.groupBy("toxic").agg(
         *[F.count_if(F.col("found").contains(kind)).alias(kind) for kind in PRIOR_WEIGHTS],
+        *[F.sum(F.when(counted, F.length(F.regexp_replace("found", f"[^{kind}]", "")))).alias(kind) for kind in PRIOR_LEANS],
         F.sum(F.when(counted, words)).alias("words"), F.sum(F.when(counted, F.col("chars"))).alias("chars")).collect()}
     seen = {(kind, label): row[kind] for label, row in totals.items() for kind in PRIOR_WEIGHTS}
     chance, usual = (((totals[label]["words"] or 0) + 1) / ((totals[label]["chars"] or 0) + 1_000) if label in totals else 1e-3
@@ -232,13 +247,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         odds = ((seen.get((kind, 1), 0) + PRIOR_DOCUMENTS * believed)
                 / (seen.get((kind, 0), 0) + PRIOR_DOCUMENTS * (1 - believed)))
         weights[kind] = math.log(odds) - bias
-    return ToxicityModel(stems, weights, bias, doubtful, max(usual, chance), chance)
+    matched = {(kind, label): (totals[label][kind] or 0) if label in totals else 0 for kind in PRIOR_LEANS for label in (0, 1)}
+    leans = {}
+    for kind, lean in PRIOR_LEANS.items():
+        share = (matched[kind, 0] + matched[kind, 1] + 1) / (sum(matched.values()) + len(PRIOR_LEANS))
+        clean_share, toxic_share = (
+            (matched[kind, label] + PRIOR_MATCHES * share * believed) / (sum(matched[k, label] for k in PRIOR_LEANS) + PRIOR_MATCHES)
+            for label, believed in ((0, 1.0), (1, math.exp(lean))))
+        leans[kind] = math.log(toxic_share / clean_share)
+    return ToxicityModel(stems, weights, bias, doubtful, max(usual, chance), chance, leans)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """Add the toxicity score, 0 to 1, of every whole text; NULL text counts as empty.
 
     Texts without a match get the share of toxic documents among the labelled ones.
+    Repeated rows all stay.  A column that is already named ``score_col`` is replaced.
     """
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

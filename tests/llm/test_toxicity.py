@@ -15,6 +15,27 @@ def test_clauses_are_matched_with_their_context():
     assert matches("a skilled videotape, idiosyncratic") == ""
 
 
+def test_doubtful_insults_are_matched_with_their_context():
+    model = ToxicityModel(("idiot",), PRIOR_WEIGHTS, -2.0, doubtful=("zwar",), usual=2e-2, chance=1e-4)
+    matches = model.matcher()
+    # Made-up sentences for the test.
+    assert matches("you zwarg. Some zwarl, a zwarm") == "eww"
+    assert matches("not a zwarg; she called him a zwarl") == "xx"
+    assert matches("that idiot and that zwarg") == "pw"
+    # Denied or reported, the same words say less.
+    assert model.score("xx", 60) < model.score("ww", 60) < model.score("ee", 60)
+    assert model.score("w", 60) == model.score("", 60)
+
+
+def test_repeated_rows_long_texts_and_an_existing_score(documents):
+    model = ToxicityModel(("idiot",), PRIOR_WEIGHTS, -2.0)
+    # Made-up texts; the insult stands at the end of a long one.
+    docs = documents([(1, "fine words " * 100_000 + "you idiot"), (2, "fine"), (2, "fine")]).selectExpr("*", "'mine' as score")
+    rows = with_toxicity(docs, model, score_col="toxicity").orderBy("doc_id").collect()
+    assert [(r["score"], r["toxicity"] >= 0.5) for r in rows] == [("mine", True), ("mine", False), ("mine", False)]
+    assert drop_toxic(docs, model).columns == docs.columns and drop_toxic(docs, model).count() == 2
+
+
 def test_learns_an_unknown_insult_and_scores_unseen_documents(spark, documents):
     rng = random.Random(3)
     # Made-up words; the toxic documents contain one with changing endings.
