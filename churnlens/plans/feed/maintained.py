@@ -7,6 +7,8 @@ says so, lest an older change bring them back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,18 +34,20 @@ def start_from(table: BucketedTable, snapshot: DataFrame, rows_per_bucket: int =
     return table.newest() or table.create(snapshot.select(*SUBSCRIBER_COLUMNS, *unchanged), SNAPSHOT, rows_per_bucket)
 
 
-def apply_batch(table: BucketedTable, changes: DataFrame, after: Version, version: int) -> Version:
+def apply_batch(table: BucketedTable, changes: DataFrame, after: Version, version: int,
+                columns: Sequence[str] | None = None) -> Version:
     """Apply a batch of usable changes to the version ``after`` and commit the result as ``version``.
 
     Per customer the latest change wins, whether it came with this batch or an earlier one.
+    ``columns`` names the state columns of a table that keeps only some.
     """
     buckets = table.touched(changes, after)
     held = table.read(after, buckets)
     applied = held.where(F.col("op").isNotNull()).select("customer_id", F.struct("changed_at", "change_id").alias("held"))
-    newer = (latest_changes(changes).select(*MAINTAINED_SCHEMA.names).join(applied, "customer_id", "left")
+    newer = (latest_changes(changes, columns=columns).select(*table.schema.names).join(applied, "customer_id", "left")
              .where(F.col("held").isNull() | (F.struct("changed_at", "change_id") > F.col("held"))).drop("held"))
     kept = held.join(newer.select("customer_id"), "customer_id", "left_anti")
-    return table.replace(kept.select(*MAINTAINED_SCHEMA.names).unionByName(newer), buckets, after, version)
+    return table.replace(kept.select(*table.schema.names).unionByName(newer), buckets, after, version)
 
 
 def current_subscribers(table: BucketedTable, at: Version) -> DataFrame:

@@ -50,9 +50,9 @@ class BucketedTable:
         rows = found.orderBy(F.col("version").desc()).limit(1).collect()
         return Version(rows[0].version, rows[0].buckets, dict(rows[0].written)) if rows else None
 
-    def create(self, rows: DataFrame, version: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> Version:
-        """Store ``rows`` as the first version."""
-        return self._write(rows, Version(version, max(1, rows.count() // rows_per_bucket), {}))
+    def create(self, rows: DataFrame, version: int, rows_per_bucket: int = ROWS_PER_BUCKET, expected_rows: int = 0) -> Version:
+        """Store ``rows`` as the first version, in buckets for ``expected_rows`` if the table will grow to that."""
+        return self._write(rows, Version(version, max(1, max(rows.count(), expected_rows) // rows_per_bucket), {}))
 
     def touched(self, changes: DataFrame, at: Version) -> list[int]:
         """The buckets that hold the keys of ``changes``."""

@@ -14,22 +14,26 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.functions.utc import utc_day
 from churnlens.operators.changes import distinct_changes, micros, split_feed, time_slice, winner_rank
 from churnlens.plans.churn.reports import STAYED, score_rows
-from churnlens.plans.feed.maintained import apply_batch, current_subscribers, maintained_table, start_from
+from churnlens.plans.feed.maintained import APPLIED, SNAPSHOT, apply_batch, current_subscribers, maintained_table, start_from
 from churnlens.schema import CHANGE_COLUMNS, CHANGE_SCHEMA
-from churnlens.sources.bucketed import ROWS_PER_BUCKET
+from churnlens.sources.bucketed import ROWS_PER_BUCKET, BucketedTable
 from churnlens.streaming import versions
 from churnlens.streaming.source import change_stream
-from churnlens.streaming.state import advance_latest
 
 # Consecutive change_ids kept in one folder of a deduplicated table.
 CHANGES_PER_RANGE = 10_000_000
 
 
+# What the status counts keep of each customer.
+STATUS_SCHEMA = T.StructType([CHANGE_SCHEMA[c] for c in ["customer_id", "customer_status", *APPLIED]])
+
+
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -146,28 +150,31 @@ def _accumulate(spark: SparkSession, root: str, batch_id: int, deltas: DataFrame
 
 
 def latest_status_counts_stream(spark: SparkSession, feed: str, out: str, checkpoint: str, *,
-                                files_per_trigger: int | None = 1,
-                                available_now: bool = True) -> list[StreamingQuery]:
+                                files_per_trigger: int | None = 1, available_now: bool = True,
+                                expected_customers: int = 10 * ROWS_PER_BUCKET) -> list[StreamingQuery]:
     """Maintain customers per current status in ``out/counts``, one committed version per batch.
 
     Changes come once each from the clean table (``clean_change_stream``);
-    the latest change per customer lives in the state store, and a customer
-    moving from one status to another retracts one count and adds another.
+    the status that each customer's latest change left is kept in ``out/statuses``, in
+    buckets for about ``expected_customers``.  A batch rewrites the buckets of its customers and
+    adds the difference between their counts after and before it.
     """
-    root, moves = os.path.join(out, "counts"), os.path.join(out, "moved")
+    root = os.path.join(out, "counts")
+    statuses = BucketedTable(spark, os.path.join(out, "statuses"), "customer_id", STATUS_SCHEMA)
+    if statuses.newest() is None:
+        statuses.create(spark.createDataFrame([], STATUS_SCHEMA), SNAPSHOT, expected_rows=expected_customers)
     clean_query, clean = clean_change_stream(spark, feed, out, checkpoint, files_per_trigger=files_per_trigger,
                                              available_now=available_now)
-    updates = advance_latest(clean)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = _stored_batch(batch, moves, batch_id)
-        removed = batch.where(F.col("prev_op") == "upsert").select(
-            F.col("prev_status").alias("customer_status"), F.lit(-1).alias("customers"))
-        added = batch.where(F.col("op") == "upsert").select(
-            "customer_status", F.lit(1).alias("customers"))
-        _accumulate(spark, root, batch_id, removed.unionByName(added), ["customer_status"], ["customers"])
-
-    counts_query = _run(updates.writeStream.foreachBatch(write_batch), os.path.join(checkpoint, "counts"),
+        before = statuses.newest(before=batch_id)
+        buckets = statuses.touched(batch, before)
+        after = apply_batch(statuses, batch, before, batch_id, ["customer_status"])
+        held = [statuses.read(version, buckets).where(F.col("op") == "upsert").select("customer_status", F.lit(sign).alias("customers"))
+                for version, sign in ((before, -1), (after, 1))]
+        _accumulate(spark, root, batch_id, held[0].unionByName(held[1]), ["customer_status"], ["customers"])
+
+    counts_query = _run(clean.writeStream.foreachBatch(write_batch), os.path.join(checkpoint, "counts"),
                         available_now)
     return [clean_query, counts_query]
 
@@ -315,23 +322,24 @@ def high_risk_alert_stream(spark: SparkSession, snapshot: DataFrame, feed: str,
     """Maintain alerts on active customers who have newly become high risk in ``out/alerts``.
 
     A customer is alerted on while their latest change leaves them high risk,
-    unless the snapshot already had them so.  A batch replaces the alerts of
-    the customers it moves forward and commits the table as one version, so a
+    unless the snapshot already had them so.  A streaming aggregate holds each customer's
+    latest change with its score.  A batch replaces the alerts of the customers it brings changes of and commits the table as one version, so a
     stop and restart neither loses nor repeats any.
     """
     alerts_root = os.path.join(out, "alerts")
     clean_query, clean = clean_change_stream(spark, feed, out, checkpoint, files_per_trigger=files_per_trigger,
                                              available_now=available_now)
 
-    def high_risk(states: DataFrame) -> DataFrame:
-        return score_rows(states.where(F.col("customer_status") == STAYED)).where(F.col("churn_risk_score") >= high_risk_score)
-
-    known = high_risk(snapshot.where(F.col("customer_id").isNotNull())).select("customer_id")
+    high_risk = (F.col("customer_status") == STAYED) & (F.col("churn_risk_score") >= high_risk_score)
+    known = score_rows(snapshot.where(F.col("customer_id").isNotNull())).where(high_risk).select("customer_id")
+    state = F.struct("op", "customer_status", "change_id", "changed_at", "churn_risk_score", "monthly_charge")
+    latest = (score_rows(clean).groupBy("customer_id")
+              .agg(F.max_by(state, F.struct("changed_at", "change_id")).alias("latest")).select("customer_id", "latest.*"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = _stored_batch(batch, os.path.join(out, "moved"), batch_id)
-        alerts = (high_risk(batch.where(F.col("op") == "upsert")).join(known, "customer_id", "left_anti")
-                  .select("customer_id", "change_id", F.timestamp_micros("t").alias("changed_at"), "churn_risk_score",
+        alerts = (batch.where((F.col("op") == "upsert") & high_risk).join(known, "customer_id", "left_anti")
+                  .select("customer_id", "change_id", "changed_at", "churn_risk_score",
                           F.col("monthly_charge").cast("decimal(12,2)").alias("monthly_charge")))
         previous = versions.last_committed(spark, alerts_root, before=batch_id)
         if previous is not None:
@@ -339,7 +347,7 @@ def high_risk_alert_stream(spark: SparkSession, snapshot: DataFrame, feed: str,
             alerts = standing.join(batch.select("customer_id"), "customer_id", "left_anti").unionByName(alerts)
         versions.write_version(alerts, alerts_root, batch_id)
 
-    alert_query = _run(advance_latest(clean).writeStream.foreachBatch(write_batch), os.path.join(checkpoint, "alerts"),
+    alert_query = _run(latest.writeStream.outputMode("update").foreachBatch(write_batch), os.path.join(checkpoint, "alerts"),
                        available_now)
     return [clean_query, alert_query]
 
