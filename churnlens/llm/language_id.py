@@ -165,7 +165,8 @@ def with_language(docs: DataFrame, network: ByteNetwork | None, text_col: str =
     """Add ``lang_pred`` and ``score``, 0 to 1, for every whole text.
 
     Texts that are NULL or have no letter, and all texts when there is no
-    network, are ``und`` with score 0.
+    network, are ``und`` with score 0.  Repeated rows all stay, and columns already
+    called ``lang_pred`` or ``score`` are replaced.
     """
     @F.pandas_udf("lang_pred string, score double")
     def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

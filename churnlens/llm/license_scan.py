@@ -193,7 +193,8 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns one row per input row: ``doc_id``, ``licenses`` (distinct names in
     order of their first notice) and ``notices``, an array of structs with
     ``license``, ``coverage``, ``start`` and ``end`` in characters.  NULL and empty
-    texts have none.  An empty table gives an empty result.
+    texts have none.  Repeated rows each get their own, further columns are ignored,
+    and an empty table gives an empty result.
     """
     kind = "array<struct<license:string,coverage:double,start:int,end:int>>"
 

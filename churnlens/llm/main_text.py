@@ -213,7 +213,11 @@ def kept_nodes(nodes: list[list], odds: np.ndarray) -> list[bool]:
 
 
 def fit_main_text(pages: DataFrame, html_col: str = "html") -> BoostedTrees | None:
-    """Train on a bounded sample of pages; None if no sampled page names its parts."""
+    """Train on a bounded sample of pages; None if no sampled page names its parts.
+
+    The pages should differ in length: from pages all alike, the trees may learn how long
+    a menu or an article is and misjudge pages of other lengths.
+    """
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"features": [node_features(PageNodes(html).nodes).tobytes() for html in batch["html"]]})

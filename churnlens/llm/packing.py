@@ -205,7 +205,8 @@ def packed_windows(docs: DataFrame, tokenizer_file: str | None = None, id_col: s
     ``offset`` in the window, ``tier`` (the window's length) and ``step_group``.
     Every document ends with one more token, ``END_ID``, so empty and NULL texts
     have one token.  Only what a task has left at its end goes to windows
-    shorter than the shortest tier, which have no step group.
+    shorter than the shortest tier, which have no step group.  Repeated rows are packed
+    once each.
 
     ``tokenizer_file`` is read by the workers; its default is
     ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names there.  An

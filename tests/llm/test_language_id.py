@@ -24,3 +24,14 @@ def test_without_labels_and_empty_table(documents):
     docs = documents([(1, "some text")])
     assert with_language(docs, fit_language_id(docs.limit(0))).first()["lang_pred"] == "und"
     assert with_language(documents([]), None).count() == 0
+
+
+def test_whole_long_texts_repeated_rows_and_existing_columns(documents):
+    # Made-up languages; the long text is in the second one but for its beginning.
+    first, second = "kalomi turé lomi kalo " * 4, "schung vereinöl unger schein " * 4
+    docs = documents([(i, first if i % 2 else second) for i in range(200)]).selectExpr("* except (lang)", "if(doc_id % 2 = 1, 'aa', 'bb') as lang")
+    network = fit_language_id(docs)
+    seen = documents([(1, first + second * 5_000), (2, first), (2, first)]).selectExpr("*", "'old' as score")
+    rows = with_language(seen, network).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in rows] == ["bb", "aa", "aa"]
+    assert all(0 <= r["score"] <= 1 for r in rows)

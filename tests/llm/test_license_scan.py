@@ -61,3 +61,9 @@ def test_whole_licenses_are_found_in_a_long_document_and_once_each():
 
 def test_fifty_thousand_notices():
     assert len(find_notices("Released under the MIT License. And so on. " * 50_000, 0.8)) == 50_000
+
+
+def test_repeated_rows_and_existing_columns(documents):
+    docs = documents([(1, "Released under the MIT License."), (1, "Released under the MIT License."), (None, "nothing")])
+    rows = license_notices(docs.selectExpr("*", "'old' as licenses", "1 as notices")).collect()
+    assert sorted((r["doc_id"] or 0, r["licenses"]) for r in rows) == [(0, []), (1, ["MIT"]), (1, ["MIT"])]

@@ -51,3 +51,13 @@ def test_omitted_end_tags_hide_nothing_that_follows(before):
 
 def test_text_ends_an_open_head():
     assert [t.lstrip("\n ") for _, t in PageNodes("<head><title>T</title> \nPlain text <b>goes</b> on").texts] == ["Plain text ", "goes", "on"]
+
+
+def test_whole_long_pages_and_repeated_rows(spark):
+    def page(paragraphs):
+        return PAGE.format(i=2).replace("<p><b>", f"<p>{TEXT}</p>" * paragraphs + "<p><b>")
+    # Articles of various lengths, so that length alone does not tell an article.
+    model = fit_main_text(spark.createDataFrame([(i, page(i * i % 47)) for i in range(300)], "page_id long, html string"))
+    pages = spark.createDataFrame([(1, page(20_000)), (2, page(0)), (2, page(0))], "page_id long, html string")
+    found = with_main_text(pages.selectExpr("*", "'old' as text"), model).orderBy("page_id").collect()
+    assert [r["text"] for r in found] == [f"Head 2 {TEXT * n}Tom & Jerry 2" for n in (20_003, 3, 3)]

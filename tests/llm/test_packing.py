@@ -44,3 +44,10 @@ def test_pieces_restore_every_document_and_windows_are_full(documents):
 
 def test_empty_table(documents):
     assert packed_windows(documents([])).count() == 0
+
+
+def test_repeated_rows_are_packed_once_each(documents):
+    rows = packed_windows(documents([(1, "some words of text"), (1, "some words of text"), (None, "more"), (None, None)])).collect()
+    assert sum(r["length"] for r in rows if r["doc_id"] == 1) == 2 * next(r["doc_tokens"] for r in rows if r["doc_id"] == 1)
+    assert sum(r["doc_id"] is None for r in rows) == 2
+    assert len({(r["sequence_id"], r["offset"]) for r in rows}) == len(rows)
