@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.utc import MICROS_PER_DAY, utc_day
-from churnlens.operators.changes import distinct_changes, split_feed
+from churnlens.operators.changes import distinct_changes, is_usable, split_feed
 from churnlens.plans.feed.maintained import apply_batch, current_subscribers, maintained_table, start_from
 from churnlens.plans.feed.merges import snapshot_as_of, subscriber_upsert
 from churnlens.plans.feed.reports import subscriber_history
@@ -81,8 +81,8 @@ def incremental_feed_merge(spark: SparkSession, snapshot: DataFrame, changes: Da
     """Merge the feed into the snapshot one arrival day at a time, resuming after a stop.
 
     The table is kept in buckets of customers below ``out/table``
-    (``plans.feed.maintained``); a day rewrites only the buckets of the customers that
-    changed on it and is committed as one version, numbered by the day.  That version is
+    (``plans.feed.maintained``); a day adds the customers that changed on it
+    and is committed as one version, numbered by the day.  That version is
     also the progress mark: a run resumes at the day after it, and reruns change nothing.
     Unusable deliveries go to ``out/quarantine``.  ``stop_after`` ends the run after that
     many days (to resume later).
@@ -98,8 +98,24 @@ def incremental_feed_merge(spark: SparkSession, snapshot: DataFrame, changes: Da
     newest = start_from(table, snapshot, rows_per_bucket)
     numbered = [(day, (day - dt.date(1970, 1, 1)).days) for day in days]
     todo = [(day, number) for day, number in numbered if number > newest.version]
-    for day, number in todo[:stop_after]:
-        usable, quarantined = split_feed(changes.where(_received_on(day)))
-        write_table(quarantined, os.path.join(out, "quarantine", f"day={day}"))
-        newest = apply_batch(table, usable, newest, number)
+    todo = todo[:stop_after]
+    if not todo:
+        return current_subscribers(table, newest)
+    # Several days share one pass over the feed; each then reads only the parts that hold its deliveries.
+    shared = changes.repartitionByRange("received_at").persist() if len(todo) > 1 else changes
+    _quarantine(shared, [day for day, _ in todo], os.path.join(out, "quarantine"))
+    for day, number in todo:
+        newest = apply_batch(table, shared.where(_received_on(day) & is_usable()), newest, number)
+    if shared is not changes:
+        shared.unpersist()
     return current_subscribers(table, newest)
+
+
+def _quarantine(changes: DataFrame, days: list[dt.date], root: str) -> None:
+    """Store the unusable deliveries of some arrival days with the rule they broke, in one folder per day."""
+    _, quarantined = split_feed(changes)
+    # The first day's folder is there even if it is empty, so that the table can always be read.
+    write_table(quarantined.where(_received_on(days[0])), os.path.join(root, f"day={days[0]}"))
+    if days[1:]:
+        (quarantined.withColumn("day", utc_day("received_at")).where(F.col("day").isin(days[1:]))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(root))

@@ -2,18 +2,19 @@
 
 Besides a customer's state each row holds the change that set it, so a late or
 repeated change is recognised from the table alone.  A deleted customer leaves a row that
-says so, lest an older change bring them back.
+says so, lest an older change bring them back.  A batch adds its rows to the table and
+rewrites no others; of a customer's rows, the one with the latest change counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlens.operators.changes import latest_changes
+from churnlens.operators.changes import apply_winners, latest_changes
 from churnlens.schema import CHANGE_SCHEMA, SUBSCRIBER_COLUMNS, SUBSCRIBER_SCHEMA
 from churnlens.sources.bucketed import ROWS_PER_BUCKET, BucketedTable, Version
 
@@ -21,6 +22,8 @@ APPLIED = ["op", "changed_at", "change_id"]
 MAINTAINED_SCHEMA = T.StructType([*SUBSCRIBER_SCHEMA.fields, *[CHANGE_SCHEMA[c] for c in APPLIED]])
 #: Version of the table before any change.
 SNAPSHOT = -1
+#: Batches that a bucket takes before their rows are merged, so that a customer never has more rows than that.
+BATCHES_APART = 32
 
 
 def maintained_table(spark: SparkSession, root: str) -> BucketedTable:
@@ -41,15 +44,25 @@ def apply_batch(table: BucketedTable, changes: DataFrame, after: Version, versio
     Per customer the latest change wins, whether it came with this batch or an earlier one.
     ``columns`` names the state columns of a table that keeps only some.
     """
-    buckets = table.touched(changes, after)
-    held = table.read(after, buckets)
-    applied = held.where(F.col("op").isNotNull()).select("customer_id", F.struct("changed_at", "change_id").alias("held"))
-    newer = (latest_changes(changes, columns=columns).select(*table.schema.names).join(applied, "customer_id", "left")
-             .where(F.col("held").isNull() | (F.struct("changed_at", "change_id") > F.col("held"))).drop("held"))
-    kept = held.join(newer.select("customer_id"), "customer_id", "left_anti")
-    return table.replace(kept.select(*table.schema.names).unionByName(newer), buckets, after, version)
+    newest = latest_changes(changes, columns=columns).select(*table.schema.names)
+    full = [b for b, versions in after.earlier.items() if len(versions) >= BATCHES_APART]
+    if full:
+        added = table.read(after, full, first=1).unionByName(newest.withColumn("version", F.lit(version).cast("long")))
+        newest = _latest(added)
+    return table.add(newest, after, version, merged=full)
+
+
+def _latest(applied: DataFrame) -> DataFrame:
+    """Of each customer's applied changes the latest; of two deliveries of it, the one applied first."""
+    order = Window.partitionBy("customer_id").orderBy(F.desc("changed_at"), F.desc("change_id"), "version")
+    return applied.withColumn("place", F.row_number().over(order)).where("place = 1").drop("place", "version")
+
+
+def latest_applied(table: BucketedTable, at: Version, only: Iterable[int] | None = None) -> DataFrame:
+    """The latest change of every customer who had one, deletes included, or just of those in some buckets."""
+    return _latest(table.read(at, only).where(F.col("op").isNotNull()))
 
 
 def current_subscribers(table: BucketedTable, at: Version) -> DataFrame:
     """The subscribers in a version."""
-    return table.read(at).where(F.col("op").isNull() | (F.col("op") == "upsert")).select(*SUBSCRIBER_COLUMNS)
+    return apply_winners(table.read(at).where(F.col("op").isNull()), latest_applied(table, at))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators.changes import distinct_changes, latest_changes, merge_changes, with_neighbour
-from churnlens.plans.feed import merges
+from churnlens.plans.feed import maintained, merges
 from churnlens.plans.feed.jobs import incremental_feed_merge
 from churnlens.plans.feed.maintained import apply_batch, current_subscribers, maintained_table, start_from
 from churnlens.schema import CHANGE_SCHEMA, SUBSCRIBER_COLUMNS, SUBSCRIBER_SCHEMA
@@ -117,6 +117,25 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
     assert _rows(current_subscribers(table, table.newest(before=1))) == _rows(merge_changes(snapshot, feeds[0]))
 
 
+def test_a_batch_stores_only_the_customers_it_changes(spark, small_feed, scratch):
+    snapshot, feed = small_feed
+    table = maintained_table(spark, scratch)
+    made = apply_batch(table, feed.where("change_id = 1"), start_from(table, snapshot), 0)
+    assert [r.customer_id for r in spark.read.parquet(f"{scratch}/rows/version=0").collect()] == ["A"]
+    assert _rows(current_subscribers(table, made)) == _rows(merge_changes(snapshot, feed.where("change_id = 1")))
+
+
+def test_batches_are_merged_after_some_time(spark, small_feed, scratch, monkeypatch):
+    monkeypatch.setattr(maintained, "BATCHES_APART", 2)
+    snapshot, feed = small_feed
+    table = maintained_table(spark, scratch)
+    made = start_from(table, snapshot)
+    for number, change in enumerate([2, 1, 3, 4, 5, 2, 9, 10]):
+        made = apply_batch(table, feed.where(F.col("change_id") == change), made, number)
+        assert all(len(versions) <= 2 for versions in made.earlier.values())
+    assert _rows(current_subscribers(table, made)) == _rows(merge_changes(snapshot, feed))
+
+
 def test_a_maintained_table_can_start_empty(spark, small_feed, scratch):
     _, feed = small_feed
     table = maintained_table(spark, scratch)
