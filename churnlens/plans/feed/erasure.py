@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.operators.changes import distinct_changes, is_usable
+from churnlens.operators.spread import spread
 from churnlens.schema import CHANGE_COLUMNS, SUBSCRIBER_COLUMNS
 from churnlens.sources import write_table
 
@@ -24,6 +25,7 @@ def erase_deleted_customers(snapshot: DataFrame, changes: DataFrame, out: str) -
     def stored(df: DataFrame, name: str) -> DataFrame:
         return df.sparkSession.read.schema(df.schema).parquet(write_table(df, os.path.join(out, name)))
 
+    changes = spread(changes.select(*CHANGE_COLUMNS), "change_id")
     known = stored(distinct_changes(changes, []).select("change_id", "customer_id", "op", "changed_at"), "change_index")
     place = F.struct("changed_at", "change_id")
     last = known.where("op = 'delete'").groupBy("customer_id").agg(F.max(place).alias("last"))
@@ -31,7 +33,7 @@ def erase_deleted_customers(snapshot: DataFrame, changes: DataFrame, out: str) -
     until = erased.select("customer_id", F.struct(F.col("deleted_at").alias("changed_at"), "change_id").alias("until"))
     gone = known.join(until, "customer_id").where(place <= F.col("until")).select("change_id")
 
-    left = changes.select(*CHANGE_COLUMNS).join(gone, "change_id", "left_anti")
+    left = changes.join(gone, "change_id", "left_anti")
     # Only deliveries that are unusable themselves can belong to a change without a usable one.
     unusable = left.where(~is_usable())
     nameless = unusable.where(F.col("customer_id").isNull())
