@@ -15,22 +15,24 @@ def attribute_change_log(subscribers: DataFrame, changes: DataFrame) -> DataFram
     """Every customer attribute that a change altered, with its old and new value as text.
 
     A customer's first change is compared with the snapshot, unless the snapshot
-    has no row for them or rows that disagree.  The snapshot's state takes part as
-    a change before all others, so that one ordered look-up serves both.
+    has no row for them or rows that disagree.  Changes are put in order by their keys alone; whole
+    states then meet by change_id.
     """
     state = F.struct(*STATE_COLUMNS)
     known = (subscribers.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-             .agg(F.min(state).alias("state"), F.max(state).alias("other"))
-             .where(F.col("state").eqNullSafe(F.col("other"))))
-    before_all = F.lit("0001-01-01 00:00:00").cast("timestamp")
-    start = known.select(F.lit(None).cast("bigint").alias("change_id"), "customer_id", before_all.alias("changed_at"),
-                         F.lit(None).cast("string").alias("source_system"), "state.*")
-    upserts = usable_upserts(changes).select("change_id", "customer_id", "changed_at", "source_system", *STATE_COLUMNS)
-    compared = (with_neighbour(start.unionByName(upserts), STATE_COLUMNS, prefix="old_")
-                .where(F.col("change_id").isNotNull() & F.col("old_exists")))
-    altered = [F.when(~F.col(c).eqNullSafe(F.col(f"old_{c}")),
-                      F.struct(F.lit(c).alias("attribute"), F.col(f"old_{c}").cast("string").alias("old_value"),
-                               F.col(c).cast("string").alias("new_value"))) for c in STATE_COLUMNS]
+             .agg(F.min(state).alias("old"), F.max(state).alias("other"))
+             .where(F.col("old").eqNullSafe(F.col("other"))).drop("other"))
+    # With the same filter in every use of the changes, they are shuffled once for all.
+    upserts = usable_upserts(changes.where(F.col("change_id").isNotNull())).select("change_id", "customer_id", "changed_at", "source_system", state.alias("new"))
+    placed = with_neighbour(upserts.select("change_id", "customer_id", "changed_at"), ["change_id"])
+    followed = placed.where("prev_exists").select("change_id", "prev_change_id")
+    before = (upserts.select(F.col("change_id").alias("prev_change_id"), F.col("new").alias("old"))
+              .join(followed, "prev_change_id").select("change_id", "old"))
+    at_first = placed.where(~F.col("prev_exists")).select("change_id", "customer_id").join(known, "customer_id").select("change_id", "old")
+    compared = upserts.join(before.unionByName(at_first), "change_id")
+    altered = [F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")),
+                      F.struct(F.lit(c).alias("attribute"), F.col(f"old.{c}").cast("string").alias("old_value"),
+                               F.col(f"new.{c}").cast("string").alias("new_value"))) for c in STATE_COLUMNS]
     log = compared.select("change_id", "customer_id", "changed_at", "source_system",
                           F.inline(F.filter(F.array(*altered), lambda a: a.isNotNull())))
     return log.select("change_id", "attribute", "customer_id", "changed_at", "source_system", "old_value", "new_value")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from churnlens.operators import spread
+from churnlens.plans.feed.attributes import attribute_change_log
+from churnlens.schema import CHANGE_SCHEMA, SUBSCRIBER_SCHEMA
 
 
 def test_large_tables_are_dealt_to_more_tasks(spark, monkeypatch):
@@ -10,3 +12,8 @@ def test_large_tables_are_dealt_to_more_tasks(spark, monkeypatch):
     assert spread.spread(spark.range(5_000), "id").rdd.getNumPartitions() == 50
     few = spark.range(500)
     assert spread.spread(few, "id") is few
+
+
+def test_changes_are_ordered_without_their_states(spark):
+    log = attribute_change_log(spark.createDataFrame([], SUBSCRIBER_SCHEMA), spark.createDataFrame([], CHANGE_SCHEMA))
+    assert "lag(struct(customer_status" not in log._jdf.queryExecution().analyzed().toString()
