@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.rules import weighted_risk_rules
+from churnlens.operators.spread import spread
 
 # Descriptive columns a model may learn from; status, category and reason would leak the label.
 CATEGORICAL_FEATURES = ["gender", "married", "city", "offer", "phone_service", "internet_service",
@@ -118,7 +119,9 @@ def customer_segmentation(subscribers: DataFrame, *, k: int = 5, seed: int = 7)
                                 + ["services__num", "monthly__num"], outputCol="__raw")
     scaler = StandardScaler(inputCol="__raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=50)
-    model = Pipeline(stages=[imputer, assembler, scaler, kmeans]).fit(df)
+    # K-means keeps its input in memory, so each task gets a share that fits.
+    inputs = [c for c in df.columns if c.endswith("__num")]
+    model = Pipeline(stages=[imputer, assembler, scaler, kmeans]).fit(spread(df.select(*inputs), *inputs))
     assigned = model.transform(df).select("customer_id", "customer_status", "segment")
     profile = assigned.groupBy("segment").agg(
         F.count(F.lit(1)).alias("segment_rows"),
