@@ -61,10 +61,16 @@ def propensity_pipeline(reg_param: float = 0.01) -> Pipeline:
     return Pipeline(stages=[indexer, encoder, imputer, assembler, scaler, model])
 
 
+def split_rows(rows: DataFrame, columns: list[str], holdout: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """(training rows, held-out rows), drawn by a seeded hash of ``columns``: nothing is sorted, and copies stay on one side."""
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(1_000_000)) < holdout * 1_000_000
+    return rows.where(~drawn), rows.where(drawn)
+
+
 def fit_propensity(subscribers: DataFrame, *, seed: int = 42, holdout: float = 0.2) -> tuple[PipelineModel, dict]:
     """Fit on a seeded share of labelled rows; report held-out AUC and calibration."""
     rows = _numeric_inputs(labelled_rows(subscribers))
-    train, test = rows.randomSplit([1 - holdout, holdout], seed=seed)
+    train, test = split_rows(rows, subscribers.columns, holdout, seed)
     model = propensity_pipeline().fit(train)
     scored = model.transform(test).withColumn("__p", vector_to_array("probability")[1])
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
