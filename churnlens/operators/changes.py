@@ -158,6 +158,14 @@ def winner_rank(columns: Sequence[str] | None = None) -> Column:
                     F.col("received_at").alias("k3"), *rest)
 
 
+def latest_first(columns: Sequence[str] | None = None) -> list[Column]:
+    """The order of ``winner_rank`` as sort columns, for windows; it copies no values."""
+    rest = [c for c in CHANGE_COLUMNS
+            if c not in ("change_id", "changed_at", "received_at", "customer_id")
+            and (columns is None or c == "op" or c in columns)]
+    return [F.desc("changed_at"), F.desc_nulls_first("change_id"), *[F.asc_nulls_first(c) for c in ["received_at", *rest]]]
+
+
 def latest_changes(changes: DataFrame, *, as_of: Column | None = None, known_at: Column | None = None,
                    columns: Sequence[str] | None = None) -> DataFrame:
     """Per customer, the winning usable change: latest ``changed_at``, then largest ``change_id``.
@@ -165,10 +173,9 @@ def latest_changes(changes: DataFrame, *, as_of: Column | None = None, known_at:
     Only changes with ``changed_at < as_of`` and a delivery received at or
     before ``known_at`` take part.  Returns ``customer_id``, ``op``,
     ``changed_at``, ``change_id`` and the other 19 state columns, or those of
-    them that ``columns`` names, in which case no others are read.  The winner is
-    found with an aggregate that combines map-side, so a busy customer costs
-    one row per task before the shuffle; redeliveries tie with themselves and
-    change nothing.
+    them that ``columns`` names, in which case no others are read.  Each task passes
+    on only its first row per customer, so a busy customer costs one row per
+    task in the shuffle; redeliveries tie with themselves and change nothing.
     """
     usable = changes.where(is_usable())
     if as_of is not None:
@@ -176,10 +183,9 @@ def latest_changes(changes: DataFrame, *, as_of: Column | None = None, known_at:
     if known_at is not None:
         usable = usable.where(F.col("received_at") <= known_at)
     state = [c for c in SUBSCRIBER_COLUMNS if c != "customer_id" and (columns is None or c in columns)]
-    payload = F.struct(*[F.col(c) for c in ["op", "changed_at", "change_id", *state]])
-    winners = usable.groupBy("customer_id").agg(F.min_by(payload, winner_rank(columns)).alias("__w"))
-    return winners.select("customer_id", *[F.col(f"__w.{c}").alias(c)
-                                           for c in ["op", "changed_at", "change_id", *state]])
+    in_order = Window.partitionBy("customer_id").orderBy(*latest_first(columns))
+    return (usable.withColumn("__place", F.row_number().over(in_order)).where(F.col("__place") == 1)
+            .select("customer_id", "op", "changed_at", "change_id", *state))
 
 
 def apply_winners(snapshot: DataFrame, winners: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

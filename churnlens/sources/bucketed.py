@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 
 #: Rows that a bucket holds when the table is created, about.
 ROWS_PER_BUCKET = 1_000_000
+#: With more buckets than this, what a version adds is gathered by bucket first, so that each task doesn't write a file for every bucket.
+FEW_BUCKETS = 16
 #: The bucket of rows without a key; no change ever finds them.
 KEYLESS = -1
 
@@ -92,8 +94,8 @@ class BucketedTable:
 
     def _write(self, rows: DataFrame, after: Version, merged: Iterable[int] = ()) -> Version:
         dealt = rows.select(*self.schema.names, self._bucket(after.buckets).alias("bucket"))
-        if merged or not after.written:
-            # Small buckets share a task, large ones are split over several.  What a batch adds is not worth that.
+        if merged or not after.written or after.buckets > FEW_BUCKETS:
+            # Small buckets share a task, large ones are split over several.  What a batch adds to few buckets is not worth that.
             dealt = dealt.hint("rebalance", "bucket")
         dealt.write.mode("overwrite").partitionBy("bucket").parquet(self._rows(after.version))
         # A bucket that got no rows has no file.
